@@ -14,6 +14,14 @@ from staylens.functions.measures import total_guests as guests_expr
 from staylens.functions.measures import total_nights as nights_expr
 from staylens.operators import guests as guest_ops
 from staylens.operators import segments, stays
+from staylens.plans.sql_text import (
+    ARRIVAL_SQL,
+    GUESTS_SQL,
+    LEAD_BUCKET_SQL,
+    MONTH_SQL,
+    NIGHTS_SQL,
+    norm_code_sql,
+)
 from staylens.sources.files import write_report_csv
 from staylens.sources.tables import read_table
 
@@ -182,3 +190,137 @@ def lead_time_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rolling_cancel_rate_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stays.rolling_cancel_rate_by_week(_bookings(spark, tables_dir), 4)
+
+
+# --- reference SQL of the jobs above (tables registered as views) ----------
+
+LEAD_TIME_BUCKETS_SQL = f"SELECT booking_id, lead_time, {LEAD_BUCKET_SQL} AS lead_time_bucket FROM hotel_bookings"
+TOTAL_NIGHTS_SQL = f"SELECT booking_id, {NIGHTS_SQL} AS total_nights FROM hotel_bookings"
+TOTAL_GUESTS_SQL = f"SELECT booking_id, {GUESTS_SQL} AS total_guests FROM hotel_bookings"
+FILTER_LONG_LEAD_SQL = "SELECT booking_id, lead_time, is_canceled FROM hotel_bookings WHERE lead_time >= 90"
+FILTER_LONG_STAY_SQL = (
+    f"SELECT booking_id, {NIGHTS_SQL} AS total_nights, is_canceled FROM hotel_bookings WHERE {NIGHTS_SQL} >= 4"
+)
+FILTER_ALL_OF_SQL = (
+    "SELECT booking_id, hotel, lead_time FROM hotel_bookings WHERE hotel = 'Resort Hotel' AND lead_time >= 180"
+)
+CANCEL_RATE_OVERALL_SQL = "SELECT avg(is_canceled) AS cancel_rate FROM hotel_bookings"
+LEAD_TIME_CANCEL_REPORT_SQL = f"""
+SELECT {LEAD_BUCKET_SQL} AS lead_time_bucket, count(*) AS bookings, avg(is_canceled) AS cancel_rate
+FROM hotel_bookings GROUP BY 1 ORDER BY cancel_rate, lead_time_bucket
+"""
+LOWEST_RATE_BUCKETS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY cancel_rate NULLS LAST, lead_time_bucket) AS INTEGER) AS rank,
+       lead_time_bucket, bookings, cancel_rate
+FROM ({LEAD_TIME_CANCEL_REPORT_SQL}) ORDER BY rank LIMIT 3
+"""
+SEGMENT_GRID_RATES_SQL = f"""
+SELECT CAST(l AS INTEGER) AS min_lead, CAST(n AS INTEGER) AS min_nights,
+       count(b.booking_id) AS bookings, avg(b.is_canceled) AS cancel_rate
+FROM (SELECT unnest([0, 30, 90, 180, 365]) AS l) AS ls
+CROSS JOIN (SELECT unnest([1, 2, 4, 7, 14]) AS n) AS ns
+LEFT JOIN (SELECT booking_id, is_canceled, lead_time, {NIGHTS_SQL} AS nights FROM hotel_bookings) AS b
+  ON b.lead_time >= l AND b.nights >= n
+GROUP BY l, n
+"""
+CANCEL_RATE_CUBE_SQL = f"""
+SELECT hotel, lead_time_bucket, count(*) AS bookings, CAST(count_if(is_canceled = 1) AS BIGINT) AS cancelled,
+       avg(is_canceled) AS cancel_rate
+FROM (SELECT hotel, is_canceled, {LEAD_BUCKET_SQL} AS lead_time_bucket FROM hotel_bookings)
+GROUP BY CUBE (hotel, lead_time_bucket)
+"""
+CANCEL_FACTOR_RANKING_SQL = f"""
+WITH pairs AS (
+  {' UNION ALL '.join(f"SELECT '{f}' AS factor, CAST({f} AS VARCHAR) AS value, is_canceled FROM hotel_bookings" for f in RANKED_FACTORS)}
+  UNION ALL SELECT 'lead_time_bucket', {LEAD_BUCKET_SQL}, is_canceled FROM hotel_bookings
+), levels AS (
+  SELECT factor, value, count(*) AS n, count_if(is_canceled = 1) / count(*) AS rate
+  FROM pairs GROUP BY factor, value HAVING count(*) >= 500
+), names AS (SELECT DISTINCT factor FROM pairs),
+agg AS (
+  SELECT names.factor, count(levels.value) AS levels, min(rate) AS min_rate, max(rate) AS max_rate
+  FROM names LEFT JOIN levels ON names.factor = levels.factor GROUP BY names.factor
+)
+SELECT factor, levels, min_rate, max_rate, max_rate - min_rate AS spread,
+       CAST(row_number() OVER (ORDER BY max_rate - min_rate DESC NULLS LAST, factor) AS INTEGER) AS rank
+FROM agg
+"""
+
+
+def _rate_sql(keys: str, source: str = "hotel_bookings") -> str:
+    return (
+        f"SELECT {keys}, count(*) AS bookings, CAST(count_if(is_canceled = 1) AS BIGINT) AS cancelled, "
+        f"count_if(is_canceled = 1) / count(*) AS cancel_rate FROM {source} GROUP BY ALL"
+    )
+
+
+CANCEL_RATE_BY_MARKET_SEGMENT_SQL = _rate_sql("market_segment, distribution_channel")
+CANCEL_RATE_BY_DEPOSIT_TYPE_SQL = """
+SELECT hotel, deposit_type, count(*) AS bookings, CAST(count_if(is_canceled = 1) AS BIGINT) AS cancelled,
+       CAST(count_if(reservation_status = 'No-Show') AS BIGINT) AS noshow,
+       count_if(is_canceled = 1) / count(*) AS cancel_rate
+FROM hotel_bookings GROUP BY ALL
+"""
+CANCEL_RATE_BY_PREVIOUS_CANCELLATIONS_SQL = _rate_sql(
+    "is_repeated_guest, CAST(least(previous_cancellations, 3) AS INTEGER) AS prior"
+)
+CANCEL_RATE_BY_SPECIAL_REQUESTS_SQL = _rate_sql(
+    "total_of_special_requests, required_car_parking_spaces > 0 AS parking"
+)
+CANCEL_RATE_BY_STAY_LENGTH_SQL = f"""
+SELECT hotel,
+       CASE WHEN n = 0 THEN '0 nights' WHEN n <= 2 THEN '1-2' WHEN n <= 4 THEN '3-4'
+            WHEN n <= 7 THEN '5-7' WHEN n <= 14 THEN '8-14' ELSE '15+' END AS stay_bucket,
+       count(*) AS bookings, CAST(count_if(is_canceled = 1) AS BIGINT) AS cancelled,
+       count_if(is_canceled = 1) / count(*) AS cancel_rate, avg(adr) AS avg_adr
+FROM (SELECT *, {NIGHTS_SQL} AS n FROM hotel_bookings) GROUP BY ALL
+"""
+CANCEL_RATE_BY_COUNTRY_SQL = f"""
+SELECT * FROM ({_rate_sql(norm_code_sql('country') + ' AS country')}) WHERE bookings >= 100
+"""
+CANCEL_RATE_BY_HOTEL_MONTH_SQL = f"""
+SELECT b.hotel_id, h.hotel_name, b.arrival_year, b.arrival_month, b.bookings, b.cancelled, b.cancel_rate,
+       b.nights_booked
+FROM (
+  SELECT hotel_id, arrival_date_year AS arrival_year, {MONTH_SQL} AS arrival_month, count(*) AS bookings,
+         CAST(count_if(is_canceled = 1) AS BIGINT) AS cancelled, count_if(is_canceled = 1) / count(*) AS cancel_rate,
+         CAST(COALESCE(sum(CASE WHEN is_canceled <> 1 THEN {NIGHTS_SQL} END), 0) AS BIGINT) AS nights_booked
+  FROM hotel_bookings WHERE {MONTH_SQL} IS NOT NULL GROUP BY 1, 2, 3
+) AS b LEFT JOIN hotels AS h ON b.hotel_id = h.hotel_id
+"""
+CANCEL_RATE_BY_AGENT_SQL = """
+SELECT b.agent, a.agent_name, a.channel, b.bookings, b.cancelled, b.cancelled / b.bookings AS cancel_rate,
+       b.bookings / sum(b.bookings) OVER () AS share
+FROM (SELECT agent, count(*) AS bookings, CAST(count_if(is_canceled = 1) AS BIGINT) AS cancelled
+      FROM hotel_bookings GROUP BY agent) AS b
+LEFT JOIN agents AS a ON a.agent_id = b.agent
+"""
+CANCEL_RATE_BY_LOYALTY_TIER_SQL = """
+WITH t AS (
+  SELECT b.guest_id, b.is_canceled,
+         CASE WHEN NULLIF(lower(regexp_replace(g.loyalty_tier, '^\\s+|\\s+$', '', 'g')), '') IS NULL THEN NULL
+              ELSE upper(substr(lower(regexp_replace(g.loyalty_tier, '^\\s+|\\s+$', '', 'g')), 1, 1))
+                   || substr(lower(regexp_replace(g.loyalty_tier, '^\\s+|\\s+$', '', 'g')), 2) END AS tier
+  FROM hotel_bookings AS b LEFT JOIN guests AS g ON b.guest_id = g.guest_id
+)
+SELECT tier, count(DISTINCT guest_id) AS guests, count(*) AS bookings,
+       CAST(count_if(is_canceled = 1) AS BIGINT) AS cancelled, count_if(is_canceled = 1) / count(*) AS cancel_rate
+FROM t GROUP BY tier
+"""
+LEAD_TIME_HISTOGRAM_SQL = """
+SELECT hotel, CAST(30 * floor(lead_time / 30) AS INTEGER) AS bin_start, count(*) AS bookings,
+       avg(is_canceled) AS cancel_rate
+FROM hotel_bookings WHERE lead_time IS NOT NULL GROUP BY ALL
+"""
+ROLLING_CANCEL_RATE_BY_WEEK_SQL = f"""
+WITH w AS (
+  SELECT hotel_id, CAST(date_trunc('week', d) AS DATE) AS week_start, count(*) AS bookings,
+         CAST(count_if(is_canceled = 1) AS BIGINT) AS cancelled
+  FROM (SELECT hotel_id, is_canceled, {ARRIVAL_SQL} AS d FROM hotel_bookings) WHERE d IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT hotel_id, week_start, bookings, cancelled,
+       sum(cancelled) OVER r / sum(bookings) OVER r AS rolling_rate
+FROM w
+WINDOW r AS (PARTITION BY hotel_id ORDER BY week_start RANGE BETWEEN INTERVAL 21 DAY PRECEDING AND CURRENT ROW)
+"""

@@ -29,3 +29,37 @@ def status_snapshot_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changelog.status_snapshot_mismatch(
         _changes(spark, tables_dir), read_table(spark, tables_dir, "hotel_bookings")
     )
+
+
+# --- reference SQL of the jobs above (tables registered as views) ----------
+
+BOOKING_STATUS_MERGE_SQL = """
+WITH d AS (SELECT DISTINCT change_id, booking_id, status, changed_at FROM booking_status_changes)
+SELECT booking_id, arg_max(status, (changed_at, change_id)) AS status, max(changed_at) AS last_changed_at,
+       count(*) AS changes, bool_or(status IN ('Canceled', 'No-Show')) AS canceled
+FROM d GROUP BY booking_id
+"""
+CANCELLATION_LATENCY_SQL = """
+SELECT booking_id, b AS booked_at, c AS canceled_at, date_diff('microsecond', b, c) / 3600000000.0 AS hours_to_cancel
+FROM (SELECT booking_id, min(changed_at) FILTER (WHERE status = 'Booked') AS b,
+             min(changed_at) FILTER (WHERE status = 'Canceled') AS c
+      FROM booking_status_changes GROUP BY booking_id)
+WHERE b IS NOT NULL AND c IS NOT NULL
+"""
+DAILY_STATUS_FUNNEL_SQL = """
+WITH d AS (SELECT DISTINCT change_id, status, changed_at FROM booking_status_changes)
+SELECT CAST(changed_at AS DATE) AS day,
+       CAST(count_if(status = 'Booked') AS BIGINT) AS booked, CAST(count_if(status = 'Modified') AS BIGINT) AS modified,
+       CAST(count_if(status = 'Canceled') AS BIGINT) AS canceled, CAST(count_if(status = 'No-Show') AS BIGINT) AS no_show,
+       CAST(count_if(status = 'Check-In') AS BIGINT) AS check_in, CAST(count_if(status = 'Check-Out') AS BIGINT) AS check_out,
+       CAST(count_if(status IS NULL OR status NOT IN ('Booked', 'Modified', 'Canceled', 'No-Show', 'Check-In', 'Check-Out'))
+            AS BIGINT) AS other
+FROM d GROUP BY 1
+"""
+STATUS_SNAPSHOT_MISMATCH_SQL = f"""
+WITH log AS (SELECT booking_id, status AS log_status FROM ({BOOKING_STATUS_MERGE_SQL})),
+snap AS (SELECT DISTINCT booking_id, reservation_status AS snapshot_status FROM hotel_bookings)
+SELECT snap.booking_id, snapshot_status, log_status
+FROM snap JOIN log ON snap.booking_id = log.booking_id
+WHERE snapshot_status IS DISTINCT FROM log_status
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.operators import feed
+from staylens.plans.sql_text import CHECKED_FEED_SQL, NIGHTS_SQL
 from staylens.sources.tables import read_table
 
 
@@ -29,3 +30,27 @@ def merge_feed_into_table(
     merged = feed.upsert_bookings(target, feed.feed_booking_updates(feed_rows))
     merged.write.mode("overwrite").parquet(output_path)
     return spark.read.parquet(output_path)
+
+
+# --- reference SQL of the job above (tables registered as views) -----------
+
+BOOKING_FEED_UPSERT_SQL = f"""
+WITH f AS (
+  SELECT TRY_CAST(NULLIF(regexp_extract(booking_ref, '^[\\x00-\\x20]*([0-9]+)[\\x00-\\x20]*$', 1), '') AS BIGINT)
+           AS booking_id, received_at, feed_row_id, is_canceled, lead_time, total_nights
+  FROM ({CHECKED_FEED_SQL}) WHERE errors IS NULL
+), fw AS (
+  SELECT * FROM f WHERE booking_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY received_at DESC, feed_row_id DESC) = 1
+), bw AS (
+  SELECT booking_id, is_canceled, lead_time, {NIGHTS_SQL} AS total_nights FROM hotel_bookings
+  QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY ingested_at DESC, is_canceled DESC, lead_time DESC,
+                             {NIGHTS_SQL} DESC) = 1
+)
+SELECT COALESCE(fw.booking_id, bw.booking_id) AS booking_id,
+       CASE WHEN fw.booking_id IS NOT NULL THEN fw.is_canceled ELSE bw.is_canceled END AS is_canceled,
+       CASE WHEN fw.booking_id IS NOT NULL THEN fw.lead_time ELSE bw.lead_time END AS lead_time,
+       CASE WHEN fw.booking_id IS NOT NULL THEN fw.total_nights ELSE bw.total_nights END AS total_nights,
+       CASE WHEN fw.booking_id IS NOT NULL THEN 'feed' ELSE 'bookings' END AS source
+FROM fw FULL OUTER JOIN bw ON fw.booking_id = bw.booking_id
+"""

@@ -21,7 +21,7 @@ from staylens.functions.parsing import parse_int32
 from staylens.functions.text import quote_name
 from staylens.operators import profiling, segments, validation
 from staylens.sources.files import read_csv_inferred, write_report_csv, write_text_lines
-from staylens.sources.tables import read_table
+from staylens.sources.tables import TABLE_SCHEMAS, read_table
 
 SEGMENT_ITEM = "lead{lead}_nights{nights}"
 
@@ -183,3 +183,16 @@ __all__ = [
     "run_sparse_column_cleanup",
     "sparse_column_cleanup",
 ]
+
+
+# --- reference SQL of the cleanup profile (tables registered as views) ------
+
+def _null_profile_sql() -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{c.name}' AS column_name, count_if({c.name} IS NULL) / count(*) * 100 AS null_pct, "
+        f"COALESCE(count_if({c.name} IS NULL) / count(*) * 100 > 10, FALSE) AS dropped FROM hotel_bookings"
+        for c in TABLE_SCHEMAS["hotel_bookings"].fields
+    )
+
+
+SPARSE_COLUMN_CLEANUP_SQL = _null_profile_sql()

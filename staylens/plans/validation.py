@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators import segments, validation
+from staylens.plans.sql_text import CHECKED_FEED_SQL, LEAD_BUCKET_SQL, NIGHTS_SQL, REQUIRED, int_error_sql, parse_int_sql
 from staylens.sources.files import write_text_lines
 from staylens.sources.tables import read_table
 
@@ -117,3 +118,55 @@ def run_feed_validation_audit(
 def feed_validation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed row: parsed is_canceled and lead_time, total nights and errors."""
     return checked_feed(spark, tables_dir)
+
+
+# --- reference SQL of the jobs above (tables registered as views) ----------
+
+SELECT_AS_TEXT_SQL = (
+    "SELECT booking_id, " + ", ".join(f"CAST({f} AS VARCHAR) AS {f}" for f in REQUIRED) + " FROM hotel_bookings"
+)
+VALIDATE_INT_COLUMN_SQL = (
+    f"SELECT feed_row_id, {parse_int_sql('lead_time')} AS value, {int_error_sql('lead_time', 'lead_time')} AS error "
+    "FROM booking_feed"
+)
+ACCUMULATE_ERRORS_SQL = f"""
+SELECT feed_row_id,
+       CAST({parse_int_sql('stays_in_weekend_nights')} AS BIGINT)
+         + CAST({parse_int_sql('stays_in_week_nights')} AS BIGINT) AS total_nights,
+       NULLIF(concat_ws('; ', {int_error_sql('stays_in_weekend_nights', 'stays_in_weekend_nights')},
+                        {int_error_sql('stays_in_week_nights', 'stays_in_week_nights')}), '') AS errors
+FROM booking_feed
+"""
+FEED_VALIDATION_AUDIT_SQL = f"SELECT feed_row_id, is_canceled, lead_time, total_nights, errors FROM ({CHECKED_FEED_SQL})"
+VALID_BOOKINGS_SQL = f"SELECT is_canceled, lead_time, total_nights FROM ({CHECKED_FEED_SQL}) WHERE errors IS NULL"
+INVALID_BOOKING_MESSAGES_SQL = f"SELECT errors AS value FROM ({CHECKED_FEED_SQL}) WHERE errors IS NOT NULL"
+ROW_COUNTS_SQL = f"""
+SELECT count(*) AS total_rows, CAST(count_if(n = 0) AS BIGINT) AS valid_rows,
+       CAST(count_if(n > 0) AS BIGINT) AS rejected_rows, CAST(count_if(n > 1) AS BIGINT) AS multi_error_rows
+FROM (SELECT {' + '.join(f"CASE WHEN {parse_int_sql(f)} IS NULL THEN 1 ELSE 0 END" for f in REQUIRED)} AS n
+      FROM booking_feed)
+"""
+REJECT_COUNTS_BY_FIELD_SQL = " UNION ALL ".join(
+    f"SELECT '{f}' AS field, CAST(count_if({f} IS NULL) AS BIGINT) AS null_errors, "
+    f"CAST(count_if({f} IS NOT NULL AND {parse_int_sql(f)} IS NULL) AS BIGINT) AS invalid_errors, "
+    "count(*) AS rows_checked FROM booking_feed"
+    for f in REQUIRED
+)
+REJECT_RATE_BY_BATCH_SQL = f"""
+SELECT batch_id, min(file_name) AS file_name, count(*) AS rows, CAST(count_if(errors IS NOT NULL) AS BIGINT) AS rejected,
+       count_if(errors IS NOT NULL) / count(*) AS reject_rate
+FROM ({CHECKED_FEED_SQL}) GROUP BY batch_id
+"""
+LONG_LEAD_STAY_SEGMENT_SQL = f"SELECT * FROM ({VALID_BOOKINGS_SQL}) WHERE lead_time >= 90 AND total_nights >= 4"
+LONG_LEAD_LONG_STAY_RATE_SQL = (
+    f"SELECT count(*) AS bookings, avg(is_canceled) AS cancel_rate FROM ({LONG_LEAD_STAY_SEGMENT_SQL})"
+)
+PREVIEW_SEGMENT_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY is_canceled, lead_time, total_nights) AS INTEGER) AS rank,
+       is_canceled, lead_time, total_nights
+FROM ({LONG_LEAD_STAY_SEGMENT_SQL}) ORDER BY rank LIMIT 15
+"""
+CANCEL_RATE_BY_BUCKET_VALIDATED_SQL = f"""
+SELECT {LEAD_BUCKET_SQL} AS lead_time_bucket, count(*) AS bookings, avg(is_canceled) AS cancel_rate
+FROM ({VALID_BOOKINGS_SQL}) GROUP BY 1
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.feed import INGESTED_COLUMNS
+from staylens.plans.sql_text import CHECKED_FEED_SQL, LEAD_BUCKET_SQL
 from staylens.sources.tables import TABLE_SCHEMAS, read_table, stream_table, work_dir
 from staylens.streaming import jobs
 
@@ -92,3 +93,32 @@ def booking_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         jobs.read_epochs(spark, f"{root}/out/rejected")
     )
     return loaded.select(*INGESTED_COLUMNS)
+
+
+# --- reference SQL of the final results (tables registered as views) --------
+
+STATUS_CHANGES_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM booking_status_changes"
+BOOKING_EXPORT_STREAM_DEDUPE_SQL = "SELECT DISTINCT * FROM hotel_bookings"
+STATUS_COUNTS_HOURLY_SQL = """
+SELECT date_trunc('hour', changed_at) AS window_start, status, count(*) AS changes
+FROM (SELECT DISTINCT change_id, status, changed_at FROM booking_status_changes) GROUP BY 1, 2
+"""
+STREAMING_BUCKET_REPORT_SQL = f"""
+SELECT {LEAD_BUCKET_SQL} AS lead_time_bucket, count(*) AS bookings, avg(is_canceled) AS cancel_rate
+FROM hotel_bookings GROUP BY 1
+"""
+CANCELLATIONS_BY_HOTEL_DAY_SQL = """
+WITH c AS (SELECT DISTINCT booking_id, CAST(changed_at AS DATE) AS day FROM booking_status_changes
+           WHERE status = 'Canceled'),
+h AS (SELECT booking_id, min(hotel_id) AS hotel_id FROM hotel_bookings GROUP BY booking_id)
+SELECT h.hotel_id, c.day, count(*) AS cancellations FROM c LEFT JOIN h ON c.booking_id = h.booking_id GROUP BY 1, 2
+"""
+STREAMING_FEED_VALIDATION_SQL = f"SELECT feed_row_id, is_canceled, lead_time, total_nights, errors FROM ({CHECKED_FEED_SQL})"
+BOOKING_FEED_INGEST_SQL = f"""
+SELECT feed_row_id, batch_id, line_number,
+       TRY_CAST(NULLIF(regexp_extract(booking_ref, '^[\\x00-\\x20]*([0-9]+)[\\x00-\\x20]*$', 1), '') AS BIGINT)
+         AS booking_id,
+       is_canceled, lead_time, total_nights, errors, errors IS NULL AS valid
+FROM ({CHECKED_FEED_SQL})
+QUALIFY row_number() OVER (PARTITION BY file_name, line_number ORDER BY received_at, feed_row_id) = 1
+"""
