@@ -16,9 +16,9 @@ def total_nights(
 ) -> Column:
     """Weekend plus week nights, widened to 64 bits so the sum cannot overflow.
 
-    Null when either part is null.
+    Null when either part is null (or is text that is not a whole number).
     """
-    return _col(weekend).cast("bigint") + _col(week).cast("bigint")
+    return _col(weekend).try_cast("bigint") + _col(week).try_cast("bigint")
 
 
 def total_guests(

@@ -11,11 +11,33 @@ from staylens.functions.buckets import lead_time_bucket
 from staylens.functions.measures import cancel_rate, cancelled_count, total_guests, total_nights
 
 
+# --- numeric views of possibly-text columns ---------------------------------
+
+# Plain decimal text: optional sign, digits, optional fraction.
+DECIMAL_TEXT = r"\A\s*[+-]?[0-9]+(\.[0-9]*)?\s*\z"
+
+
+def whole_days(df: DataFrame, name: str) -> Column:
+    """A day count as an integer. Text columns (a CSV read with inferred
+    types can leave them text) accept plain decimal text, truncated toward
+    zero; anything else, or a value outside 32 bits, is null."""
+    col = F.col(name)
+    if dict(df.dtypes)[name] == "string":
+        return F.when(col.rlike(DECIMAL_TEXT), F.trim(col).try_cast("decimal(38,10)").try_cast("int"))
+    return col
+
+
+def as_number(df: DataFrame, name: str) -> Column:
+    """A column as a double, with malformed text as null instead of an error."""
+    col = F.col(name)
+    return col.try_cast("double") if dict(df.dtypes)[name] == "string" else col
+
+
 # --- derived columns -------------------------------------------------------
 
 def with_lead_time_bucket(df: DataFrame, lead_time: str = "lead_time") -> DataFrame:
     """Adds `lead_time_bucket` (null lead time -> overflow bucket)."""
-    return df.withColumn("lead_time_bucket", lead_time_bucket(lead_time))
+    return df.withColumn("lead_time_bucket", lead_time_bucket(whole_days(df, lead_time)))
 
 
 def with_total_nights(df: DataFrame) -> DataFrame:
@@ -82,10 +104,12 @@ def rate_by(df: DataFrame, keys: Sequence[str | Column], flag: str = "is_cancele
 def cancel_rate_by_bucket(df: DataFrame) -> DataFrame:
     """Per lead-time bucket: `bookings` (all rows) and `cancel_rate` (mean of
     non-null flags). Empty buckets are absent."""
-    return (
-        with_lead_time_bucket(df)
-        .groupBy("lead_time_bucket")
-        .agg(F.count(F.lit(1)).alias("bookings"), cancel_rate().alias("cancel_rate"))
+    labelled = df.select(
+        lead_time_bucket(whole_days(df, "lead_time")).alias("lead_time_bucket"),
+        as_number(df, "is_canceled").alias("is_canceled"),
+    )
+    return labelled.groupBy("lead_time_bucket").agg(
+        F.count(F.lit(1)).alias("bookings"), cancel_rate().alias("cancel_rate")
     )
 
 

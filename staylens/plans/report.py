@@ -36,12 +36,15 @@ def _fig(section: str, item: str, metric: str, value: Column) -> Column:
 
 
 def _stats(prefix: str, v: Column) -> list[Column]:
+    # Text input (an inferred CSV column) is read as numbers; malformed text
+    # counts as missing rather than failing the job.
+    x = v.try_cast("double")
     return [
-        F.count(v).alias(f"{prefix}_count"),
-        F.avg(v.cast("double")).alias(f"{prefix}_mean"),
-        F.stddev_samp(v.cast("double")).alias(f"{prefix}_stddev"),
-        F.min(v).cast("double").alias(f"{prefix}_min"),
-        F.max(v).cast("double").alias(f"{prefix}_max"),
+        F.count(x).alias(f"{prefix}_count"),
+        F.avg(x).alias(f"{prefix}_mean"),
+        F.stddev_samp(x).alias(f"{prefix}_stddev"),
+        F.min(x).alias(f"{prefix}_min"),
+        F.max(x).alias(f"{prefix}_max"),
     ]
 
 
