@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from staylens.functions.measures import cancelled_count, hours_between, total_nights
 from staylens.functions.text import normalise_code, normalise_tier, quote_name
 
+EPOCH = "1970-01-01 00:00:00"
+
 
 def _all_columns(df: DataFrame) -> list[Column]:
     return [F.col(quote_name(c)) for c in df.columns]
@@ -87,23 +89,19 @@ def earlier_event_count(
     Computed as a two-level prefix sum so that no key's whole timeline has to
     sit in one task: flags are totalled per (key, day), a running total over
     those daily rows gives everything before the day, and a window within
-    (key, day) adds earlier rows of the same day. Rows with equal timestamps
-    never count each other.
+    (key, day), framed strictly before the row's time, adds earlier rows of
+    the same day. Rows with equal timestamps never count each other. Time is
+    ordered as microseconds from a fixed origin, independent of time zone.
     """
-    day = F.to_date(F.col(ts))
-    base = df.withColumn("__day", day).withColumn("__hit", F.when(flag, 1).otherwise(0))
+    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(ts))
+    base = df.withColumn("__day", F.to_date(F.col(ts))).withColumn("__hit", F.when(flag, 1).otherwise(0))
     daily = base.groupBy(key, "__day").agg(F.sum("__hit").alias("__day_hits"))
     before_day = Window.partitionBy(key).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
-    daily = daily.withColumn("__before", F.coalesce(F.sum("__day_hits").over(before_day), F.lit(0)))
-    within = Window.partitionBy(key, "__day").orderBy(F.col(ts)).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    peers = Window.partitionBy(key, "__day", ts)
-    base = base.withColumn(
-        "__same_day", F.sum("__hit").over(within) - F.sum("__hit").over(peers)
-    )
+    daily = daily.select(key, "__day", F.coalesce(F.sum("__day_hits").over(before_day), F.lit(0)).alias("__before"))
+    earlier_today = Window.partitionBy(key, "__day").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
+    base = base.withColumn("__same_day", F.coalesce(F.sum("__hit").over(earlier_today), F.lit(0)))
     return (
-        base.join(daily.select(key, "__day", "__before"), [key, "__day"], "left")
+        base.join(daily, [key, "__day"], "left")
         .withColumn(name, (F.col("__before") + F.col("__same_day")).cast("bigint"))
         .drop("__day", "__hit", "__before", "__same_day")
     )

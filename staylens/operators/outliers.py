@@ -48,29 +48,45 @@ def trim_outliers(
     """Per key: kept and removed counts, passes that removed something, and
     the mean and sample deviation of the kept values.
 
-    `values` holds (key, value) rows. Pass j aggregates the values meeting
-    passes 1..j-1; its count shows whether pass j-1 removed anything, and its
-    (mean, deviation) becomes the condition of pass j. A key stops after a
-    pass that removes nothing or when fewer than `min_values` remain. The
-    projected values are cached for the passes; a lost cache block is rebuilt
-    from its short lineage (scan, filter, project).
+    `values` holds (key, value) rows. They are first reduced to distinct
+    (key, value, count) rows, so every pass aggregates weighted moments over
+    a table whose size is bounded by the number of distinct rates, not by the
+    number of bookings. Pass j aggregates the values meeting passes 1..j-1;
+    its count shows whether pass j-1 removed anything, and its (mean,
+    deviation) becomes the condition of pass j. A key stops after a pass that
+    removes nothing or when fewer than `min_values` remain. The reduced table
+    is checkpointed to the shared checkpoint folder, so a lost executor costs
+    no recomputation of the scan.
     """
     spark = values.sparkSession
-    data = values.select(
-        F.col(key).cast("bigint").alias("hotel_id"), F.col(value).cast("double").alias("v")
-    ).cache()
+    data = (
+        values.select(F.col(key).cast("bigint").alias("hotel_id"), F.col(value).cast("double").alias("v"))
+        .groupBy("hotel_id", "v")
+        .agg(F.count(F.lit(1)).alias("w"))
+        .checkpoint()
+    )
+
+    def moments(frame: DataFrame) -> DataFrame:
+        n = F.sum("w")
+        s1 = F.sum(F.col("w") * F.col("v"))
+        s2 = F.sum(F.col("w") * F.col("v") * F.col("v"))
+        return frame.groupBy("hotel_id").agg(n.alias("n"), s1.alias("s1"), s2.alias("s2")).select(
+            "hotel_id",
+            "n",
+            (F.col("s1") / F.col("n")).alias("m"),
+            F.when(
+                F.col("n") > 1,
+                F.sqrt(F.greatest(F.lit(0.0), (F.col("s2") - F.col("s1") * F.col("s1") / F.col("n")) / (F.col("n") - 1))),
+            ).alias("s"),
+        )
+
     state: dict = {}
     active: list | None = None
     for _ in range(max_passes):
         scoped = data.join(_passes_frame(spark, state), "hotel_id", "left")
         if active is not None:
             scoped = scoped.where(F.col("hotel_id").isin(active))
-        stats = (
-            scoped.where(_kept(F.col("v"), k))
-            .groupBy("hotel_id")
-            .agg(F.count(F.lit(1)).alias("n"), F.avg("v").alias("m"), F.stddev_samp("v").alias("s"))
-            .collect()
-        )
+        stats = moments(scoped.where(_kept(F.col("v"), k))).collect()
         going = []
         for r in stats:
             st = state.setdefault(r.hotel_id, {"passes": [], "iterations": 0, "n": None})
@@ -88,11 +104,13 @@ def trim_outliers(
         active = going
     scoped = data.join(_passes_frame(spark, state), "hotel_id", "left")
     kept_flag = _kept(F.col("v"), k)
-    result = scoped.groupBy("hotel_id").agg(
-        F.count_if(kept_flag).alias("kept"),
-        F.count_if(~kept_flag).alias("removed"),
+    counts = scoped.groupBy("hotel_id").agg(
+        F.sum(F.when(kept_flag, F.col("w")).otherwise(0)).alias("kept"),
+        F.sum(F.when(~kept_flag, F.col("w")).otherwise(0)).alias("removed"),
         F.coalesce(F.max("iterations"), F.lit(0)).cast("int").alias("iterations"),
-        F.avg(F.when(kept_flag, F.col("v"))).alias("mean_adr"),
-        F.stddev_samp(F.when(kept_flag, F.col("v"))).alias("sd_adr"),
     )
+    final = moments(scoped.where(kept_flag)).select(
+        "hotel_id", F.col("m").alias("mean_adr"), F.col("s").alias("sd_adr")
+    )
+    result = counts.join(final, "hotel_id", "left")
     return result.withColumnRenamed("hotel_id", key) if key != "hotel_id" else result
