@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.measures import total_nights
-from staylens.functions.parsing import parse_int32
 from staylens.functions.text import quote_name
 from staylens.operators import profiling, segments, validation
 from staylens.sources.files import read_csv_inferred, write_report_csv, write_text_lines
@@ -63,13 +62,8 @@ def cancellation_figures(
     statistics after the drop are computed on the same rows.
     """
     cols = raw.columns
-    as_text = {f: F.col(f).cast("string") for f in validation.REQUIRED_FIELDS}
-    parsed = {f: parse_int32(t) for f, t in as_text.items()}
-    ok = F.lit(True)
-    for p in parsed.values():
-        ok = ok & p.isNotNull()
-    seg_nights = total_nights(parsed["stays_in_weekend_nights"], parsed["stays_in_week_nights"])
-    in_segment = ok & (parsed["lead_time"] >= min_lead) & (seg_nights >= min_nights)
+    flagged = validation.segment_flags(raw, min_lead, min_nights)
+    ok, in_segment = F.col("__valid"), F.col("__in_segment")
     rows = F.count(F.lit(1))
     aggs = [profiling.null_share(c, rows).alias(f"__null{i}") for i, c in enumerate(cols)]
     aggs += _stats("__lead", F.col("lead_time"))
@@ -84,9 +78,9 @@ def cancellation_figures(
         F.count_if(ok).alias("__valid"),
         F.count_if(~ok).alias("__rejected"),
         F.count_if(in_segment).alias("__seg_n"),
-        F.avg(F.when(in_segment, parsed["is_canceled"])).alias("__seg_rate"),
+        F.avg(F.when(in_segment, F.col("__is_canceled"))).alias("__seg_rate"),
     ]
-    wide = raw.agg(*aggs)
+    wide = flagged.agg(*aggs)
     item = SEGMENT_ITEM.format(lead=min_lead, nights=min_nights)
     figs = [_fig("null_pct", c, "null_pct", F.col(f"__null{i}")) for i, c in enumerate(cols)]
     figs += [
