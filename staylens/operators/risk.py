@@ -52,7 +52,7 @@ def booking_features(bookings: DataFrame) -> DataFrame:
     )
 
 
-def cancellation_pipeline(max_iter: int = 40, max_depth: int = 6, seed: int = 7) -> Pipeline:
+def cancellation_pipeline(max_iter: int = 120, max_depth: int = 3, seed: int = 7) -> Pipeline:
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES
     ]
@@ -67,7 +67,7 @@ def cancellation_pipeline(max_iter: int = 40, max_depth: int = 6, seed: int = 7)
     )
     gbt = GBTClassifier(
         labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
-        stepSize=0.1, subsamplingRate=0.8, seed=seed,
+        stepSize=0.1, seed=seed,
     )
     return Pipeline(stages=[*indexers, encoder, assembler, gbt])
 
