@@ -23,7 +23,7 @@ from staylens.plans.sql_text import (
     norm_code_sql,
 )
 from staylens.sources.files import write_report_csv
-from staylens.sources.tables import read_table
+from staylens.sources.tables import read_table, work_dir
 
 
 def _bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,6 +89,16 @@ def write_lead_time_cancel_report(spark: SparkSession, tables_dir: str, output_p
     return report
 
 
+def bucket_report_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bucket report as written to its one CSV file, read back in file
+    order (written under the session's shared work folder)."""
+    path = f"{work_dir(spark, 'bucket-report-csv')}/cancel_by_lead"
+    write_lead_time_cancel_report(spark, tables_dir, path)
+    return spark.read.option("header", "true").schema(
+        "lead_time_bucket string, bookings bigint, cancel_rate double"
+    ).csv(path)
+
+
 def lowest_rate_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three buckets with the lowest cancellation rate, ranked."""
     return segments.lowest_rate_buckets(_bookings(spark, tables_dir), 3)

@@ -28,6 +28,16 @@ def sparse_column_percentages(spark: SparkSession, tables_dir: str) -> DataFrame
     return profiling.sparse_column_percentages(read_table(spark, tables_dir, "hotel_bookings"), 10.0)
 
 
+def sparse_booking_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All booking rows of the columns more than 10% null."""
+    return profiling.select_sparse_columns(read_table(spark, tables_dir, "hotel_bookings"), 10.0)
+
+
+def bookings_without_sparse_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All booking rows without the columns more than 10% null."""
+    return profiling.drop_sparse_columns(read_table(spark, tables_dir, "hotel_bookings"), 10.0)
+
+
 def describe_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, deviation, min and max of lead time and the stay columns."""
     b = read_table(spark, tables_dir, "hotel_bookings")

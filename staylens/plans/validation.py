@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staylens.operators import segments, validation
 from staylens.plans.sql_text import CHECKED_FEED_SQL, LEAD_BUCKET_SQL, NIGHTS_SQL, REQUIRED, int_error_sql, parse_int_sql
 from staylens.sources.files import write_text_lines
-from staylens.sources.tables import read_table
+from staylens.sources.tables import read_table, work_dir
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,6 +115,14 @@ def run_feed_validation_audit(
     return AuditResult(validation.validate_bookings(feed, keep=["feed_row_id"]), counts.valid, counts.rejected)
 
 
+def audit_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed's audit text as written (one line per rejected row), read
+    back; written under the session's shared work folder."""
+    path = f"{work_dir(spark, 'feed-audit')}/audit"
+    write_text_lines(invalid_booking_messages(spark, tables_dir), path)
+    return spark.read.text(path)
+
+
 def feed_validation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed row: parsed is_canceled and lead_time, total nights and errors."""
     return checked_feed(spark, tables_dir)

@@ -18,6 +18,8 @@ CASES = [
     (cancellation.filter_all_of, cancellation.FILTER_ALL_OF_SQL),
     (cancellation.cancel_rate_overall, cancellation.CANCEL_RATE_OVERALL_SQL),
     (cancellation.lead_time_cancel_report, cancellation.LEAD_TIME_CANCEL_REPORT_SQL),
+    (cancellation.bucket_report_file, cancellation.LEAD_TIME_CANCEL_REPORT_SQL),
+    (validation.audit_file, validation.INVALID_BOOKING_MESSAGES_SQL),
     (cancellation.lowest_rate_buckets, cancellation.LOWEST_RATE_BUCKETS_SQL),
     (cancellation.segment_grid_rates, cancellation.SEGMENT_GRID_RATES_SQL),
     (cancellation.cancel_rate_cube, cancellation.CANCEL_RATE_CUBE_SQL),
@@ -79,7 +81,7 @@ CASES = [
     (streams.booking_feed_ingest, streams.BOOKING_FEED_INGEST_SQL),
 ]
 
-ORDERED = {cancellation.lead_time_cancel_report, cancellation.lowest_rate_buckets}
+ORDERED = {cancellation.lead_time_cancel_report, cancellation.bucket_report_file, cancellation.lowest_rate_buckets}
 # Ties in the preview make equal rows interchangeable, so it is compared as a multiset.
 
 

@@ -120,3 +120,16 @@ def test_report_figures_match_sql(spark, tables_dir, duck):
     assert figures[("validation", "rows", "valid")] == n
     buckets = [k for k in figures if k[0] == "bucket" and k[2] == "bookings"]
     assert sum(figures[k] for k in buckets) == n
+
+
+def test_sparse_split_of_bookings(spark, tables_dir):
+    from staylens.operators import profiling as prof
+    from staylens.plans import profiling
+
+    table = spark.read.parquet(f"{tables_dir}/hotel_bookings.parquet")
+    shares = {r.column_name: r.null_pct for r in prof.null_percentage_rows(table).collect()}
+    sparse = profiling.sparse_booking_columns(spark, tables_dir)
+    kept = profiling.bookings_without_sparse_columns(spark, tables_dir)
+    assert sparse.columns == [c for c in table.columns if shares[c] > 10]
+    assert kept.columns == [c for c in table.columns if shares[c] <= 10]
+    assert sparse.count() == kept.count() == table.count()

@@ -11,7 +11,7 @@ from tests.test_against_sql import CASES
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 STREAMS = {"status_changes_stream_ingest", "booking_export_stream_dedupe", "status_counts_hourly",
            "streaming_bucket_report", "cancellations_by_hotel_day", "streaming_feed_validation",
-           "booking_feed_ingest"}
+           "booking_feed_ingest", "bucket_report_file", "audit_file"}
 
 
 def _plan(df) -> str:
