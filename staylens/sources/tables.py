@@ -20,7 +20,7 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 
 # Declared schemas, used by streaming readers (which cannot infer) and as the
-# contract of what the batch jobs expect.
+# statement of what the batch jobs expect.
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "hotel_bookings": _schema(
         ("booking_id", _L), ("hotel_id", _L), ("hotel", _S), ("guest_id", _L),

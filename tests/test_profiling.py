@@ -9,13 +9,13 @@ import pytest
 from staylens.operators import profiling
 
 
-def test_reference_null_percentages(spark):
+def test_two_nulls_in_three_rows(spark):
     df = spark.createDataFrame([(None, "value1"), ("value2", None), (None, None)], "col1 string, col2 string")
     row = profiling.null_percentages(df).first()
     assert row.col1 == 66.66666666666666 and row.col2 == 66.66666666666666
 
 
-def test_reference_sparse_columns_at_50(spark):
+def test_sparse_columns_at_50(spark):
     df = spark.createDataFrame([(None, "value1"), ("value2", None), (None, None)], "col1 string, col2 string")
     assert profiling.select_sparse_columns(df, 50.0).columns == ["col1", "col2"]
     assert profiling.select_sparse_columns(df, 50.0).count() == 3
@@ -100,7 +100,7 @@ def test_double_columns_judged_by_text(spark):
     assert _label(spark, [0.0001], "v double") == "String"
 
 
-def test_reference_type_tables(spark):
+def test_two_column_type_tables(spark):
     cases = {
         "Boolean": [("0", "1"), ("1", "0"), ("0", "1")],
         "Integer": [("123", "456"), ("789", "0"), ("-1", "42")],

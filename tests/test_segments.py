@@ -28,7 +28,7 @@ def test_bucket_bounds(spark):
     ]
 
 
-def test_reference_predicates(spark):
+def test_lead_and_stay_predicates(spark):
     df = spark.createDataFrame([(0, 100, 2), (0, 10, 5), (0, 100, 5)], BOOKING)
     assert segments.filter_long_lead(df, 90).count() == 2
     assert segments.filter_long_lead(df, 101).count() == 0

@@ -42,7 +42,7 @@ def test_null_field_message(spark):
     assert df.select(int_field_error("v", "is_canceled")).first()[0] == "is_canceled: null"
 
 
-def test_reference_parse_cases(spark):
+def test_parse_value_and_error(spark):
     df = _one_col(spark, ["42", "abc"])
     out = validation.validate_int_column(df, "v", "lead_time").collect()
     assert out[0].value == 42 and out[0].error is None
