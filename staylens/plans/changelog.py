@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staylens.operators import changelog
-from staylens.sources.tables import read_table
+from staylens.sources.tables import path_exists, read_table
 
 
 def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,3 +64,33 @@ SELECT snap.booking_id, snapshot_status, log_status
 FROM snap JOIN log ON snap.booking_id = log.booking_id
 WHERE snapshot_status IS DISTINCT FROM log_status
 """
+
+
+def apply_status_changes(
+    spark: SparkSession, changes: DataFrame, change_table: str, current_table: str, output_table: str
+) -> DataFrame:
+    """Upsert a batch of changes into the current-status table.
+
+    The batch's new changes (by change_id) are appended to the change table
+    at `change_table`; bookings touched by the batch are recomputed from it
+    and replace their rows of the current table at `current_table`; the new
+    current table is written to `output_table` (a new snapshot folder, since
+    a table cannot be overwritten while it is read). Re-applying a batch
+    appends nothing and gives the same table; a late, older change never
+    replaces a newer status.
+    """
+    cols = ["change_id", "booking_id", "status", "changed_at"]
+    batch = changes.select(*cols).distinct()
+    if path_exists(spark, change_table):
+        known = spark.read.parquet(change_table).select("change_id")
+        batch_new = batch.join(known, "change_id", "left_anti")
+    else:
+        batch_new = batch
+    batch_new.write.mode("append").parquet(change_table)
+    all_changes = spark.read.parquet(change_table)
+    if path_exists(spark, current_table):
+        current = spark.read.parquet(current_table)
+    else:
+        current = changelog.current_status(all_changes.where(F.lit(False)))
+    changelog.merge_current_status(current, batch, all_changes).write.mode("overwrite").parquet(output_table)
+    return spark.read.parquet(output_table)

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staylens.functions.buckets import lead_time_bucket
 from staylens.operators import feed as feed_ops
 from staylens.operators import validation
+from staylens.sources.tables import path_exists
 
 EPOCH = "epoch"
 
@@ -38,13 +39,6 @@ def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _epoch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").format(fmt).save(f"{path}/{EPOCH}={epoch_id}")
-
-    return write
-
-
 def read_epochs(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All committed micro-batch outputs of an epoch-folder table."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -205,14 +199,11 @@ def ingest_feed_stream(
     loaded_paths = [f"{output_root}/bookings", f"{output_root}/rejected"]
 
     def loaded_lines(epoch_id: int) -> DataFrame | None:
-        frames = []
-        for path in loaded_paths:
-            try:
-                frames.append(
-                    spark.read.parquet(path).where(F.col(EPOCH) != epoch_id).select(*feed_ops.LINE_KEY)
-                )
-            except Exception:
-                continue  # nothing written there yet
+        frames = [
+            spark.read.parquet(path).where(F.col(EPOCH) != epoch_id).select(*feed_ops.LINE_KEY)
+            for path in loaded_paths
+            if path_exists(spark, path)
+        ]
         if not frames:
             return None
         out = frames[0]

@@ -111,8 +111,18 @@ def test_outlier_trim_on_bookings(spark, tables_dir):
 
 
 def test_risk_model_quality(spark, tables_dir):
-    scores = risk.cancellation_risk_model(spark, tables_dir)
+    import tempfile
+
+    from pyspark.ml import PipelineModel
+
+    from staylens.operators import risk as risk_ops
+
+    root = tempfile.mkdtemp(prefix="risk-")
     b = spark.read.parquet(f"{tables_dir}/hotel_bookings.parquet")
+    scores = risk.run_cancellation_risk_model(spark, b, f"{root}/model", f"{root}/scores")
+    reloaded = risk_ops.score_bookings(PipelineModel.load(f"{root}/model"), b)
+    again = {r.booking_id: r.cancel_probability for r in reloaded.collect()}
+    assert all(abs(again[r.booking_id] - r.cancel_probability) < 1e-12 for r in scores.collect())
     outcome = b.where("arrival_date_year = 2024").select("booking_id", "is_canceled").distinct()
     ids = b.where("arrival_date_year = 2024").select("booking_id").distinct().count()
     assert scores.count() == ids == scores.select("booking_id").distinct().count()

@@ -114,3 +114,38 @@ def test_watermarked_days_close(spark):
     run()
     days = {r.day: r.cancellations for r in spark.read.parquet(f"{out}/t").collect()}
     assert days[dt.date(2024, 1, 1)] == 2
+
+
+def test_export_dedupe_across_restarts(spark):
+    root = tempfile.mkdtemp(prefix="stream-src-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    _land(spark, root, "hotel_bookings", [_booking(1, 3, 1, 0), _booking(1, 3, 1, 0), _booking(1, 4, 1, 0)], 0)
+    jobs.run_until_idle(jobs.dedupe_booking_export(stream_table(spark, root, "hotel_bookings"), f"{out}/t", f"{out}/c"))
+    # A re-send of an earlier row and a new version of the same booking arrive later.
+    _land(spark, root, "hotel_bookings", [_booking(1, 3, 1, 0), _booking(1, 5, 0, 9)], 1)
+    jobs.run_until_idle(jobs.dedupe_booking_export(stream_table(spark, root, "hotel_bookings"), f"{out}/t", f"{out}/c"))
+    rows = sorted((r.lead_time, r.is_canceled) for r in spark.read.parquet(f"{out}/t").collect())
+    assert rows == [(3, 1), (4, 1), (5, 0)]
+
+
+def test_hourly_counts_and_hotel_days_across_restarts(spark):
+    root = tempfile.mkdtemp(prefix="stream-src-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    hotels = spark.createDataFrame([(10, 1), (11, 2)], "booking_id long, hotel_id long")
+
+    def run():
+        jobs.run_until_idle(jobs.maintain_status_counts_hourly(
+            stream_table(spark, root, "booking_status_changes"), f"{out}/h", f"{out}/hc"))
+        jobs.run_until_idle(jobs.maintain_cancellations_by_hotel_day(
+            stream_table(spark, root, "booking_status_changes"), hotels, f"{out}/d", f"{out}/dc"))
+
+    _land(spark, root, "booking_status_changes", [_change(1, 10, "Canceled", 0), _change(2, 11, "Booked", 30)], 0)
+    run()
+    # A replay, a late change of an earlier hour, and a second cancel of booking 10 the same day.
+    _land(spark, root, "booking_status_changes", [_change(1, 10, "Canceled", 0), _change(3, 11, "Canceled", -90),
+                                                  _change(4, 10, "Canceled", 120), _change(5, 99, "Canceled", 1)], 1)
+    run()
+    hourly = {(r.window_start.hour, r.status): r.changes for r in spark.read.parquet(f"{out}/h").collect()}
+    assert hourly == {(10, "Canceled"): 2, (10, "Booked"): 1, (8, "Canceled"): 1, (12, "Canceled"): 1}
+    daily = {(r.hotel_id, r.day): r.cancellations for r in spark.read.parquet(f"{out}/d").collect()}
+    assert daily == {(1, dt.date(2024, 1, 1)): 1, (2, dt.date(2024, 1, 1)): 1, (None, dt.date(2024, 1, 1)): 1}
