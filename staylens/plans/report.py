@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from staylens.functions.measures import total_nights
 from staylens.functions.text import quote_name
 from staylens.operators import profiling, segments, validation
+from staylens.plans.sql_text import LEAD_BUCKET_SQL, NIGHTS_SQL
 from staylens.sources.files import read_csv_inferred, write_report_csv, write_text_lines
 from staylens.sources.tables import TABLE_SCHEMAS, read_table
 
@@ -193,3 +194,47 @@ def _null_profile_sql() -> str:
 
 
 SPARSE_COLUMN_CLEANUP_SQL = _null_profile_sql()
+
+
+def _figures_sql() -> str:
+    cols = [c.name for c in TABLE_SCHEMAS["hotel_bookings"].fields]
+    null_pct = " UNION ALL ".join(
+        f"SELECT 'null_pct' AS section, '{c}' AS item, 'null_pct' AS metric, "
+        f"count_if({c} IS NULL) / count(*) * 100 AS value FROM hotel_bookings"
+        for c in cols
+    )
+    stats = " UNION ALL ".join(
+        f"SELECT '{section}', '{item}', '{metric}', CAST({fn}({expr}) AS DOUBLE) FROM hotel_bookings"
+        for section, item, expr in [
+            ("lead_time", "lead_time", "lead_time"),
+            ("nights", "stays_in_weekend_nights", "stays_in_weekend_nights"),
+            ("nights", "stays_in_week_nights", "stays_in_week_nights"),
+            ("nights", "total_nights", NIGHTS_SQL),
+        ]
+        for metric, fn in [("count", "count"), ("mean", "avg"), ("stddev", "stddev_samp"), ("min", "min"), ("max", "max")]
+    )
+    return f"""
+WITH n AS ({null_pct})
+SELECT * FROM n
+UNION ALL SELECT 'dropped', item, 'null_pct', value FROM n WHERE value > 10
+UNION ALL {stats}
+UNION ALL SELECT 'bucket', b, 'bookings', CAST(count(*) AS DOUBLE)
+  FROM (SELECT {LEAD_BUCKET_SQL} AS b FROM hotel_bookings) GROUP BY b
+UNION ALL SELECT 'bucket', b, 'cancel_rate', avg(is_canceled)
+  FROM (SELECT {LEAD_BUCKET_SQL} AS b, is_canceled FROM hotel_bookings) GROUP BY b
+UNION ALL SELECT 'validation', 'rows', 'valid', CAST(count_if(ok) AS DOUBLE) FROM
+  (SELECT is_canceled IS NOT NULL AND lead_time IS NOT NULL AND stays_in_weekend_nights IS NOT NULL
+          AND stays_in_week_nights IS NOT NULL AS ok FROM hotel_bookings)
+UNION ALL SELECT 'validation', 'rows', 'rejected', CAST(count_if(NOT ok) AS DOUBLE) FROM
+  (SELECT is_canceled IS NOT NULL AND lead_time IS NOT NULL AND stays_in_weekend_nights IS NOT NULL
+          AND stays_in_week_nights IS NOT NULL AS ok FROM hotel_bookings)
+UNION ALL SELECT 'segment', 'lead90_nights4', 'bookings', CAST(count(*) AS DOUBLE) FROM hotel_bookings
+  WHERE is_canceled IS NOT NULL AND lead_time >= 90 AND {NIGHTS_SQL} >= 4
+UNION ALL SELECT 'segment', 'lead90_nights4', 'cancel_rate', avg(is_canceled) FROM hotel_bookings
+  WHERE is_canceled IS NOT NULL AND lead_time >= 90 AND {NIGHTS_SQL} >= 4
+"""
+
+
+# The figures of the job over the typed booking table, whose four required
+# columns are integers (so a row is valid exactly when all four are set).
+CANCELLATION_REPORT_SQL = _figures_sql()

@@ -67,6 +67,7 @@ CASES = [
     (profiling.null_profile_by_hotel, profiling.NULL_PROFILE_BY_HOTEL_SQL),
     (profiling.categorical_value_counts, profiling.CATEGORICAL_VALUE_COUNTS_SQL),
     (report.sparse_column_cleanup, report.SPARSE_COLUMN_CLEANUP_SQL),
+    (report.cancellation_report, report.CANCELLATION_REPORT_SQL),
     (changelog.booking_status_merge, changelog.BOOKING_STATUS_MERGE_SQL),
     (changelog.cancellation_latency, changelog.CANCELLATION_LATENCY_SQL),
     (changelog.daily_status_funnel, changelog.DAILY_STATUS_FUNNEL_SQL),
