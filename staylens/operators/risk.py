@@ -8,6 +8,7 @@ later changes, waiting-list days, landing time) are never used.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -53,9 +54,13 @@ def booking_features(bookings: DataFrame) -> DataFrame:
 
 
 def cancellation_pipeline(max_iter: int = 120, max_depth: int = 3, seed: int = 7) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES
-    ]
+    # One indexer for all label columns: their vocabularies are learned in a
+    # single pass over the training rows.
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL_FEATURES),
+        outputCols=[f"{c}__idx" for c in CATEGORICAL_FEATURES],
+        handleInvalid="keep",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}__idx" for c in CATEGORICAL_FEATURES],
         outputCols=[f"{c}__vec" for c in CATEGORICAL_FEATURES],
@@ -69,17 +74,25 @@ def cancellation_pipeline(max_iter: int = 120, max_depth: int = 3, seed: int = 7
         labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
         stepSize=0.1, seed=seed,
     )
-    return Pipeline(stages=[*indexers, encoder, assembler, gbt])
+    return Pipeline(stages=[indexer, encoder, assembler, gbt])
 
 
 def train_cancellation_model(bookings: DataFrame, before_year: int = 2024) -> PipelineModel:
-    """Fit the pipeline on bookings arriving before `before_year`."""
+    """Fit the pipeline on bookings arriving before `before_year`.
+
+    The training rows are kept in memory (spilling to disk) while the
+    pipeline's stages pass over them, and released afterwards.
+    """
     train = (
         booking_features(bookings)
         .where((F.col("arrival_date_year") < before_year) & F.col("is_canceled").isNotNull())
         .withColumn("label", (F.col("is_canceled") == 1).cast("double"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return cancellation_pipeline().fit(train)
+    try:
+        return cancellation_pipeline().fit(train)
+    finally:
+        train.unpersist()
 
 
 def score_bookings(model: PipelineModel, bookings: DataFrame, year: int = 2024) -> DataFrame:

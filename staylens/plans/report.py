@@ -4,9 +4,11 @@
 path, output paths and thresholds. `cancellation_figures` is its result as
 one lazy `(section, item, metric, value)` table.
 
-Scans: the figures are one global aggregation plus one grouped aggregation
-(the bucket report), both over the same columns; the sparse-column check
-collects one row; the bucket CSV and the audit text are one write each.
+Scans: every figure, the bucket report included, comes from one global
+aggregation (one scan, map-side partial aggregation, bounded output of about
+two rows per input column). The job collects those figures once, decides the
+sparse columns and writes the bucket CSV from them, so the only other pass
+over the input writes the audit text.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.buckets import LEAD_TIME_BUCKETS, LEAD_TIME_OVERFLOW_LABEL, lead_time_bucket
 from staylens.functions.measures import total_nights
 from staylens.functions.text import quote_name
 from staylens.operators import profiling, segments, validation
@@ -24,6 +27,8 @@ from staylens.sources.files import read_csv_inferred, write_report_csv, write_te
 from staylens.sources.tables import TABLE_SCHEMAS, read_table
 
 SEGMENT_ITEM = "lead{lead}_nights{nights}"
+BUCKET_LABELS = tuple(label for _, label in LEAD_TIME_BUCKETS) + (LEAD_TIME_OVERFLOW_LABEL,)
+FIGURES_SCHEMA = "section string, item string, metric string, value double"
 
 
 def _fig(section: str, item: str, metric: str, value: Column) -> Column:
@@ -81,6 +86,13 @@ def cancellation_figures(
         F.count_if(in_segment).alias("__seg_n"),
         F.avg(F.when(in_segment, F.col("__is_canceled"))).alias("__seg_rate"),
     ]
+    bucket = lead_time_bucket(segments.whole_days(raw, "lead_time"))
+    flag = segments.as_number(raw, "is_canceled")
+    for k, label in enumerate(BUCKET_LABELS):
+        aggs += [
+            F.count_if(bucket == label).alias(f"__b{k}_n"),
+            F.avg(F.when(bucket == label, flag)).alias(f"__b{k}_rate"),
+        ]
     wide = flagged.agg(*aggs)
     item = SEGMENT_ITEM.format(lead=min_lead, nights=min_nights)
     figs = [_fig("null_pct", c, "null_pct", F.col(f"__null{i}")) for i, c in enumerate(cols)]
@@ -97,16 +109,13 @@ def cancellation_figures(
         _fig("segment", item, "bookings", F.col("__seg_n")),
         _fig("segment", item, "cancel_rate", F.col("__seg_rate")),
     ]
-    overall = wide.select(F.explode(F.array(*figs)).alias("f")).where(F.col("f").isNotNull()).select("f.*")
-    buckets = segments.cancel_rate_by_bucket(raw.select("lead_time", "is_canceled")).select(
-        F.inline(
-            F.array(
-                _fig("bucket", "", "bookings", F.col("bookings")).withField("item", F.col("lead_time_bucket")),
-                _fig("bucket", "", "cancel_rate", F.col("cancel_rate")).withField("item", F.col("lead_time_bucket")),
-            )
-        )
-    )
-    return overall.unionByName(buckets)
+    for k, label in enumerate(BUCKET_LABELS):
+        present = F.col(f"__b{k}_n") > 0
+        figs += [
+            F.when(present, _fig("bucket", label, "bookings", F.col(f"__b{k}_n"))),
+            F.when(present, _fig("bucket", label, "cancel_rate", F.col(f"__b{k}_rate"))),
+        ]
+    return wide.select(F.explode(F.array(*figs)).alias("f")).where(F.col("f").isNotNull()).select("f.*")
 
 
 class ReportResult(NamedTuple):
@@ -133,18 +142,24 @@ def run_cancellation_report(
     both replacing earlier output.
     """
     raw = read_csv_inferred(spark, input_path) if input_format == "csv" else spark.read.parquet(input_path)
-    dropped = profiling.sparse_columns(raw, threshold)
+    rows = cancellation_figures(raw, threshold, min_lead, min_nights).collect()
+    dropped = [r.item for r in rows if r.section == "dropped"]
     needed = [c for c in validation.REQUIRED_FIELDS if c in dropped]
     if needed:
         raise ValueError(
             f"required column {needed[0]!r} is more than {threshold}% null and would be dropped"
         )
-    cleaned = raw.select(*[F.col(quote_name(c)) for c in raw.columns if c not in set(dropped)])
-    write_report_csv(segments.order_by_rate(segments.cancel_rate_by_bucket(cleaned)), report_path)
-    text = validation.select_as_text(raw)
-    write_text_lines(validation.invalid_booking_messages(text), audit_path)
-    figures = cancellation_figures(raw, threshold, min_lead, min_nights)
-    rejected = spark.read.text(audit_path).count()
+    figures = spark.createDataFrame(rows, FIGURES_SCHEMA)
+    report = (
+        figures.where(F.col("section") == "bucket")
+        .groupBy(F.col("item").alias("lead_time_bucket"))
+        .pivot("metric", ["bookings", "cancel_rate"])
+        .agg(F.first("value"))
+        .select("lead_time_bucket", F.col("bookings").cast("bigint"), "cancel_rate")
+    )
+    write_report_csv(segments.order_by_rate(report), report_path)
+    write_text_lines(validation.invalid_booking_messages(validation.select_as_text(raw)), audit_path)
+    rejected = next(int(r.value) for r in rows if r.section == "validation" and r.metric == "rejected")
     return ReportResult(figures, dropped, rejected)
 
 

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from staylens.operators import segments
 from staylens.plans import report, validation
 from staylens.sources.files import read_csv_inferred
 from tests.compare import run_sql
@@ -40,6 +41,11 @@ def test_report_job_writes_files(spark):
     assert text[0] == "lead_time_bucket,bookings,cancel_rate"
     assert sum(int(line.split(",")[1]) for line in text[1:]) == 60
     assert os.path.isdir(f"{out}/audit") and result.rejected_rows == 0
+    direct = segments.order_by_rate(segments.cancel_rate_by_bucket(read_csv_inferred(spark, src)))
+    expected = ["lead_time_bucket,bookings,cancel_rate"] + [
+        f"{r.lead_time_bucket},{r.bookings},{r.cancel_rate}" for r in direct.collect()
+    ]
+    assert text == expected
     figures = {(r.section, r.item, r.metric): r.value for r in result.figures.collect()}
     assert figures[("validation", "rows", "valid")] == 60
     assert figures[("dropped", "agent", "null_pct")] > 10

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from staylens.plans import cancellation, profiling, validation
+from staylens.plans import cancellation, profiling, report, validation
 from tests.test_against_sql import CASES
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
@@ -29,7 +29,7 @@ def test_no_forbidden_operators(spark, tables_dir, job):
 
 
 @pytest.mark.parametrize("job", [profiling.null_percentages, profiling.detect_types, profiling.describe_columns,
-                                 validation.row_counts, cancellation.segment_grid_rates])
+                                 validation.row_counts, cancellation.segment_grid_rates, report.cancellation_report])
 def test_profiles_scan_once(spark, tables_dir, job):
     assert _plan(job(spark, tables_dir)).count("FileScan parquet") == 1
 
