@@ -139,3 +139,13 @@ def test_sparse_split_of_bookings(spark, tables_dir):
     assert sparse.columns == [c for c in table.columns if shares[c] > 10]
     assert kept.columns == [c for c in table.columns if shares[c] <= 10]
     assert sparse.count() == kept.count() == table.count()
+
+
+def test_command_line_report(spark):
+    from staylens.__main__ import main
+
+    src = _write_csv([f"{i},city,{i % 2},{i},1,1,\n" for i in range(20)])
+    out = _scratch()
+    main(["report", "--input", src, "--report", f"{out}/r", "--audit", f"{out}/a", "--threshold", "100"])
+    assert len(glob.glob(f"{out}/r/part-*.csv")) == 1
+    assert spark.read.text(f"{out}/a").count() == 0
