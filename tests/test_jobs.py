@@ -149,3 +149,14 @@ def test_command_line_report(spark):
     main(["report", "--input", src, "--report", f"{out}/r", "--audit", f"{out}/a", "--threshold", "100"])
     assert len(glob.glob(f"{out}/r/part-*.csv")) == 1
     assert spark.read.text(f"{out}/a").count() == 0
+
+
+def test_inferred_double_column_rejects_every_row(spark):
+    # One decimal makes the whole inferred column a double, rendered as N.0.
+    out = _scratch()
+    result = report.run_cancellation_report(
+        spark, _write_csv(["1,city,1,5,1,1,1\n", "2,city,0,10.0,1,1,1\n"]), f"{out}/r", f"{out}/a"
+    )
+    audit = sorted(r.value for r in spark.read.text(f"{out}/a").collect())
+    assert audit == ["lead_time: invalid int '10.0'", "lead_time: invalid int '5.0'"]
+    assert result.rejected_rows == 2
