@@ -75,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run one job, print its counts as JSON."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"staylens-{args.job}").getOrCreate()
     if args.job == "report":

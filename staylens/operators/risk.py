@@ -54,6 +54,7 @@ def booking_features(bookings: DataFrame) -> DataFrame:
 
 
 def cancellation_pipeline(max_iter: int = 120, max_depth: int = 3, seed: int = 7) -> Pipeline:
+    """Label indexing, one-hot encoding, feature assembly and boosted trees."""
     # One indexer for all label columns: their vocabularies are learned in a
     # single pass over the training rows.
     indexer = StringIndexer(

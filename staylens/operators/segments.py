@@ -71,14 +71,17 @@ def all_of(*predicates: Column) -> Column:
 
 
 def filter_long_lead(df: DataFrame, min_lead: int = 90) -> DataFrame:
+    """Rows booked at least `min_lead` days ahead; a null lead time is dropped."""
     return df.where(long_lead(min_lead))
 
 
 def filter_long_stay(df: DataFrame, min_nights: int = 4) -> DataFrame:
+    """Rows of at least `min_nights` nights; a null total is dropped."""
     return df.where(long_stay(min_nights))
 
 
 def filter_all_of(df: DataFrame, *predicates: Column) -> DataFrame:
+    """Rows meeting every predicate; their order does not matter."""
     return df.where(all_of(*predicates))
 
 

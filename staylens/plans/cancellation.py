@@ -132,10 +132,12 @@ def cancel_factor_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cancel_rate_by_market_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings, cancellations and rate per (market segment, distribution channel), labels as stored."""
     return segments.rate_by(_bookings(spark, tables_dir), ["market_segment", "distribution_channel"])
 
 
 def cancel_rate_by_deposit_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings, cancellations, no-shows and rate per (hotel type, deposit type): how deposits relate to cancelling."""
     b = _bookings(spark, tables_dir)
     return (
         b.groupBy("hotel", "deposit_type")
@@ -149,16 +151,19 @@ def cancel_rate_by_deposit_type(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def cancel_rate_by_previous_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate by repeat-guest flag and declared earlier cancellations (3 means 3 or more)."""
     b = _bookings(spark, tables_dir).withColumn("prior", F.least(F.col("previous_cancellations"), F.lit(3)))
     return segments.rate_by(b, ["is_repeated_guest", "prior"])
 
 
 def cancel_rate_by_special_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate by number of special requests and whether parking was asked for."""
     b = _bookings(spark, tables_dir).withColumn("parking", F.col("required_car_parking_spaces") > 0)
     return segments.rate_by(b, ["total_of_special_requests", "parking"])
 
 
 def cancel_rate_by_stay_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate and mean daily rate per hotel type and length-of-stay bucket."""
     b = _bookings(spark, tables_dir)
     return (
         b.groupBy("hotel", stay_bucket(nights_expr()).alias("stay_bucket"))
@@ -173,32 +178,38 @@ def cancel_rate_by_stay_length(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def cancel_rate_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate per normalised guest country with at least 100 bookings."""
     return guest_ops.cancel_rate_by_country(_bookings(spark, tables_dir), 100)
 
 
 def cancel_rate_by_hotel_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly bookings, cancellations, rate and non-cancelled nights per hotel, with its name."""
     return stays.cancel_rate_by_hotel_month(
         _bookings(spark, tables_dir), read_table(spark, tables_dir, "hotels")
     )
 
 
 def cancel_rate_by_agent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings, cancellations, rate and share per booking agent (no agent is one group), with name and channel."""
     return stays.cancel_rate_by_agent(
         _bookings(spark, tables_dir), read_table(spark, tables_dir, "agents")
     )
 
 
 def cancel_rate_by_loyalty_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rate and distinct guests per normalised loyalty tier of the booker."""
     return guest_ops.cancel_rate_by_loyalty_tier(
         _bookings(spark, tables_dir), read_table(spark, tables_dir, "guests")
     ).select("tier", "guests", "bookings", "cancelled", "cancel_rate")
 
 
 def lead_time_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings and rate per 30-day lead-time bin and hotel type."""
     return stays.lead_time_histogram(_bookings(spark, tables_dir), 30)
 
 
 def rolling_cancel_rate_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly arrivals per hotel with the cancellation rate over the trailing four weeks."""
     return stays.rolling_cancel_rate_by_week(_bookings(spark, tables_dir), 4)
 
 

@@ -19,14 +19,17 @@ def booking_status_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cancellation_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from a booking's first Booked change to its first Canceled change."""
     return changelog.cancellation_latency(_changes(spark, tables_dir))
 
 
 def daily_status_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct changes per day and status, one column per status."""
     return changelog.daily_status_funnel(_changes(spark, tables_dir))
 
 
 def status_snapshot_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings whose latest logged status disagrees with a status on their export rows."""
     return changelog.status_snapshot_mismatch(
         _changes(spark, tables_dir), read_table(spark, tables_dir, "hotel_bookings")
     )

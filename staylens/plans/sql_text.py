@@ -16,6 +16,7 @@ def parse_int_sql(col: str) -> str:
 
 
 def int_error_sql(col: str, field: str) -> str:
+    """The validation message of one field, or null when it is valid."""
     return (
         f"CASE WHEN {col} IS NULL THEN '{field}: null' "
         f"WHEN {parse_int_sql(col)} IS NULL THEN '{field}: invalid int ''' || {col} || '''' END"
@@ -58,6 +59,7 @@ GUESTS_SQL = (
 
 
 def norm_code_sql(col: str) -> str:
+    """Trimmed, upper-cased code; null when empty."""
     return f"NULLIF(upper(regexp_replace({col}, '^\\s+|\\s+$', '', 'g')), '')"
 
 

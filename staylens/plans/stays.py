@@ -15,24 +15,29 @@ def _bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_by_hotel_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stays, room nights, revenue and mean daily rate of stayed bookings per hotel and arrival month."""
     return stays.revenue_by_hotel_month(_bookings(spark, tables_dir))
 
 
 def room_nights_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occupied rooms and guests per hotel and night, each stay spread over its nights."""
     return stays.room_nights_by_date(_bookings(spark, tables_dir))
 
 
 def occupancy_by_hotel_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nightly occupancy against the hotel's room count, flagging overbooked nights."""
     return stays.occupancy_by_hotel_date(
         _bookings(spark, tables_dir), read_table(spark, tables_dir, "hotels")
     )
 
 
 def room_type_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often stayed guests got another room type than reserved, per hotel and type."""
     return stays.room_type_mismatch(_bookings(spark, tables_dir))
 
 
 def agent_commission(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stays, revenue and commission owed per agent and arrival year."""
     return stays.agent_commission(
         _bookings(spark, tables_dir), read_table(spark, tables_dir, "agents")
     )
@@ -46,40 +51,49 @@ def adr_outlier_trim(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_lead_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate lead-time quartiles and 95th percentile per hotel (0.01% rank error)."""
     return approximate.lead_time_quantiles(_bookings(spark, tables_dir))
 
 
 def approx_adr_percentiles_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile daily rate of stays per hotel type and month."""
     return approximate.adr_percentiles_by_month(_bookings(spark, tables_dir))
 
 
 def approx_distinct_guests_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact bookings and estimated distinct guests per normalised country."""
     return approximate.distinct_guests_by_country(_bookings(spark, tables_dir))
 
 
 def approx_heavy_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agents holding at least 1% of all bookings, with counts and shares, in one pass."""
     return approximate.heavy_agents(_bookings(spark, tables_dir), 0.01)
 
 
 def guest_booking_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per guest: bookings, cancellations, nights stayed, hotels and booking-time range."""
     return guests.guest_booking_history(_bookings(spark, tables_dir))
 
 
 def declared_history_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings whose declared earlier cancellations disagree with the table's own history."""
     return guests.declared_history_check(_bookings(spark, tables_dir))
 
 
 def late_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing day: rows landed, rows landed more than two days late, largest delay."""
     return guests.late_landing_report(_bookings(spark, tables_dir))
 
 
 def guest_country_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of bookings whose stated country differs from the booker's home country."""
     return guests.guest_country_mismatch(
         _bookings(spark, tables_dir), read_table(spark, tables_dir, "guests")
     )
 
 
 def duplicate_booking_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booking numbers on several rows, with their copies and distinct versions."""
     return guests.duplicate_booking_rows(_bookings(spark, tables_dir))
 
 

@@ -39,22 +39,27 @@ def checked_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def valid_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error-free feed rows as (is_canceled, lead_time, total_nights); repeats stay."""
     return validation.valid_bookings(_feed(spark, tables_dir))
 
 
 def invalid_booking_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One audit message per rejected feed row, errors in field order."""
     return validation.invalid_booking_messages(_feed(spark, tables_dir))
 
 
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total, valid, rejected and multi-error feed rows."""
     return validation.validation_counts(_feed(spark, tables_dir))
 
 
 def reject_counts_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per required field: missing and malformed values in the feed."""
     return validation.reject_counts_by_field(_feed(spark, tables_dir))
 
 
 def reject_rate_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected share of each delivered feed file."""
     return validation.reject_rate_by_group(_feed(spark, tables_dir), "batch_id", "file_name").select(
         "batch_id", "file_name", "rows", "rejected", "reject_rate"
     )

@@ -66,6 +66,7 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Where table `name` lives under `base_dir`."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
