@@ -95,3 +95,39 @@ def upsert_bookings(target: DataFrame, updates: DataFrame) -> DataFrame:
         pick("total_nights"),
         F.when(has_update, F.lit("feed")).otherwise(F.col("t.source")).alias("source"),
     )
+
+
+COMPARED_FIELDS = ("is_canceled", "lead_time", "total_nights")
+
+
+def feed_export_disagreement(feed: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Per field: valid feed rows naming a booking of the export, how many of
+    them disagree with that booking's current export row, and the share.
+
+    The export is reduced to one current row per booking before the join, so
+    every feed row meets exactly one export row; the per-field counts are one
+    aggregation over the joined rows.
+    """
+    rows = checked_feed_lines(feed).where(F.col("valid") & F.col("booking_id").isNotNull())
+    current = current_bookings(bookings).select(
+        "booking_id", *[F.col(c).alias(f"__x_{c}") for c in COMPARED_FIELDS]
+    )
+    joined = rows.join(current, "booking_id", "inner")
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    for i, c in enumerate(COMPARED_FIELDS):
+        aggs.append(F.count_if(~F.col(c).eqNullSafe(F.col(f"__x_{c}"))).alias(f"__d{i}"))
+    return joined.agg(*aggs).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("field"),
+                        F.col("__n").alias("compared"),
+                        F.col(f"__d{i}").alias("disagreeing"),
+                        F.try_divide(F.col(f"__d{i}"), F.col("__n")).alias("disagree_rate"),
+                    )
+                    for i, c in enumerate(COMPARED_FIELDS)
+                ]
+            )
+        )
+    )

@@ -73,6 +73,7 @@ CASES = [
     (changelog.daily_status_funnel, changelog.DAILY_STATUS_FUNNEL_SQL),
     (changelog.status_snapshot_mismatch, changelog.STATUS_SNAPSHOT_MISMATCH_SQL),
     (feed.booking_feed_upsert, feed.BOOKING_FEED_UPSERT_SQL),
+    (feed.feed_export_disagreement, feed.FEED_EXPORT_DISAGREEMENT_SQL),
     (streams.status_changes_stream_ingest, streams.STATUS_CHANGES_STREAM_INGEST_SQL),
     (streams.booking_export_stream_dedupe, streams.BOOKING_EXPORT_STREAM_DEDUPE_SQL),
     (streams.status_counts_hourly, streams.STATUS_COUNTS_HOURLY_SQL),
