@@ -31,6 +31,27 @@ def _rows(pairs: Sequence[Column]) -> Column:
     return F.inline(F.array(*pairs))
 
 
+def sql_text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def rows_from_wide(wide: DataFrame, fields: Sequence[tuple[str, str]], rows: Sequence[Sequence[str]],
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """Unpivot a wide (usually one-row) frame into one row per entry of `rows`.
+
+    `fields` names and types the output columns; each row gives one SQL
+    expression per field over the wide frame's columns. The whole reshaping
+    is a single `inline(array(named_struct(...)))` expression, built as text
+    so that a profile of hundreds of columns costs one call to plan.
+    """
+    structs = ", ".join(
+        "named_struct(" + ", ".join(f"{sql_text(name)}, CAST({expr} AS {dtype})" for (name, dtype), expr in zip(fields, row)) + ")"
+        for row in rows
+    )
+    return wide.selectExpr(*[quote_name(k) for k in keep], f"inline(array({structs}))")
+
+
 def null_share(name: str, rows: Column | None = None) -> Column:
     """Aggregate: 100 x nulls / rows, dividing first; null over no rows."""
     total = rows if rows is not None else F.count(F.lit(1))
@@ -43,15 +64,17 @@ def null_percentages(df: DataFrame) -> DataFrame:
     NaN and empty text are values, not nulls. An empty input gives one row of
     nulls.
     """
-    return df.agg(*[null_share(c).alias(c) for c in df.columns])
+    # Written as SQL text: one planning call however many columns there are.
+    return df.selectExpr(
+        *[f"try_divide(count_if({quote_name(c)} IS NULL), count(1)) * 100 AS {quote_name(c)}" for c in df.columns]
+    )
 
 
 def null_percentage_rows(df: DataFrame) -> DataFrame:
     """`(column_name, null_pct)`, one row per input column, from one scan."""
     wide = null_percentages(df)
-    return wide.select(
-        _rows([F.struct(F.lit(c).alias("column_name"), _c(c).alias("null_pct")) for c in df.columns])
-    )
+    fields = [("column_name", "string"), ("null_pct", "double")]
+    return rows_from_wide(wide, fields, [(sql_text(c), quote_name(c)) for c in df.columns])
 
 
 def sparse_columns(df: DataFrame, threshold: float = 10.0) -> list[str]:
@@ -106,18 +129,9 @@ def null_profile_by_group(df: DataFrame, key: str) -> DataFrame:
         F.count(F.lit(1)).alias("__rows"),
         *[F.count_if(_c(c).isNull()).alias(f"__n{i}") for i, c in enumerate(others)],
     )
-    return per_group.select(
-        F.col(key),
-        _rows(
-            [
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    (F.try_divide(F.col(f"__n{i}"), F.col("__rows")) * F.lit(100)).alias("null_pct"),
-                )
-                for i, c in enumerate(others)
-            ]
-        ),
-    )
+    fields = [("column_name", "string"), ("null_pct", "double")]
+    rows = [(sql_text(c), f"try_divide(__n{i}, __rows) * 100") for i, c in enumerate(others)]
+    return rows_from_wide(per_group, fields, rows, keep=[key])
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -143,20 +157,11 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
             F.max(v).alias(f"__hi{i}"),
         ]
     wide = df.agg(*aggs)
-    return wide.select(
-        _rows(
-            [
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col(f"__c{i}").alias("count"),
-                    F.col(f"__m{i}").alias("mean"),
-                    F.col(f"__s{i}").alias("stddev"),
-                    F.col(f"__lo{i}").alias("min"),
-                    F.col(f"__hi{i}").alias("max"),
-                )
-                for i, c in enumerate(names)
-            ]
-        )
+    fields = [("column_name", "string"), ("count", "bigint"), ("mean", "double"), ("stddev", "double"),
+              ("min", "double"), ("max", "double")]
+    return rows_from_wide(
+        wide, fields,
+        [(sql_text(c), f"__c{i}", f"__m{i}", f"__s{i}", f"__lo{i}", f"__hi{i}") for i, c in enumerate(names)],
     )
 
 
@@ -193,23 +198,14 @@ def _type_aggs(df: DataFrame, names: Sequence[str]) -> list[Column]:
     return aggs
 
 
-def _type_label(i: int) -> Column:
+def _type_label_sql(i: int) -> str:
     return (
-        F.when(F.col(f"__n{i}") == 0, F.lit("Integer"))
-        .when(F.col(f"__b{i}"), F.lit("Boolean"))
-        .when(F.col(f"__i{i}"), F.lit("Integer"))
-        .when(F.col(f"__d{i}"), F.lit("Double"))
-        .otherwise(F.lit("String"))
+        f"CASE WHEN __n{i} = 0 THEN 'Integer' WHEN __b{i} THEN 'Boolean' "
+        f"WHEN __i{i} THEN 'Integer' WHEN __d{i} THEN 'Double' ELSE 'String' END"
     )
 
 
-def _type_rows(names: Sequence[str]) -> Column:
-    return _rows(
-        [
-            F.struct(F.lit(c).alias("column_name"), _type_label(i).alias("detected_type"))
-            for i, c in enumerate(names)
-        ]
-    )
+TYPE_FIELDS = [("column_name", "string"), ("detected_type", "string")]
 
 
 def detect_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -221,7 +217,8 @@ def detect_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     An all-null column is `Integer`. Every value is checked, in one scan.
     """
     names = list(columns) if columns is not None else df.columns
-    return df.agg(*_type_aggs(df, names)).select(_type_rows(names))
+    wide = df.agg(*_type_aggs(df, names))
+    return rows_from_wide(wide, TYPE_FIELDS, [(sql_text(c), _type_label_sql(i)) for i, c in enumerate(names)])
 
 
 def detect_types_by_group(
@@ -230,7 +227,8 @@ def detect_types_by_group(
     """`(key, column_name, detected_type)`, judging each group's rows alone."""
     names = list(columns) if columns is not None else [c for c in df.columns if c != key]
     per_group = df.groupBy(_c(key).alias(key)).agg(*_type_aggs(df, names))
-    return per_group.select(F.col(key), _type_rows(names))
+    rows = [(sql_text(c), _type_label_sql(i)) for i, c in enumerate(names)]
+    return rows_from_wide(per_group, TYPE_FIELDS, rows, keep=[key])
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

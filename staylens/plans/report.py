@@ -15,13 +15,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.buckets import LEAD_TIME_BUCKETS, LEAD_TIME_OVERFLOW_LABEL, lead_time_bucket
-from staylens.functions.measures import total_nights
 from staylens.functions.text import quote_name
 from staylens.operators import profiling, segments, validation
+from staylens.operators.profiling import rows_from_wide, sql_text
 from staylens.plans.sql_text import LEAD_BUCKET_SQL, NIGHTS_SQL
 from staylens.sources.files import read_csv_inferred, write_report_csv, write_text_lines
 from staylens.sources.tables import TABLE_SCHEMAS, read_table
@@ -31,25 +31,16 @@ BUCKET_LABELS = tuple(label for _, label in LEAD_TIME_BUCKETS) + (LEAD_TIME_OVER
 FIGURES_SCHEMA = "section string, item string, metric string, value double"
 
 
-def _fig(section: str, item: str, metric: str, value: Column) -> Column:
-    return F.struct(
-        F.lit(section).alias("section"),
-        F.lit(item).alias("item"),
-        F.lit(metric).alias("metric"),
-        value.cast("double").alias("value"),
-    )
-
-
-def _stats(prefix: str, v: Column) -> list[Column]:
+def _stats_sql(prefix: str, expr: str) -> list[str]:
     # Text input (an inferred CSV column) is read as numbers; malformed text
     # counts as missing rather than failing the job.
-    x = v.try_cast("double")
+    x = f"try_cast({expr} AS DOUBLE)"
     return [
-        F.count(x).alias(f"{prefix}_count"),
-        F.avg(x).alias(f"{prefix}_mean"),
-        F.stddev_samp(x).alias(f"{prefix}_stddev"),
-        F.min(x).alias(f"{prefix}_min"),
-        F.max(x).alias(f"{prefix}_max"),
+        f"count({x}) AS {prefix}_count",
+        f"avg({x}) AS {prefix}_mean",
+        f"stddev_samp({x}) AS {prefix}_stddev",
+        f"min({x}) AS {prefix}_min",
+        f"max({x}) AS {prefix}_max",
     ]
 
 
@@ -68,54 +59,54 @@ def cancellation_figures(
     statistics after the drop are computed on the same rows.
     """
     cols = raw.columns
-    flagged = validation.segment_flags(raw, min_lead, min_nights)
-    ok, in_segment = F.col("__valid"), F.col("__in_segment")
-    rows = F.count(F.lit(1))
-    aggs = [profiling.null_share(c, rows).alias(f"__null{i}") for i, c in enumerate(cols)]
-    aggs += _stats("__lead", F.col("lead_time"))
+    flagged = validation.segment_flags(raw, min_lead, min_nights).select(
+        "*",
+        lead_time_bucket(segments.whole_days(raw, "lead_time")).alias("__bucket"),
+        segments.as_number(raw, "is_canceled").alias("__flag"),
+    )
+    aggs = [f"try_divide(count_if({quote_name(c)} IS NULL), count(1)) * 100 AS __null{i}" for i, c in enumerate(cols)]
+    aggs += _stats_sql("__lead", "lead_time")
     night_cols = {
-        "stays_in_weekend_nights": F.col("stays_in_weekend_nights"),
-        "stays_in_week_nights": F.col("stays_in_week_nights"),
-        "total_nights": total_nights(),
+        "stays_in_weekend_nights": "stays_in_weekend_nights",
+        "stays_in_week_nights": "stays_in_week_nights",
+        "total_nights": "try_cast(stays_in_weekend_nights AS BIGINT) + try_cast(stays_in_week_nights AS BIGINT)",
     }
-    for j, (name, expr) in enumerate(night_cols.items()):
-        aggs += _stats(f"__night{j}", expr)
+    for j, expr in enumerate(night_cols.values()):
+        aggs += _stats_sql(f"__night{j}", expr)
     aggs += [
-        F.count_if(ok).alias("__valid"),
-        F.count_if(~ok).alias("__rejected"),
-        F.count_if(in_segment).alias("__seg_n"),
-        F.avg(F.when(in_segment, F.col("__is_canceled"))).alias("__seg_rate"),
+        "count_if(__valid) AS __valid",
+        "count_if(NOT __valid) AS __rejected",
+        "count_if(__in_segment) AS __seg_n",
+        "avg(CASE WHEN __in_segment THEN __is_canceled END) AS __seg_rate",
     ]
-    bucket = lead_time_bucket(segments.whole_days(raw, "lead_time"))
-    flag = segments.as_number(raw, "is_canceled")
     for k, label in enumerate(BUCKET_LABELS):
         aggs += [
-            F.count_if(bucket == label).alias(f"__b{k}_n"),
-            F.avg(F.when(bucket == label, flag)).alias(f"__b{k}_rate"),
+            f"count_if(__bucket = {sql_text(label)}) AS __b{k}_n",
+            f"avg(CASE WHEN __bucket = {sql_text(label)} THEN __flag END) AS __b{k}_rate",
         ]
-    wide = flagged.agg(*aggs)
+    wide = flagged.selectExpr(*aggs)
     item = SEGMENT_ITEM.format(lead=min_lead, nights=min_nights)
-    figs = [_fig("null_pct", c, "null_pct", F.col(f"__null{i}")) for i, c in enumerate(cols)]
-    figs += [
-        F.when(F.col(f"__null{i}") > F.lit(float(threshold)), _fig("dropped", c, "null_pct", F.col(f"__null{i}")))
-        for i, c in enumerate(cols)
-    ]
-    figs += [_fig("lead_time", "lead_time", m, F.col(f"__lead_{m}")) for m in STAT_METRICS]
+    t = float(threshold)
+    rows = [("'null_pct'", sql_text(c), "'null_pct'", f"__null{i}", "true") for i, c in enumerate(cols)]
+    rows += [("'dropped'", sql_text(c), "'null_pct'", f"__null{i}", f"coalesce(__null{i} > {t!r}, false)")
+             for i, c in enumerate(cols)]
+    rows += [("'lead_time'", "'lead_time'", sql_text(m), f"__lead_{m}", "true") for m in STAT_METRICS]
     for j, name in enumerate(night_cols):
-        figs += [_fig("nights", name, m, F.col(f"__night{j}_{m}")) for m in STAT_METRICS]
-    figs += [
-        _fig("validation", "rows", "valid", F.col("__valid")),
-        _fig("validation", "rows", "rejected", F.col("__rejected")),
-        _fig("segment", item, "bookings", F.col("__seg_n")),
-        _fig("segment", item, "cancel_rate", F.col("__seg_rate")),
+        rows += [("'nights'", sql_text(name), sql_text(m), f"__night{j}_{m}", "true") for m in STAT_METRICS]
+    rows += [
+        ("'validation'", "'rows'", "'valid'", "__valid", "true"),
+        ("'validation'", "'rows'", "'rejected'", "__rejected", "true"),
+        ("'segment'", sql_text(item), "'bookings'", "__seg_n", "true"),
+        ("'segment'", sql_text(item), "'cancel_rate'", "__seg_rate", "true"),
     ]
     for k, label in enumerate(BUCKET_LABELS):
-        present = F.col(f"__b{k}_n") > 0
-        figs += [
-            F.when(present, _fig("bucket", label, "bookings", F.col(f"__b{k}_n"))),
-            F.when(present, _fig("bucket", label, "cancel_rate", F.col(f"__b{k}_rate"))),
+        rows += [
+            ("'bucket'", sql_text(label), "'bookings'", f"__b{k}_n", f"__b{k}_n > 0"),
+            ("'bucket'", sql_text(label), "'cancel_rate'", f"__b{k}_rate", f"__b{k}_n > 0"),
         ]
-    return wide.select(F.explode(F.array(*figs)).alias("f")).where(F.col("f").isNotNull()).select("f.*")
+    fields = [("section", "string"), ("item", "string"), ("metric", "string"), ("value", "double"),
+              ("__keep", "boolean")]
+    return rows_from_wide(wide, fields, rows).where("__keep").drop("__keep")
 
 
 class ReportResult(NamedTuple):

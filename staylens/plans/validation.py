@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators import segments, validation
-from staylens.plans.sql_text import CHECKED_FEED_SQL, LEAD_BUCKET_SQL, NIGHTS_SQL, REQUIRED, int_error_sql, parse_int_sql
+from staylens.plans.sql_text import CHECKED_FEED_SQL, LEAD_BUCKET_SQL, REQUIRED, int_error_sql, parse_int_sql
 from staylens.sources.files import write_text_lines
 from staylens.sources.tables import read_table, work_dir
 

@@ -6,8 +6,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from staylens.sources.tables import TABLE_SCHEMAS, stream_table
 from staylens.streaming import jobs
 
