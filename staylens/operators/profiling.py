@@ -127,7 +127,7 @@ def null_profile_by_group(df: DataFrame, key: str) -> DataFrame:
     others = [c for c in df.columns if c != key]
     per_group = df.groupBy(_c(key).alias(key)).agg(
         F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(_c(c).isNull()).alias(f"__n{i}") for i, c in enumerate(others)],
+        *[F.expr(f"count_if({quote_name(c)} IS NULL) AS __n{i}") for i, c in enumerate(others)],
     )
     fields = [("column_name", "string"), ("null_pct", "double")]
     rows = [(sql_text(c), f"try_divide(__n{i}, __rows) * 100") for i, c in enumerate(others)]
@@ -185,15 +185,24 @@ def distinct_values(df: DataFrame, column: str, limit: int = 1000) -> DataFrame:
     return values.distinct().orderBy("value").limit(limit)
 
 
-def _type_aggs(df: DataFrame, names: Sequence[str]) -> list[Column]:
+def value_text_sql(df: DataFrame, name: str) -> str:
+    """SQL text of `value_text` (NaN nulled before the cast to text)."""
+    q = quote_name(name)
+    if isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType)):
+        return f"CAST(CASE WHEN isnan({q}) THEN NULL ELSE {q} END AS STRING)"
+    return f"CAST({q} AS STRING)"
+
+
+def _type_aggs(df: DataFrame, names: Sequence[str]) -> list[str]:
+    booleans = ", ".join(sql_text(v) for v in BOOLEAN_VALUES)
     aggs = []
     for i, c in enumerate(names):
-        v = value_text(df, c)
+        v = value_text_sql(df, c)
         aggs += [
-            F.count(v).alias(f"__n{i}"),
-            F.bool_and(v.isin(*BOOLEAN_VALUES)).alias(f"__b{i}"),
-            F.bool_and(v.rlike(INTEGER_TEXT)).alias(f"__i{i}"),
-            F.bool_and(v.rlike(DOUBLE_TEXT)).alias(f"__d{i}"),
+            f"count({v}) AS __n{i}",
+            f"bool_and({v} IN ({booleans})) AS __b{i}",
+            f"bool_and({v} RLIKE {sql_text(INTEGER_TEXT)}) AS __i{i}",
+            f"bool_and({v} RLIKE {sql_text(DOUBLE_TEXT)}) AS __d{i}",
         ]
     return aggs
 
@@ -217,7 +226,7 @@ def detect_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     An all-null column is `Integer`. Every value is checked, in one scan.
     """
     names = list(columns) if columns is not None else df.columns
-    wide = df.agg(*_type_aggs(df, names))
+    wide = df.selectExpr(*_type_aggs(df, names))
     return rows_from_wide(wide, TYPE_FIELDS, [(sql_text(c), _type_label_sql(i)) for i, c in enumerate(names)])
 
 
@@ -226,7 +235,7 @@ def detect_types_by_group(
 ) -> DataFrame:
     """`(key, column_name, detected_type)`, judging each group's rows alone."""
     names = list(columns) if columns is not None else [c for c in df.columns if c != key]
-    per_group = df.groupBy(_c(key).alias(key)).agg(*_type_aggs(df, names))
+    per_group = df.groupBy(_c(key).alias(key)).agg(*[F.expr(a) for a in _type_aggs(df, names)])
     rows = [(sql_text(c), _type_label_sql(i)) for i, c in enumerate(names)]
     return rows_from_wide(per_group, TYPE_FIELDS, rows, keep=[key])
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.buckets import lead_time_bucket
 from staylens.functions.measures import cancel_rate, cancelled_count, total_guests, total_nights
+from staylens.operators.profiling import rows_from_wide
 
 
 # --- numeric views of possibly-text columns ---------------------------------
@@ -153,22 +154,15 @@ def segment_grid(
     All cells come from one global aggregation with a conditional count and
     mean per cell; empty cells have 0 bookings and a null rate.
     """
-    lead, nights = F.col("lead_time"), total_nights()
-    aggs, cells = [], []
+    nights = "(try_cast(stays_in_weekend_nights AS BIGINT) + try_cast(stays_in_week_nights AS BIGINT))"
+    aggs, rows = [], []
     for i, ml in enumerate(lead_bounds):
         for j, mn in enumerate(night_bounds):
-            cond = (lead >= ml) & (nights >= mn)
-            aggs.append(F.count_if(cond).alias(f"__n{i}_{j}"))
-            aggs.append(F.avg(F.when(cond, F.col("is_canceled"))).alias(f"__r{i}_{j}"))
-            cells.append(
-                F.struct(
-                    F.lit(ml).cast("int").alias("min_lead"),
-                    F.lit(mn).cast("int").alias("min_nights"),
-                    F.col(f"__n{i}_{j}").alias("bookings"),
-                    F.col(f"__r{i}_{j}").cast("double").alias("cancel_rate"),
-                )
-            )
-    return df.agg(*aggs).select(F.inline(F.array(*cells)))
+            cond = f"lead_time >= {int(ml)} AND {nights} >= {int(mn)}"
+            aggs += [f"count_if({cond}) AS __n{i}_{j}", f"avg(CASE WHEN {cond} THEN is_canceled END) AS __r{i}_{j}"]
+            rows.append((str(int(ml)), str(int(mn)), f"__n{i}_{j}", f"__r{i}_{j}"))
+    fields = [("min_lead", "int"), ("min_nights", "int"), ("bookings", "bigint"), ("cancel_rate", "double")]
+    return rows_from_wide(df.selectExpr(*aggs), fields, rows)
 
 
 def cancel_rate_cube(df: DataFrame, dims: Sequence[str] = ("hotel", "lead_time_bucket")) -> DataFrame:
