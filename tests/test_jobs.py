@@ -18,6 +18,7 @@ HEADER = "booking_id,hotel,is_canceled,lead_time,stays_in_weekend_nights,stays_i
 
 
 def _write_csv(lines: list[str]) -> str:
+    """A made-up booking CSV export for the test, with a header row."""
     folder = tempfile.mkdtemp(prefix="bookings-csv-")
     with open(os.path.join(folder, "bookings.csv"), "w") as fh:
         fh.write(HEADER + "".join(lines))

@@ -62,6 +62,7 @@ def test_bucket_report_restart_does_not_recount(spark):
 
 
 def _feed_row(row_id, file_name, line, received_minutes, lead="5"):
+    """A made-up partner feed row for the test."""
     row = {f.name: None for f in TABLE_SCHEMAS["booking_feed"].fields}
     row.update(feed_row_id=row_id, batch_id=hash(file_name) % 1000, file_name=file_name, line_number=line,
                received_at=T0 + dt.timedelta(minutes=received_minutes), booking_ref=f" {100 + line}",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staylens.functions.parsing import int_field_error, parse_int32, parse_booking_number
 from staylens.operators import validation
 
+# Field texts below are made up for the test, including the malformed ones.
 VALID_TEXT = [
     (" 42 ", 42), ("\t42\n", 42), ("+7", 7), ("-0", 0), ("007", 7),
     ("2147483647", 2147483647), ("-2147483648", -2147483648), ("42", 42),
