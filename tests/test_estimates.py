@@ -7,6 +7,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -22,7 +23,9 @@ def _rank_ok(values, v, q, tol=0.01):
     return v in values and below <= (q + tol) * n and at_or_below >= (q - tol) * n
 
 
-def test_lead_time_quantiles(spark, tables_dir):
+@pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
+def test_lead_time_quantiles(spark, folder, request):
+    tables_dir = request.getfixturevalue(folder)
     b = spark.read.parquet(f"{tables_dir}/hotel_bookings.parquet")
     values = defaultdict(list)
     for r in b.select("hotel_id", "lead_time").collect():
@@ -35,7 +38,9 @@ def test_lead_time_quantiles(spark, tables_dir):
             assert _rank_ok(vals, v, q), (row.hotel_id, q)
 
 
-def test_adr_percentiles(spark, tables_dir):
+@pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
+def test_adr_percentiles(spark, folder, request):
+    tables_dir = request.getfixturevalue(folder)
     b = spark.read.parquet(f"{tables_dir}/hotel_bookings.parquet").where("is_canceled = 0")
     values = defaultdict(list)
     for r in b.select("hotel", "arrival_date_year", "arrival_date_month", "adr").collect():
@@ -46,7 +51,9 @@ def test_adr_percentiles(spark, tables_dir):
         assert _rank_ok(vals, row.p50_adr, 0.5) and _rank_ok(vals, row.p90_adr, 0.9)
 
 
-def test_distinct_guests_within_error(spark, tables_dir):
+@pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
+def test_distinct_guests_within_error(spark, folder, request):
+    tables_dir = request.getfixturevalue(folder)
     b = spark.read.parquet(f"{tables_dir}/hotel_bookings.parquet")
     exact = {
         r.country: r.g
@@ -56,7 +63,9 @@ def test_distinct_guests_within_error(spark, tables_dir):
         assert abs(row.distinct_guests - exact[row.country]) <= 0.05 * exact[row.country]
 
 
-def test_heavy_agents(spark, tables_dir):
+@pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
+def test_heavy_agents(spark, folder, request):
+    tables_dir = request.getfixturevalue(folder)
     b = spark.read.parquet(f"{tables_dir}/hotel_bookings.parquet")
     n = b.count()
     counts = Counter(r.agent for r in b.select("agent").collect())
