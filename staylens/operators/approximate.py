@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.text import normalise_code
@@ -68,12 +68,13 @@ def distinct_guests_by_country(bookings: DataFrame, relative_error: float = 0.01
 def heavy_agents(bookings: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Agents holding at least `min_share` of all rows, with counts and shares.
 
-    One scan: counts per agent (null agent included, so it counts toward the
-    total) are partial-aggregated map-side; the total is then summed over the
-    aggregated rows, one per agent, and the null agent is left out.
+    One pass over the agent column: counts per agent are partial-aggregated
+    map-side, so they are exact and a dominant agent costs one row per task.
+    The total (rows with or without an agent) is a scalar subquery counting
+    rows, which reads no column data.
     """
     per_agent = bookings.groupBy("agent").agg(F.count(F.lit(1)).cast("double").alias("rows_estimate"))
-    total = F.sum("rows_estimate").over(Window.partitionBy())
+    total = bookings.agg(F.count(F.lit(1))).scalar()
     return (
         per_agent.withColumn("share_estimate", F.col("rows_estimate") / total)
         .where(F.col("agent").isNotNull() & (F.col("share_estimate") >= min_share))

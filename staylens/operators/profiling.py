@@ -244,11 +244,10 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`(column_name, value, rows, share)` for every value of the given columns.
 
     Values are compared as stored text; null is a value of its own. Rows are
-    unpivoted and counted in one grouped aggregation; the share's denominator
-    is the per-column total of the aggregated counts, so no second scan runs.
+    unpivoted and counted in one grouped aggregation. Every row has a value in
+    every column, so each share's denominator is the table's row count, a
+    scalar subquery that reads no column data.
     """
-    from pyspark.sql import Window
-
     long = df.select(
         _rows(
             [
@@ -258,5 +257,5 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
     )
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
-    per_column = Window.partitionBy("column_name")
-    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(per_column))
+    all_rows = df.agg(F.count(F.lit(1))).scalar()
+    return counts.withColumn("share", F.col("rows") / all_rows)

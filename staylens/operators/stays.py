@@ -170,9 +170,11 @@ def cancel_rate_by_agent(bookings: DataFrame, agents: DataFrame) -> DataFrame:
     per_agent = bookings.groupBy("agent").agg(
         F.count(F.lit(1)).alias("bookings"), cancelled_count().alias("cancelled")
     )
-    everyone = Window.partitionBy()
+    # The denominator is a scalar subquery (a row count reading no column
+    # data), so no step gathers the per-agent rows into one task.
+    all_rows = bookings.agg(F.count(F.lit(1))).scalar()
     per_agent = per_agent.withColumn("cancel_rate", F.col("cancelled") / F.col("bookings")).withColumn(
-        "share", F.col("bookings") / F.sum("bookings").over(everyone)
+        "share", F.col("bookings") / all_rows
     )
     names = agents.select(F.col("agent_id").alias("agent"), "agent_name", "channel")
     return per_agent.join(names, "agent", "left").select(
