@@ -149,7 +149,8 @@ def run_cancellation_report(
         .select("lead_time_bucket", F.col("bookings").cast("bigint"), "cancel_rate")
     )
     write_report_csv(segments.order_by_rate(report), report_path)
-    write_text_lines(validation.invalid_booking_messages(validation.select_as_text(raw)), audit_path)
+    # Fields are judged by their text; integer columns are valid by construction.
+    write_text_lines(validation.invalid_booking_messages(raw), audit_path)
     rejected = next(int(r.value) for r in rows if r.section == "validation" and r.metric == "rejected")
     return ReportResult(figures, dropped, rejected)
 
