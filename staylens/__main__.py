@@ -7,8 +7,11 @@ submitted through a small launcher script).
 Jobs:
   report    the whole batch job (profile, drop sparse columns, bucket report
             CSV, validation audit, long-lead long-stay rate)
+  bucket-report  write the lead-time bucket report as one CSV file
   cleanup   write a table without its sparse columns
   audit     validate the partner feed, write valid bookings and the audit text
+  merge-feed     merge valid feed rows into a booking table snapshot
+  apply-changes  upsert a batch of status changes into the current-status table
   risk      train the cancellation model and write scores
   stream    run one streaming job until stopped (or until input is drained
             with --once)
@@ -20,8 +23,9 @@ import argparse
 import json
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from staylens.plans import report, risk, validation
+from staylens.plans import cancellation, changelog, feed, report, risk, validation
 from staylens.sources.tables import read_table, stream_table
 from staylens.streaming import jobs
 
@@ -33,6 +37,7 @@ STREAM_JOBS = {
     "cancellations-daily": ("booking_status_changes", jobs.close_daily_cancellations),
     "feed-validation": ("booking_feed", jobs.validate_feed_stream),
     "feed-ingest": ("booking_feed", jobs.ingest_feed_stream),
+    "cancellations-by-hotel-day": ("booking_status_changes", None),
 }
 
 
@@ -49,6 +54,21 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--min-lead", type=int, default=90)
     r.add_argument("--min-nights", type=int, default=4)
 
+    b = sub.add_parser("bucket-report", help="lead-time bucket report as one CSV file")
+    b.add_argument("--tables", required=True)
+    b.add_argument("--output", required=True)
+
+    m = sub.add_parser("merge-feed", help="merge valid feed rows into a booking table snapshot")
+    m.add_argument("--tables", required=True, help="folder holding booking_feed")
+    m.add_argument("--target", required=True, help="current booking table snapshot (Parquet)")
+    m.add_argument("--output", required=True, help="folder of the new snapshot")
+
+    u = sub.add_parser("apply-changes", help="upsert status changes into the current-status table")
+    u.add_argument("--changes", required=True, help="Parquet batch of status changes")
+    u.add_argument("--change-table", required=True)
+    u.add_argument("--current", required=True, help="current-status table snapshot")
+    u.add_argument("--output", required=True, help="folder of the new snapshot")
+
     c = sub.add_parser("cleanup", help="drop columns more than --threshold percent null")
     c.add_argument("--input", required=True, help="Parquet table")
     c.add_argument("--output", required=True)
@@ -71,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--output", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--once", action="store_true", help="stop when the available input is processed")
+    s.add_argument("--bookings", help="booking table folder (cancellations-by-hotel-day only)")
     return p
 
 
@@ -83,6 +104,14 @@ def main(argv: list[str] | None = None) -> None:
             spark, args.input, args.report, args.audit, args.threshold, args.min_lead, args.min_nights, args.format
         )
         print(json.dumps({"dropped_columns": result.dropped_columns, "rejected_rows": result.rejected_rows}))
+    elif args.job == "bucket-report":
+        cancellation.write_lead_time_cancel_report(spark, args.tables, args.output)
+    elif args.job == "merge-feed":
+        feed.merge_feed_into_table(spark, args.target, read_table(spark, args.tables, "booking_feed"), args.output)
+    elif args.job == "apply-changes":
+        changelog.apply_status_changes(
+            spark, spark.read.parquet(args.changes), args.change_table, args.current, args.output
+        )
     elif args.job == "cleanup":
         result = report.run_sparse_column_cleanup(spark, spark.read.parquet(args.input), args.output, args.threshold)
         print(json.dumps({"dropped_columns": result.dropped_count}))
@@ -93,6 +122,15 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "risk":
         bookings = read_table(spark, args.tables, "hotel_bookings")
         risk.run_cancellation_risk_model(spark, bookings, args.model, args.scores, args.year)
+    elif args.job == "stream" and args.name == "cancellations-by-hotel-day":
+        hotel_of = read_table(spark, args.bookings, "hotel_bookings").groupBy("booking_id").agg(
+            F.min("hotel_id").alias("hotel_id")
+        )
+        changes = stream_table(spark, args.tables, "booking_status_changes")
+        query = jobs.maintain_cancellations_by_hotel_day(
+            changes, hotel_of, args.output, args.checkpoint, once=args.once
+        )
+        jobs.run_until_idle(query)
     elif args.job == "stream":
         table, start = STREAM_JOBS[args.name]
         query = start(stream_table(spark, args.tables, table), args.output, args.checkpoint, once=args.once)

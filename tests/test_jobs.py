@@ -161,3 +161,14 @@ def test_inferred_double_column_rejects_every_row(spark):
     audit = sorted(r.value for r in spark.read.text(f"{out}/a").collect())
     assert audit == ["lead_time: invalid int '10.0'", "lead_time: invalid int '5.0'"]
     assert result.rejected_rows == 2
+
+
+def test_command_line_bucket_report_and_stream(spark, tables_dir):
+    from staylens.__main__ import main
+
+    out = _scratch()
+    main(["bucket-report", "--tables", tables_dir, "--output", f"{out}/r"])
+    assert len(glob.glob(f"{out}/r/part-*.csv")) == 1
+    main(["stream", "cancellations-by-hotel-day", "--tables", tables_dir, "--bookings", tables_dir,
+          "--output", f"{out}/d", "--checkpoint", f"{out}/c", "--once"])
+    assert spark.read.parquet(f"{out}/d").count() > 0
