@@ -71,14 +71,20 @@ def guest_booking_history(bookings: DataFrame) -> DataFrame:
 
 def single_version_bookings(bookings: DataFrame) -> DataFrame:
     """Bookings whose rows are all identical, one row each; numbers with
-    differing rows are left out."""
+    differing rows are left out.
+
+    Versions are counted with an aggregation (partial counts per task) and
+    the single-version numbers are kept with a semi-join, which adaptive
+    execution can split when one number holds a large share of rows.
+    """
     distinct_rows = bookings.distinct()
-    per_number = Window.partitionBy("booking_id")
-    return (
-        distinct_rows.withColumn("__versions", F.count(F.lit(1)).over(per_number))
+    single = (
+        distinct_rows.groupBy("booking_id")
+        .agg(F.count(F.lit(1)).alias("__versions"))
         .where(F.col("__versions") == 1)
-        .drop("__versions")
+        .select("booking_id")
     )
+    return distinct_rows.join(single, "booking_id", "left_semi")
 
 
 def earlier_event_count(
