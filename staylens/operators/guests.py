@@ -82,9 +82,10 @@ def single_version_bookings(bookings: DataFrame) -> DataFrame:
         distinct_rows.groupBy("booking_id")
         .agg(F.count(F.lit(1)).alias("__versions"))
         .where(F.col("__versions") == 1)
-        .select("booking_id")
+        .select(F.col("booking_id").alias("__id"))
     )
-    return distinct_rows.join(single, "booking_id", "left_semi")
+    # Null-safe: a missing booking number is one group, as in the grouping.
+    return distinct_rows.join(single, F.col("booking_id").eqNullSafe(F.col("__id")), "left_semi")
 
 
 def earlier_event_count(
