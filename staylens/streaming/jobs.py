@@ -215,6 +215,10 @@ def ingest_feed_stream(
         first = feed_ops.first_copy_per_line(batch)
         seen = loaded_lines(epoch_id)
         if seen is not None:
+            # Only lines of files present in this batch can be repeats; the
+            # batch's file names are a small set, so this filter is cheap.
+            files = batch.select("file_name").distinct()
+            seen = seen.join(files, "file_name", "left_semi")
             first = first.join(seen, list(feed_ops.LINE_KEY), "left_anti")
         lines = feed_ops.checked_feed_lines(first).select(
             *feed_ops.LINE_KEY, *[c for c in feed_ops.INGESTED_COLUMNS if c != "line_number"]
