@@ -63,7 +63,7 @@ def test_bucket_counts_sum_to_input(spark, rows):
 
 
 @SETTINGS
-@given(st.lists(st.tuples(st.one_of(st.none(), st.integers()), st.one_of(st.none(), st.text(max_size=3))),
+@given(st.lists(st.tuples(st.one_of(st.none(), st.integers(-(2**63), 2**63 - 1)), st.one_of(st.none(), st.text(max_size=3))),
                 max_size=30), st.floats(0, 100))
 def test_sparse_and_kept_columns_partition_the_schema(spark, rows, threshold):
     df = spark.createDataFrame(rows, "a long, b string")
