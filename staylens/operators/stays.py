@@ -1,7 +1,7 @@
 """Stay-level analytics: revenue, occupancy, room assignment and commission.
 
 Large-table steps aggregate before they join or explode, so the wide booking
-table is shuffled only as partial aggregates and reference tables meet
+table is shuffled only as partial aggregates and lookup tables meet
 already-aggregated rows. Joins carry no hints: Spark's planner and adaptive
 execution broadcast a side only when its measured size is under the
 configured threshold and fall back to a shuffle join otherwise.
@@ -107,7 +107,7 @@ def room_nights_by_date(bookings: DataFrame) -> DataFrame:
 def occupancy_by_hotel_date(bookings: DataFrame, hotels: DataFrame) -> DataFrame:
     """Occupied rooms over the hotel's room count per night; flags overbooking.
 
-    Only hotels present in the reference table are reported.
+    Only hotels present in the hotels table are reported.
     """
     nightly = room_nights_by_date(bookings).select("hotel_id", "night", "rooms_occupied")
     rooms = hotels.select("hotel_id", "rooms")

@@ -213,7 +213,7 @@ def rolling_cancel_rate_by_week(spark: SparkSession, tables_dir: str) -> DataFra
     return stays.rolling_cancel_rate_by_week(_bookings(spark, tables_dir), 4)
 
 
-# --- reference SQL of the jobs above (tables registered as views) ----------
+# --- SQL statement of the jobs above (tables registered as views) ----------
 
 LEAD_TIME_BUCKETS_SQL = f"SELECT booking_id, lead_time, {LEAD_BUCKET_SQL} AS lead_time_bucket FROM hotel_bookings"
 TOTAL_NIGHTS_SQL = f"SELECT booking_id, {NIGHTS_SQL} AS total_nights FROM hotel_bookings"

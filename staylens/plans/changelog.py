@@ -35,7 +35,7 @@ def status_snapshot_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# --- reference SQL of the jobs above (tables registered as views) ----------
+# --- SQL statement of the jobs above (tables registered as views) ----------
 
 BOOKING_STATUS_MERGE_SQL = """
 WITH d AS (SELECT DISTINCT change_id, booking_id, status, changed_at FROM booking_status_changes)

@@ -40,7 +40,7 @@ def merge_feed_into_table(
     return spark.read.parquet(output_path)
 
 
-# --- reference SQL of the job above (tables registered as views) -----------
+# --- SQL statement of the job above (tables registered as views) -----------
 
 BOOKING_FEED_UPSERT_SQL = f"""
 WITH f AS (

@@ -72,7 +72,7 @@ def categorical_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.value_counts(read_table(spark, tables_dir, "hotel_bookings"), LABEL_COLUMNS)
 
 
-# --- reference SQL of the jobs above (tables registered as views) ----------
+# --- SQL statement of the jobs above (tables registered as views) ----------
 
 _BOOKING_COLUMNS = [f.name for f in TABLE_SCHEMAS["hotel_bookings"].fields]
 _FEED_COLUMNS = [f.name for f in TABLE_SCHEMAS["booking_feed"].fields]

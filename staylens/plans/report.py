@@ -190,7 +190,7 @@ __all__ = [
 ]
 
 
-# --- reference SQL of the cleanup profile (tables registered as views) ------
+# --- SQL statement of the cleanup profile (tables registered as views) ------
 
 def _null_profile_sql() -> str:
     return " UNION ALL ".join(

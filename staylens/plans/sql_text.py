@@ -1,6 +1,6 @@
-"""SQL text pieces shared by the reference SQL of the jobs.
+"""SQL text pieces shared by the SQL statements of the jobs.
 
-The reference SQL states each job's result in plain SQL over the tables
+The SQL statement of a job gives its result in plain SQL over the tables
 (registered as views under their own names); tests run it on DuckDB and
 compare with the Spark job. These pieces spell out the shared rules once.
 """

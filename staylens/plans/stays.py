@@ -97,7 +97,7 @@ def duplicate_booking_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return guests.duplicate_booking_rows(_bookings(spark, tables_dir))
 
 
-# --- reference SQL of the jobs above (tables registered as views) ----------
+# --- SQL statement of the jobs above (tables registered as views) ----------
 
 REVENUE_BY_HOTEL_MONTH_SQL = f"""
 SELECT hotel_id, arrival_date_year AS arrival_year, {MONTH_SQL} AS arrival_month, count(*) AS stays,

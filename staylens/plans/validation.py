@@ -133,7 +133,7 @@ def feed_validation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked_feed(spark, tables_dir)
 
 
-# --- reference SQL of the jobs above (tables registered as views) ----------
+# --- SQL statement of the jobs above (tables registered as views) ----------
 
 SELECT_AS_TEXT_SQL = (
     "SELECT booking_id, " + ", ".join(f"CAST({f} AS VARCHAR) AS {f}" for f in REQUIRED) + " FROM hotel_bookings"

@@ -95,7 +95,7 @@ def booking_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaded.select(*INGESTED_COLUMNS)
 
 
-# --- reference SQL of the final results (tables registered as views) --------
+# --- SQL statement of the final results (tables registered as views) --------
 
 STATUS_CHANGES_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM booking_status_changes"
 BOOKING_EXPORT_STREAM_DEDUPE_SQL = "SELECT DISTINCT * FROM hotel_bookings"

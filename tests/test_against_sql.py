@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as that SQL on DuckDB,
+"""Every job with a SQL statement gives the same rows as that SQL on DuckDB,
 on the sf0.01 tables and on the small tables with nulls and repeated keys."""
 
 from __future__ import annotations
