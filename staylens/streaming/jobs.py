@@ -11,10 +11,11 @@ repeating rows:
   own earlier output instead of adding to it;
 - full-report sinks overwrite the report with the complete aggregate state.
 
-Exact de-duplication keeps one state entry per key for the life of the
-stream. For large key spaces run these jobs with the RocksDB state store
-(`spark.sql.streaming.stateStore.providerClass`), which keeps state on local
-disk with only changes checkpointed.
+De-duplication by a narrow key (change_id) keeps one state entry per key for
+the life of the stream; for large key spaces run with the RocksDB state store
+(`spark.sql.streaming.stateStore.providerClass`). Whole-row de-duplication
+instead merges each batch into its output table, which then serves as the
+memory of what was seen.
 """
 
 from __future__ import annotations
@@ -63,10 +64,30 @@ def dedupe_booking_export(
 ) -> StreamingQuery:
     """Append every distinct row of the booking export (all columns equal,
     nulls equal) to a clean Parquet table; rows sharing a booking number but
-    differing anywhere are all kept."""
-    distinct = bookings.dropDuplicates(bookings.columns)
-    writer = distinct.writeStream.format("parquet").option("path", table_path).outputMode("append")
-    return _start(writer, checkpoint, once)
+    differing anywhere are all kept.
+
+    An insert-only merge per micro-batch: the batch is de-duplicated, then
+    rows already in the table are removed with a null-safe anti-join on every
+    column, looking only at stored rows of the batch's booking numbers. The
+    clean table itself is the memory of what was seen, so no state store
+    holds a second copy of every row. Each batch writes its own `epoch=<id>`
+    folder with overwrite, and a replayed batch ignores its own earlier
+    output, so restarts neither lose nor repeat rows.
+    """
+    spark = bookings.sparkSession
+    columns = bookings.columns
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        fresh = batch.dropDuplicates(columns)
+        if path_exists(spark, table_path):
+            stored = spark.read.parquet(table_path).where(F.col(EPOCH) != epoch_id).select(*columns)
+            ids = fresh.select(F.col("booking_id").alias("__id")).distinct()
+            stored = stored.join(ids, F.col("booking_id").eqNullSafe(F.col("__id")), "left_semi")
+            same = [fresh[c].eqNullSafe(stored[c]) for c in columns]
+            fresh = fresh.join(stored, same, "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{table_path}/{EPOCH}={epoch_id}")
+
+    return _start(bookings.writeStream.foreachBatch(write), checkpoint, once)
 
 
 # --- continuously maintained reports --------------------------------------

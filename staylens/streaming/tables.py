@@ -29,7 +29,7 @@ def booking_export_stream_dedupe(spark: SparkSession, tables_dir: str) -> DataFr
     root = work_dir(spark, "export-dedupe")
     stream = stream_table(spark, tables_dir, "hotel_bookings", max_files_per_trigger=1)
     jobs.run_until_idle(jobs.dedupe_booking_export(stream, f"{root}/table", f"{root}/checkpoint"))
-    return spark.read.schema(TABLE_SCHEMAS["hotel_bookings"]).parquet(f"{root}/table")
+    return jobs.read_epochs(spark, f"{root}/table").select(*[f.name for f in TABLE_SCHEMAS["hotel_bookings"].fields])
 
 
 def status_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

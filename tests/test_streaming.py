@@ -123,7 +123,7 @@ def test_export_dedupe_across_restarts(spark):
     # A re-send of an earlier row and a new version of the same booking arrive later.
     _land(spark, root, "hotel_bookings", [_booking(1, 3, 1, 0), _booking(1, 5, 0, 9)], 1)
     jobs.run_until_idle(jobs.dedupe_booking_export(stream_table(spark, root, "hotel_bookings"), f"{out}/t", f"{out}/c"))
-    rows = sorted((r.lead_time, r.is_canceled) for r in spark.read.parquet(f"{out}/t").collect())
+    rows = sorted((r.lead_time, r.is_canceled) for r in jobs.read_epochs(spark, f"{out}/t").collect())
     assert rows == [(3, 1), (4, 1), (5, 0)]
 
 
