@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--threshold", type=float, default=10.0)
     r.add_argument("--min-lead", type=int, default=90)
     r.add_argument("--min-nights", type=int, default=4)
+    r.add_argument("--schema", help="DDL schema of the CSV input (skips type inference)")
 
     b = sub.add_parser("bucket-report", help="lead-time bucket report as one CSV file")
     b.add_argument("--tables", required=True)
@@ -101,7 +102,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"staylens-{args.job}").getOrCreate()
     if args.job == "report":
         result = report.run_cancellation_report(
-            spark, args.input, args.report, args.audit, args.threshold, args.min_lead, args.min_nights, args.format
+            spark, args.input, args.report, args.audit, args.threshold, args.min_lead, args.min_nights,
+            args.format, args.schema,
         )
         print(json.dumps({"dropped_columns": result.dropped_columns, "rejected_rows": result.rejected_rows}))
     elif args.job == "bucket-report":

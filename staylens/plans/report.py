@@ -124,15 +124,24 @@ def run_cancellation_report(
     min_lead: int = 90,
     min_nights: int = 4,
     input_format: str = "csv",
+    schema: str | None = None,
 ) -> ReportResult:
     """Run the whole job on a CSV (header, inferred types) or Parquet input.
 
+    A CSV input is read with types inferred from its values, which costs one
+    extra pass; pass a DDL `schema` (for example all columns as text) to skip
+    it. The job then reads the input twice: one aggregation for every figure
+    and one pass writing the audit.
+
     Fails at once, naming the column, when the sparse-column drop would
     remove a required column. Writes the bucket report as one CSV file with a
     header and the audit text (one line per rejected row, even when empty),
     both replacing earlier output.
     """
-    raw = read_csv_inferred(spark, input_path) if input_format == "csv" else spark.read.parquet(input_path)
+    if input_format == "csv":
+        raw = read_csv_inferred(spark, input_path, schema)
+    else:
+        raw = spark.read.parquet(input_path)
     rows = cancellation_figures(raw, threshold, min_lead, min_nights).collect()
     dropped = [r.item for r in rows if r.section == "dropped"]
     needed = [c for c in validation.REQUIRED_FIELDS if c in dropped]

@@ -172,3 +172,13 @@ def test_command_line_bucket_report_and_stream(spark, tables_dir):
     main(["stream", "cancellations-by-hotel-day", "--tables", tables_dir, "--bookings", tables_dir,
           "--output", f"{out}/d", "--checkpoint", f"{out}/c", "--once"])
     assert spark.read.parquet(f"{out}/d").count() > 0
+
+
+def test_report_job_with_text_schema(spark):
+    # An all-text read keeps each field's raw text, so only the bad row is rejected.
+    src = _write_csv(["1,city,1,5,1,1,\n", "2,city,0,10.0,1,1,\n"])
+    out = _scratch()
+    schema = ", ".join(f"{c} string" for c in HEADER.strip().split(","))
+    result = report.run_cancellation_report(spark, src, f"{out}/r", f"{out}/a", threshold=100.0, schema=schema)
+    assert [r.value for r in spark.read.text(f"{out}/a").collect()] == ["lead_time: invalid int '10.0'"]
+    assert result.rejected_rows == 1
