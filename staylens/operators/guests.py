@@ -102,13 +102,16 @@ def earlier_event_count(
     """
     micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(ts))
     base = df.withColumn("__day", F.to_date(F.col(ts))).withColumn("__hit", F.when(flag, 1).otherwise(0))
-    daily = base.groupBy(key, "__day").agg(F.sum("__hit").alias("__day_hits"))
+    earlier_today = Window.partitionBy(key, "__day").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
+    windowed = base.withColumn("__same_day", F.coalesce(F.sum("__hit").over(earlier_today), F.lit(0)))
+    # Day totals come from the windowed rows, which are already clustered by
+    # (key, day): no new shuffle, and both sides of the join below share the
+    # one exchange of the input rows.
+    daily = windowed.groupBy(key, "__day").agg(F.sum("__hit").alias("__day_hits"))
     before_day = Window.partitionBy(key).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
     daily = daily.select(key, "__day", F.coalesce(F.sum("__day_hits").over(before_day), F.lit(0)).alias("__before"))
-    earlier_today = Window.partitionBy(key, "__day").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
-    base = base.withColumn("__same_day", F.coalesce(F.sum("__hit").over(earlier_today), F.lit(0)))
     return (
-        base.join(daily, [key, "__day"], "left")
+        windowed.join(daily, [key, "__day"], "left")
         .withColumn(name, (F.col("__before") + F.col("__same_day")).cast("bigint"))
         .drop("__day", "__hit", "__before", "__same_day")
     )
