@@ -38,6 +38,7 @@ STREAM_JOBS = {
     "feed-validation": ("booking_feed", jobs.validate_feed_stream),
     "feed-ingest": ("booking_feed", jobs.ingest_feed_stream),
     "cancellations-by-hotel-day": ("booking_status_changes", None),
+    "current-status": ("booking_status_changes", None),
 }
 
 
@@ -93,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--once", action="store_true", help="stop when the available input is processed")
     s.add_argument("--bookings", help="booking table folder (cancellations-by-hotel-day only)")
+    s.add_argument("--change-table", help="de-duplicated change table (current-status only)")
     return p
 
 
@@ -133,6 +135,10 @@ def main(argv: list[str] | None = None) -> None:
             changes, hotel_of, args.output, args.checkpoint, once=args.once
         )
         jobs.run_until_idle(query)
+    elif args.job == "stream" and args.name == "current-status":
+        changes = stream_table(spark, args.tables, "booking_status_changes")
+        query = jobs.maintain_current_status(changes, args.change_table, args.output, args.checkpoint, once=args.once)
+        jobs.run_until_idle(query)
     elif args.job == "stream":
         table, start = STREAM_JOBS[args.name]
         query = start(stream_table(spark, args.tables, table), args.output, args.checkpoint, once=args.once)

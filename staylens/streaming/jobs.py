@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from staylens.functions.buckets import lead_time_bucket
 from staylens.operators import feed as feed_ops
 from staylens.operators import validation
+from staylens.plans.changelog import apply_status_changes
 from staylens.sources.tables import path_exists
 
 EPOCH = "epoch"
@@ -183,6 +184,54 @@ def close_daily_cancellations(
     return _start(writer, checkpoint, once)
 
 
+def _latest_snapshot(spark: SparkSession, root: str, before: int) -> str | None:
+    """Folder of the newest `epoch=<k>` snapshot under `root` with k < before."""
+    if not path_exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    epochs = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{EPOCH}=") and name[len(EPOCH) + 1:].isdigit():
+            k = int(name[len(EPOCH) + 1:])
+            if k < before and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{name}/_SUCCESS")):
+                epochs.append(k)
+    return f"{root}/{EPOCH}={max(epochs)}" if epochs else None
+
+
+def maintain_current_status(
+    changes: DataFrame, change_table: str, current_root: str, checkpoint: str, once: bool = True
+) -> StreamingQuery:
+    """Keep the current-status table per booking as changes stream in.
+
+    Each micro-batch is an upsert (see `plans.changelog.apply_status_changes`):
+    new changes are appended to the change table, touched bookings are
+    recomputed from it, and the result is written as the snapshot
+    `current_root/epoch=<id>`, built from the newest earlier snapshot. A
+    replayed batch appends no change twice and rewrites its own snapshot, so
+    the newest snapshot is always the status of every change seen.
+    """
+    spark = changes.sparkSession
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        previous = _latest_snapshot(spark, current_root, epoch_id)
+        apply_status_changes(
+            spark, batch, change_table, previous or f"{current_root}/none", f"{current_root}/{EPOCH}={epoch_id}"
+        )
+
+    return _start(changes.writeStream.foreachBatch(write), checkpoint, once)
+
+
+def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete snapshot written by `maintain_current_status`."""
+    latest = _latest_snapshot(spark, root, 2**62)
+    if latest is None:
+        raise FileNotFoundError(f"no snapshot under {root}")
+    return spark.read.parquet(latest)
+
+
 # --- feed validation and loading ------------------------------------------
 
 def validate_feed_stream(

@@ -148,3 +148,23 @@ def test_hourly_counts_and_hotel_days_across_restarts(spark):
     assert hourly == {(10, "Canceled"): 2, (10, "Booked"): 1, (8, "Canceled"): 1, (12, "Canceled"): 1}
     daily = {(r.hotel_id, r.day): r.cancellations for r in spark.read.parquet(f"{out}/d").collect()}
     assert daily == {(1, dt.date(2024, 1, 1)): 1, (2, dt.date(2024, 1, 1)): 1, (None, dt.date(2024, 1, 1)): 1}
+
+
+def test_current_status_stream(spark):
+    root = tempfile.mkdtemp(prefix="stream-src-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+
+    def run():
+        jobs.run_until_idle(jobs.maintain_current_status(
+            stream_table(spark, root, "booking_status_changes"), f"{out}/changes", f"{out}/current", f"{out}/c"))
+
+    _land(spark, root, "booking_status_changes", [_change(1, 10, "Booked", 0), _change(2, 10, "Canceled", 60)], 0)
+    run()
+    # A replay and an older, late change of the same booking arrive with a new booking.
+    _land(spark, root, "booking_status_changes", [_change(2, 10, "Canceled", 60), _change(3, 10, "Modified", 30),
+                                                  _change(4, 11, "Booked", 5)], 1)
+    run()
+    current = {r.booking_id: r for r in jobs.read_latest_snapshot(spark, f"{out}/current").collect()}
+    assert current[10].status == "Canceled" and current[10].changes == 3 and current[10].canceled
+    assert current[11].status == "Booked" and current[11].changes == 1
+    assert spark.read.parquet(f"{out}/changes").count() == 4
