@@ -11,7 +11,7 @@ ever gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,12 +26,9 @@ _PASS_SCHEMA = T.StructType(
 )
 
 
-def _kept(value: Column, k: float) -> Column:
-    """True when a value meets every recorded pass (none recorded -> True)."""
-    return F.coalesce(
-        F.forall(F.col("passes"), lambda p: F.abs(value - p["m"]) <= F.lit(k) * p["s"]),
-        F.lit(True),
-    )
+def _kept(value: str, k: float) -> str:
+    """SQL: true when a value meets every recorded pass (none recorded -> true)."""
+    return f"coalesce(forall(passes, p -> abs({value} - p.m) <= {float(k)!r} * p.s), true)"
 
 
 def _passes_frame(spark, state: dict) -> DataFrame:
@@ -67,17 +64,14 @@ def trim_outliers(
     )
 
     def moments(frame: DataFrame) -> DataFrame:
-        n = F.sum("w")
-        s1 = F.sum(F.col("w") * F.col("v"))
-        s2 = F.sum(F.col("w") * F.col("v") * F.col("v"))
-        return frame.groupBy("hotel_id").agg(n.alias("n"), s1.alias("s1"), s2.alias("s2")).select(
+        # Weighted count, mean and sample deviation from sums of w, w*v, w*v*v.
+        return frame.groupBy("hotel_id").agg(
+            F.expr("sum(w) AS n"), F.expr("sum(w * v) AS s1"), F.expr("sum(w * v * v) AS s2")
+        ).selectExpr(
             "hotel_id",
             "n",
-            (F.col("s1") / F.col("n")).alias("m"),
-            F.when(
-                F.col("n") > 1,
-                F.sqrt(F.greatest(F.lit(0.0), (F.col("s2") - F.col("s1") * F.col("s1") / F.col("n")) / (F.col("n") - 1))),
-            ).alias("s"),
+            "s1 / n AS m",
+            "CASE WHEN n > 1 THEN sqrt(greatest(0D, (s2 - s1 * s1 / n) / (n - 1))) END AS s",
         )
 
     state: dict = {}
@@ -86,7 +80,7 @@ def trim_outliers(
         scoped = data.join(_passes_frame(spark, state), "hotel_id", "left")
         if active is not None:
             scoped = scoped.where(F.col("hotel_id").isin(active))
-        stats = moments(scoped.where(_kept(F.col("v"), k))).collect()
+        stats = moments(scoped.where(_kept("v", k))).collect()
         going = []
         for r in stats:
             st = state.setdefault(r.hotel_id, {"passes": [], "iterations": 0, "n": None})
@@ -103,13 +97,13 @@ def trim_outliers(
             break
         active = going
     scoped = data.join(_passes_frame(spark, state), "hotel_id", "left")
-    kept_flag = _kept(F.col("v"), k)
-    counts = scoped.groupBy("hotel_id").agg(
-        F.sum(F.when(kept_flag, F.col("w")).otherwise(0)).alias("kept"),
-        F.sum(F.when(~kept_flag, F.col("w")).otherwise(0)).alias("removed"),
-        F.coalesce(F.max("iterations"), F.lit(0)).cast("int").alias("iterations"),
+    flagged = scoped.selectExpr("hotel_id", "v", "w", "iterations", f"{_kept('v', k)} AS kept_flag")
+    counts = flagged.groupBy("hotel_id").agg(
+        F.expr("sum(CASE WHEN kept_flag THEN w ELSE 0 END) AS kept"),
+        F.expr("sum(CASE WHEN kept_flag THEN 0 ELSE w END) AS removed"),
+        F.expr("CAST(coalesce(max(iterations), 0) AS INT) AS iterations"),
     )
-    final = moments(scoped.where(kept_flag)).select(
+    final = moments(flagged.where("kept_flag")).select(
         "hotel_id", F.col("m").alias("mean_adr"), F.col("s").alias("sd_adr")
     )
     result = counts.join(final, "hotel_id", "left")
