@@ -76,6 +76,11 @@ def cancel_rate_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.cancel_rate_overall(_bookings(spark, tables_dir))
 
 
+def cancel_rate_by_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lead-time bucket: bookings and cancellation rate, in no set order."""
+    return segments.cancel_rate_by_bucket(_bookings(spark, tables_dir))
+
+
 def lead_time_cancel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per lead-time bucket: bookings and cancellation rate, sorted by rate."""
     return segments.order_by_rate(segments.cancel_rate_by_bucket(_bookings(spark, tables_dir)))
@@ -230,6 +235,10 @@ LEAD_TIME_CANCEL_REPORT_SQL = f"""
 SELECT {LEAD_BUCKET_SQL} AS lead_time_bucket, count(*) AS bookings, avg(is_canceled) AS cancel_rate
 FROM hotel_bookings GROUP BY 1 ORDER BY cancel_rate, lead_time_bucket
 """
+CANCEL_RATE_BY_BUCKET_SQL = f"""
+SELECT {LEAD_BUCKET_SQL} AS lead_time_bucket, count(*) AS bookings, avg(is_canceled) AS cancel_rate
+FROM hotel_bookings GROUP BY 1
+"""
 LOWEST_RATE_BUCKETS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY cancel_rate NULLS LAST, lead_time_bucket) AS INTEGER) AS rank,
        lead_time_bucket, bookings, cancel_rate

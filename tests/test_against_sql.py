@@ -21,6 +21,7 @@ CASES = [
     (cancellation.bucket_report_file, cancellation.LEAD_TIME_CANCEL_REPORT_SQL),
     (validation.audit_file, validation.INVALID_BOOKING_MESSAGES_SQL),
     (cancellation.lowest_rate_buckets, cancellation.LOWEST_RATE_BUCKETS_SQL),
+    (cancellation.cancel_rate_by_bucket, cancellation.CANCEL_RATE_BY_BUCKET_SQL),
     (cancellation.segment_grid_rates, cancellation.SEGMENT_GRID_RATES_SQL),
     (cancellation.cancel_rate_cube, cancellation.CANCEL_RATE_CUBE_SQL),
     (cancellation.cancel_factor_ranking, cancellation.CANCEL_FACTOR_RANKING_SQL),
