@@ -35,10 +35,29 @@ from staylens.sources.tables import path_exists
 EPOCH = "epoch"
 
 
-def _start(writer, checkpoint: str, once: bool) -> StreamingQuery:
+def _start(
+    source: DataFrame, writer, checkpoint: str, once: bool, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Start a query with its checkpoint and trigger.
+
+    `state_partitions` fixes the number of shuffle (and state store)
+    partitions of the stream; Spark records it in the checkpoint when the
+    stream first starts and keeps it for its life. The value is applied only
+    while the query starts (each stream runs on its own copy of the session
+    settings) and the caller's setting is restored at once.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    spark = source.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(state_partitions)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def read_epochs(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -50,18 +69,20 @@ def read_epochs(spark: SparkSession, path: str, schema=None) -> DataFrame:
 # --- append-only ingestion -------------------------------------------------
 
 def ingest_status_changes(
-    changes: DataFrame, table_path: str, checkpoint: str, once: bool = True
+    changes: DataFrame, table_path: str, checkpoint: str, once: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each distinct change (by change_id) of the change stream to a
     Parquet change table. Replays are dropped also across restarts (the seen
     ids live in the checkpointed state); late rows are kept."""
     distinct = changes.dropDuplicates(["change_id"])
     writer = distinct.writeStream.format("parquet").option("path", table_path).outputMode("append")
-    return _start(writer, checkpoint, once)
+    return _start(changes, writer, checkpoint, once, state_partitions)
 
 
 def dedupe_booking_export(
-    bookings: DataFrame, table_path: str, checkpoint: str, once: bool = True
+    bookings: DataFrame, table_path: str, checkpoint: str, once: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append every distinct row of the booking export (all columns equal,
     nulls equal) to a clean Parquet table; rows sharing a booking number but
@@ -88,7 +109,7 @@ def dedupe_booking_export(
             fresh = fresh.join(stored, same, "left_anti")
         fresh.write.mode("overwrite").parquet(f"{table_path}/{EPOCH}={epoch_id}")
 
-    return _start(bookings.writeStream.foreachBatch(write), checkpoint, once)
+    return _start(bookings, bookings.writeStream.foreachBatch(write), checkpoint, once, state_partitions)
 
 
 # --- continuously maintained reports --------------------------------------
@@ -101,7 +122,8 @@ def _overwrite(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def maintain_status_counts_hourly(
-    changes: DataFrame, report_path: str, checkpoint: str, once: bool = True
+    changes: DataFrame, report_path: str, checkpoint: str, once: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Distinct changes per status and event-time hour; every change counts,
     however late. The full report is republished after each batch."""
@@ -111,11 +133,12 @@ def maintain_status_counts_hourly(
         .agg(F.count(F.lit(1)).alias("changes"))
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite(report_path))
-    return _start(writer, checkpoint, once)
+    return _start(changes, writer, checkpoint, once, state_partitions)
 
 
 def maintain_bucket_report(
-    bookings: DataFrame, report_path: str, checkpoint: str, once: bool = True
+    bookings: DataFrame, report_path: str, checkpoint: str, once: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """The lead-time bucket cancellation report over every landed row,
     republished in full after each batch; counts live in checkpointed state,
@@ -138,11 +161,12 @@ def maintain_bucket_report(
         ).write.mode("overwrite").parquet(report_path)
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint, once)
+    return _start(bookings, writer, checkpoint, once, state_partitions)
 
 
 def maintain_cancellations_by_hotel_day(
-    changes: DataFrame, hotel_of_booking: DataFrame, report_path: str, checkpoint: str, once: bool = True
+    changes: DataFrame, hotel_of_booking: DataFrame, report_path: str, checkpoint: str, once: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Distinct cancelled bookings per hotel and day of the change.
 
@@ -160,11 +184,12 @@ def maintain_cancellations_by_hotel_day(
         .agg(F.count(F.lit(1)).alias("cancellations"))
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite(report_path))
-    return _start(writer, checkpoint, once)
+    return _start(changes, writer, checkpoint, once, state_partitions)
 
 
 def close_daily_cancellations(
-    changes: DataFrame, table_path: str, checkpoint: str, lateness: str = "2 days", once: bool = True
+    changes: DataFrame, table_path: str, checkpoint: str, lateness: str = "2 days", once: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Daily cancellations that are final: a day is written once the event-time
     watermark (latest change time minus `lateness`) passes its end, and
@@ -181,7 +206,7 @@ def close_daily_cancellations(
         .select(F.to_date(F.col("window.start")).alias("day"), "cancellations")
     )
     writer = daily.writeStream.format("parquet").option("path", table_path).outputMode("append")
-    return _start(writer, checkpoint, once)
+    return _start(changes, writer, checkpoint, once, state_partitions)
 
 
 def _latest_snapshot(spark: SparkSession, root: str, before: int) -> str | None:
@@ -202,7 +227,8 @@ def _latest_snapshot(spark: SparkSession, root: str, before: int) -> str | None:
 
 
 def maintain_current_status(
-    changes: DataFrame, change_table: str, current_root: str, checkpoint: str, once: bool = True
+    changes: DataFrame, change_table: str, current_root: str, checkpoint: str, once: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the current-status table per booking as changes stream in.
 
@@ -221,7 +247,7 @@ def maintain_current_status(
             spark, batch, change_table, previous or f"{current_root}/none", f"{current_root}/{EPOCH}={epoch_id}"
         )
 
-    return _start(changes.writeStream.foreachBatch(write), checkpoint, once)
+    return _start(changes, changes.writeStream.foreachBatch(write), checkpoint, once, state_partitions)
 
 
 def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -235,7 +261,8 @@ def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
 # --- feed validation and loading ------------------------------------------
 
 def validate_feed_stream(
-    feed: DataFrame, output_root: str, checkpoint: str, once: bool = True
+    feed: DataFrame, output_root: str, checkpoint: str, once: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Validate feed rows as files land. Per batch: every checked row to
     `checked/`, valid bookings to `valid/`, one audit line per rejected row to
@@ -254,11 +281,12 @@ def validate_feed_stream(
         finally:
             checked.unpersist()
 
-    return _start(feed.writeStream.foreachBatch(write), checkpoint, once)
+    return _start(feed, feed.writeStream.foreachBatch(write), checkpoint, once, state_partitions)
 
 
 def ingest_feed_stream(
-    feed: DataFrame, output_root: str, checkpoint: str, once: bool = True
+    feed: DataFrame, output_root: str, checkpoint: str, once: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Load each feed file line once. Per batch: keep the earliest copy of
     each (file_name, line_number), skip lines loaded by earlier batches,
@@ -299,7 +327,7 @@ def ingest_feed_stream(
         finally:
             lines.unpersist()
 
-    return _start(feed.writeStream.foreachBatch(write), checkpoint, once)
+    return _start(feed, feed.writeStream.foreachBatch(write), checkpoint, once, state_partitions)
 
 
 def run_until_idle(query: StreamingQuery) -> None:

@@ -16,11 +16,20 @@ from staylens.sources.tables import TABLE_SCHEMAS, read_table, stream_table, wor
 from staylens.streaming import jobs
 
 
+def _per_core(spark: SparkSession) -> int:
+    """One state partition per core of the cluster: state spreads over every
+    executor, and small runs are not split into hundreds of tiny tasks."""
+    return spark.sparkContext.defaultParallelism
+
+
 def status_changes_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change table built from the change stream, one row per change_id."""
     root = work_dir(spark, "status-changes")
     stream = stream_table(spark, tables_dir, "booking_status_changes", max_files_per_trigger=1)
-    jobs.run_until_idle(jobs.ingest_status_changes(stream, f"{root}/table", f"{root}/checkpoint"))
+    query = jobs.ingest_status_changes(
+        stream, f"{root}/table", f"{root}/checkpoint", state_partitions=_per_core(spark)
+    )
+    jobs.run_until_idle(query)
     return spark.read.schema(TABLE_SCHEMAS["booking_status_changes"]).parquet(f"{root}/table")
 
 
@@ -28,7 +37,10 @@ def booking_export_stream_dedupe(spark: SparkSession, tables_dir: str) -> DataFr
     """The clean booking table: every distinct export row once."""
     root = work_dir(spark, "export-dedupe")
     stream = stream_table(spark, tables_dir, "hotel_bookings", max_files_per_trigger=1)
-    jobs.run_until_idle(jobs.dedupe_booking_export(stream, f"{root}/table", f"{root}/checkpoint"))
+    query = jobs.dedupe_booking_export(
+        stream, f"{root}/table", f"{root}/checkpoint", state_partitions=_per_core(spark)
+    )
+    jobs.run_until_idle(query)
     return jobs.read_epochs(spark, f"{root}/table").select(*[f.name for f in TABLE_SCHEMAS["hotel_bookings"].fields])
 
 
@@ -36,7 +48,10 @@ def status_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct changes per status and hour, maintained from the stream."""
     root = work_dir(spark, "status-hourly")
     stream = stream_table(spark, tables_dir, "booking_status_changes", max_files_per_trigger=1)
-    jobs.run_until_idle(jobs.maintain_status_counts_hourly(stream, f"{root}/report", f"{root}/checkpoint"))
+    query = jobs.maintain_status_counts_hourly(
+        stream, f"{root}/report", f"{root}/checkpoint", state_partitions=_per_core(spark)
+    )
+    jobs.run_until_idle(query)
     return spark.read.parquet(f"{root}/report")
 
 
@@ -44,7 +59,10 @@ def cancellations_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame
     """Final daily cancellation counts, days closed by a 2-day watermark."""
     root = work_dir(spark, "cancellations-daily")
     stream = stream_table(spark, tables_dir, "booking_status_changes", max_files_per_trigger=1)
-    jobs.run_until_idle(jobs.close_daily_cancellations(stream, f"{root}/table", f"{root}/checkpoint"))
+    query = jobs.close_daily_cancellations(
+        stream, f"{root}/table", f"{root}/checkpoint", state_partitions=_per_core(spark)
+    )
+    jobs.run_until_idle(query)
     return spark.read.schema("day date, cancellations bigint").parquet(f"{root}/table")
 
 
@@ -52,7 +70,10 @@ def streaming_bucket_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lead-time bucket report kept current as booking rows land."""
     root = work_dir(spark, "bucket-report")
     stream = stream_table(spark, tables_dir, "hotel_bookings", max_files_per_trigger=1)
-    jobs.run_until_idle(jobs.maintain_bucket_report(stream, f"{root}/report", f"{root}/checkpoint"))
+    query = jobs.maintain_bucket_report(
+        stream, f"{root}/report", f"{root}/checkpoint", state_partitions=_per_core(spark)
+    )
+    jobs.run_until_idle(query)
     return spark.read.parquet(f"{root}/report")
 
 
@@ -70,7 +91,9 @@ def cancellations_by_hotel_day(spark: SparkSession, tables_dir: str) -> DataFram
     static = spark.read.parquet(f"{root}/hotel_of_booking")
     stream = stream_table(spark, tables_dir, "booking_status_changes", max_files_per_trigger=1)
     jobs.run_until_idle(
-        jobs.maintain_cancellations_by_hotel_day(stream, static, f"{root}/report", f"{root}/checkpoint")
+        jobs.maintain_cancellations_by_hotel_day(
+            stream, static, f"{root}/report", f"{root}/checkpoint", state_partitions=_per_core(spark)
+        )
     )
     return spark.read.parquet(f"{root}/report")
 
@@ -79,7 +102,10 @@ def streaming_feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every feed row as validated by the streaming job, read back."""
     root = work_dir(spark, "feed-validation")
     stream = stream_table(spark, tables_dir, "booking_feed", max_files_per_trigger=1)
-    jobs.run_until_idle(jobs.validate_feed_stream(stream, f"{root}/out", f"{root}/checkpoint"))
+    query = jobs.validate_feed_stream(
+        stream, f"{root}/out", f"{root}/checkpoint", state_partitions=_per_core(spark)
+    )
+    jobs.run_until_idle(query)
     return jobs.read_epochs(spark, f"{root}/out/checked")
 
 
@@ -88,7 +114,10 @@ def booking_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     and quarantined ones together)."""
     root = work_dir(spark, "feed-ingest")
     stream = stream_table(spark, tables_dir, "booking_feed", max_files_per_trigger=1)
-    jobs.run_until_idle(jobs.ingest_feed_stream(stream, f"{root}/out", f"{root}/checkpoint"))
+    query = jobs.ingest_feed_stream(
+        stream, f"{root}/out", f"{root}/checkpoint", state_partitions=_per_core(spark)
+    )
+    jobs.run_until_idle(query)
     loaded = jobs.read_epochs(spark, f"{root}/out/bookings").unionByName(
         jobs.read_epochs(spark, f"{root}/out/rejected")
     )

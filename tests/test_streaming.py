@@ -168,3 +168,17 @@ def test_current_status_stream(spark):
     assert current[10].status == "Canceled" and current[10].changes == 3 and current[10].canceled
     assert current[11].status == "Booked" and current[11].changes == 1
     assert spark.read.parquet(f"{out}/changes").count() == 4
+
+
+def test_state_partitions_leave_session_setting(spark):
+    root = tempfile.mkdtemp(prefix="stream-src-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    _land(spark, root, "booking_status_changes", [_change(1, 10, "Canceled", 0)], 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = jobs.maintain_status_counts_hourly(
+        stream_table(spark, root, "booking_status_changes"), f"{out}/h", f"{out}/c", state_partitions=3
+    )
+    jobs.run_until_idle(query)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    states = [d for d in os.listdir(f"{out}/c/state/0") if d.isdigit()]
+    assert len(states) == 3
