@@ -213,7 +213,7 @@ def factor_spread(
         F.min("rate").alias("min_rate"),
         F.max("rate").alias("max_rate"),
     )
-    names = df.sparkSession.createDataFrame([(n,) for n in factors], "factor string")
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(n) for n in factors])).alias("factor"))
     full = names.join(per_factor, "factor", "left").select(
         "factor",
         F.coalesce(F.col("levels"), F.lit(0)).cast("bigint").alias("levels"),
