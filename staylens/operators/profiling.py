@@ -193,24 +193,39 @@ def value_text_sql(df: DataFrame, name: str) -> str:
     return f"CAST({q} AS STRING)"
 
 
-def _type_aggs(df: DataFrame, names: Sequence[str]) -> list[str]:
+# Shape bits of one text value: exactly 0 or 1; other integer text; decimal
+# text; anything else. A value gets the first shape it matches.
+BOOLEAN_BIT, INTEGER_BIT, DOUBLE_BIT, STRING_BIT = 1, 2, 4, 8
+
+
+def _shape_sql(text: str) -> str:
     booleans = ", ".join(sql_text(v) for v in BOOLEAN_VALUES)
-    aggs = []
-    for i, c in enumerate(names):
-        v = value_text_sql(df, c)
-        aggs += [
-            f"count({v}) AS __n{i}",
-            f"bool_and({v} IN ({booleans})) AS __b{i}",
-            f"bool_and({v} RLIKE {sql_text(INTEGER_TEXT)}) AS __i{i}",
-            f"bool_and({v} RLIKE {sql_text(DOUBLE_TEXT)}) AS __d{i}",
-        ]
-    return aggs
+    return (
+        f"CASE WHEN {text} IS NULL THEN NULL WHEN {text} IN ({booleans}) THEN {BOOLEAN_BIT} "
+        f"WHEN {text} RLIKE {sql_text(INTEGER_TEXT)} THEN {INTEGER_BIT} "
+        f"WHEN {text} RLIKE {sql_text(DOUBLE_TEXT)} THEN {DOUBLE_BIT} ELSE {STRING_BIT} END"
+    )
+
+
+def _type_aggs(df: DataFrame, names: Sequence[str]) -> list[str]:
+    """Per column, the OR of the shape bits of its values (null: no values).
+
+    One aggregate per column, and each value is tested only until its first
+    matching shape, so 0/1 values need no regular expression and integer
+    text needs one.
+    """
+    return [f"bit_or({_shape_sql(value_text_sql(df, c))}) AS __m{i}" for i, c in enumerate(names)]
 
 
 def _type_label_sql(i: int) -> str:
+    """The label from the shapes present: none -> Integer; only 0/1 ->
+    Boolean; only integer text (0/1 included) -> Integer; only decimal text ->
+    Double; any mix with decimal or other text -> String."""
+    m = f"__m{i}"
     return (
-        f"CASE WHEN __n{i} = 0 THEN 'Integer' WHEN __b{i} THEN 'Boolean' "
-        f"WHEN __i{i} THEN 'Integer' WHEN __d{i} THEN 'Double' ELSE 'String' END"
+        f"CASE WHEN {m} IS NULL THEN 'Integer' WHEN {m} = {BOOLEAN_BIT} THEN 'Boolean' "
+        f"WHEN ({m} & {STRING_BIT | DOUBLE_BIT}) = 0 THEN 'Integer' "
+        f"WHEN {m} = {DOUBLE_BIT} THEN 'Double' ELSE 'String' END"
     )
 
 

@@ -70,3 +70,34 @@ def test_sparse_and_kept_columns_partition_the_schema(spark, rows, threshold):
     sparse = profiling.select_sparse_columns(df, threshold).columns
     kept = profiling.drop_sparse_columns(df, threshold).columns
     assert sorted(sparse + kept) == ["a", "b"] and not set(sparse) & set(kept)
+
+
+def expected_label(values):
+    """The type rules in plain Python, over the non-null values."""
+    present = [v for v in values if v is not None]
+    if all(v in ("0", "1") for v in present) and present:
+        return "Boolean"
+    if all(re.fullmatch(r"-?[0-9]+", v, flags=re.ASCII) for v in present):
+        return "Integer"
+    if all(re.fullmatch(r"-?[0-9]*\.[0-9]+", v, flags=re.ASCII) for v in present):
+        return "Double"
+    return "String"
+
+
+# Made-up column values for the test, drawn from number-like shapes.
+shapes = st.one_of(
+    st.none(), st.sampled_from(["0", "1", "-1", "12", ".5", "-0.25", "3.", "1e3", "x", " 7", "7\n", "+1"]),
+    st.integers(-999, 999).map(str), st.floats(-99, 99, allow_nan=False).map(lambda f: f"{f:.2f}"),
+)
+
+
+@SETTINGS
+@given(st.lists(st.lists(shapes, min_size=0, max_size=6), min_size=1, max_size=6))
+def test_type_labels_match_rules(spark, columns):
+    width = len(columns)
+    height = max((len(c) for c in columns), default=0)
+    rows = [tuple(c[r] if r < len(c) else None for c in columns) for r in range(height)]
+    schema = ", ".join(f"c{i} string" for i in range(width))
+    df = spark.createDataFrame(rows, schema)
+    got = {r.column_name: r.detected_type for r in profiling.detect_types(df).collect()}
+    assert got == {f"c{i}": expected_label(col) for i, col in enumerate(columns)}
