@@ -2,8 +2,11 @@
 
 A row is checked field by field; all errors are kept, in field order, and the
 derived total of nights exists only when both stay fields pass. Everything is
-one projection of built-in expressions, so validation is a map-only stage
-that runs in generated code and never leaves the JVM.
+a projection of built-in expressions, so validation is a map-only stage that
+runs in generated code and never leaves the JVM. Each field is parsed once
+(`parsed_fields`) and later expressions refer to the parsed value; fields
+that are already integers skip the text check, since their text is plain
+decimal by construction.
 """
 
 from __future__ import annotations
@@ -25,8 +28,7 @@ REQUIRED_FIELDS = (
     "stays_in_week_nights",
 )
 ERROR_SEPARATOR = "; "
-
-
+# The 32-bit range a valid field must fit.
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
