@@ -48,4 +48,6 @@ def test_bucket_report_reads_two_columns(spark, tables_dir):
 def test_validation_is_map_only(spark, tables_dir):
     plan = _plan(validation.valid_bookings(spark, tables_dir))
     assert "Exchange" not in plan
+    # One generated stage (marked "*(1)") holds the filter and the projection.
+    assert "*(1) Project" in plan and "*(1) Filter" in plan
     assert "ReadSchema: struct<is_canceled:string,lead_time:string,stays_in_weekend_nights:string,stays_in_week_nights:string>" in plan
