@@ -3,7 +3,10 @@
 Every profile is one aggregation over the input (one scan, with map-side
 partial aggregation), whatever the number of columns. Results are reshaped
 from one wide row to one row per column with `inline`, which runs on the
-single aggregated row rather than on the data.
+single aggregated row rather than on the data. Wide aggregations are written
+as SQL text, so a profile of hundreds of columns is planned in one call.
+Type detection classifies each value once into a shape and keeps, per
+column, the set of shapes seen as a bit mask.
 """
 
 from __future__ import annotations
