@@ -7,13 +7,19 @@ and decisions instead of texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontamination, licenses, quality, shards
+from staylens.llm import decontamination, licenses, packing, quality, shards, simhash
 from staylens.sources import read_table
 
 
+def _ranks_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its words, those inside passages of benchmark items, and which items."""
     found = decontamination.find_passages(
@@ -52,3 +58,22 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document with a license notice and license: its notices and the closest match."""
     return licenses.licenses_by_document(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its SimHash fingerprint and the smallest id of its near-duplicate group."""
+    prints = simhash.with_fingerprints(read_table(spark, tables_dir, "documents"), ["doc_id"]).checkpoint()
+    return simhash.near_duplicate_groups(prints).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def packed_documents(docs: DataFrame) -> DataFrame:
+    """Per piece of a document: its tokens' place in the text and in a training sequence of 1,024."""
+    pieces = packing.token_pieces(docs, _ranks_file(), ["doc_id"])
+    return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """`packed_documents` of the whole table."""
+    return packed_documents(read_table(spark, tables_dir, "documents"))
