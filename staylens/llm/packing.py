@@ -18,14 +18,14 @@ the pieces of each length and joins them with it.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staylens.llm.batches import map_texts
 from staylens.llm.tokens import load_tokenizer
 
 CAPACITY = 1024
@@ -39,22 +39,22 @@ def token_pieces(docs: DataFrame, ranks_file: str, keep: list[str], text: str =
     piece of one token. `ids` holds little-endian unsigned 32-bit numbers.
     """
 
-    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start():
         encode = load_tokenizer(ranks_file).encode
-        for frame in frames:
+
+        def cut(texts: list[str | None]) -> tuple[list[int], list[pa.Array]]:
             rows = []
-            for row, text in enumerate(frame.pop("text")):
+            for row, text in enumerate(texts):
                 ids = np.array([*encode(text), end_id], dtype="<u4")
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 rows += [(row, piece, a, b - a, ids[a:b].tobytes()) for piece, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            row, piece, start, length, ids = zip(*rows) if rows else [[]] * 5
-            yield frame.iloc[list(row)].assign(piece=piece, start=start, length=length, ids=ids)
-
-    given = docs.select(F.struct(*keep).alias("kept"), F.col(text).alias("text"))
-    named = given.select(*[F.col("kept")[c].alias(f"kept_{i}") for i, c in enumerate(keep)], "text")
-    schema = ", ".join(f"{n} {t}" for n, t in named.dtypes[:-1])
-    pieces = named.mapInPandas(batches, f"{schema}, piece int, start bigint, length bigint, ids binary")
-    return pieces.select(*[F.col(f"kept_{i}").alias(c) for i, c in enumerate(keep)], "piece", "start", "length", "ids")
+            row, piece, begun, length, ids = zip(*rows) if rows else [[]] * 5
+            return list(row), [pa.array(piece, pa.int32()), pa.array(begun, pa.int64()),
+                               pa.array(length, pa.int64()), pa.array(ids, pa.binary())]
+
+        return cut
+
+    return map_texts(docs, keep, text, "piece int, start bigint, length bigint, ids binary", start)
 
 
 @dataclass

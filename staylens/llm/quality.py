@@ -15,6 +15,7 @@ driver. Everything else is built-in expressions on each row.
 from __future__ import annotations
 
 import math
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,15 +87,15 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def with_votes(measured: DataFrame) -> DataFrame:
-    """Adds `votes`: per rule 1 for good, 0 for bad, null where it abstains.
+    """Adds `votes`, a character per rule: 1 for good, 0 for bad, - where it abstains.
 
     Every rule abstains on a text without words.
     """
     votes = [
-        F.expr(f"CASE WHEN n_words = 0 THEN NULL WHEN {m} <= {good} THEN 1 WHEN {m} >= {bad} THEN 0 END")
+        F.expr(f"CASE WHEN n_words = 0 THEN '-' WHEN {m} <= {good} THEN '1' WHEN {m} >= {bad} THEN '0' ELSE '-' END")
         for m, good, bad in RULES.values()
     ]
-    return measured.withColumn("votes", F.array(*votes))
+    return measured.withColumn("votes", F.concat(*votes))
 
 
 def fit_accuracies(voted: DataFrame, rounds: int = 50) -> Model:
@@ -118,22 +119,19 @@ def fit_accuracies(voted: DataFrame, rounds: int = 50) -> Model:
             size = sum(share[c] * n for share, _, n in shares)
             rates = []
             for r in rules:
-                cast = [(share[c] * n, votes[r]) for share, votes, n in shares if votes[r] is not None]
+                cast = [(share[c] * n, votes[r] == "1") for share, votes, n in shares if votes[r] != "-"]
                 # Ten imagined votes at the starting rate keep every rate inside (0, 1).
-                rates.append((10 * guess[r] + sum(w for w, v in cast if v)) / (10 + sum(w for w, _ in cast)))
+                rates.append((10 * guess[r] + sum(w for w, good in cast if good)) / (10 + sum(w for w, _ in cast)))
             fitted.append(((1 + size) / (len(model) + total), rates))
         model = fitted
     return model
 
 
-def _log_weights(model: Model) -> list[tuple[float, list[tuple[float, float]]]]:
-    """Per class: log share, and per rule the log probability of a bad and of a good vote."""
-    return [(math.log(share), [(math.log(1 - p), math.log(p)) for p in rates]) for share, rates in model]
-
-
-def _class_shares(votes: list, model: Model) -> list[float]:
+def _class_shares(votes: str, model: Model) -> list[float]:
+    """How likely each class is, given the votes."""
     logs = [
-        share + sum(w[v] for v, w in zip(votes, rules) if v is not None) for share, rules in _log_weights(model)
+        math.log(share) + sum(math.log(p if v == "1" else 1 - p) for v, p in zip(votes, rates) if v != "-")
+        for share, rates in model
     ]
     weights = [math.exp(x - max(logs)) for x in logs]
     return [w / sum(weights) for w in weights]
@@ -141,14 +139,9 @@ def _class_shares(votes: list, model: Model) -> list[float]:
 
 def with_quality(voted: DataFrame, model: Model) -> DataFrame:
     """Adds `p_good`, the probability that a document is good given its votes."""
-    weights = [
-        "exp(" + " + ".join([f"{share!r}D"] + [
-            f"CASE votes[{r}] WHEN 0 THEN {bad!r}D WHEN 1 THEN {good!r}D ELSE 0D END"
-            for r, (bad, good) in enumerate(rules)
-        ]) + ")"
-        for share, rules in _log_weights(model)
-    ]
-    return voted.withColumn("p_good", F.expr(f"{weights[0]} / ({' + '.join(weights)})"))
+    patterns = map("".join, product("01-", repeat=len(RULES)))
+    lines = [(votes, _class_shares(votes, model)[0]) for votes in patterns]
+    return voted.join(F.broadcast(voted.sparkSession.createDataFrame(lines, "votes string, p_good double")), "votes")
 
 
 def with_verdict(judged: DataFrame, min_words: int = 20, max_repeat_percent: int = 30,
@@ -167,4 +160,7 @@ def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     than written out between. Repeated rows pass or fail alike.
     """
     voted = with_votes(measure(docs, text))
-    return with_verdict(with_quality(voted, fit_accuracies(voted))).where("kept").select("row.*")
+    judged = with_verdict(with_quality(voted, fit_accuracies(voted)))
+    # A filter on the verdict alone would be moved to the scan, where every
+    # measure is spelled out again for each use. It cannot pass a row number.
+    return judged.select("row", "kept", F.monotonically_increasing_id().alias("n")).where("kept AND n >= 0").select("row.*")

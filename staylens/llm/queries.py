@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontamination, licenses, packing, quality, shards, simhash
+from staylens.llm import decontamination, licenses, packing, quality, shards, simhash, toxicity, warc
 from staylens.sources import read_table
 
 
@@ -77,3 +77,19 @@ def packed_documents(docs: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """`packed_documents` of the whole table."""
     return packed_documents(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, learned from the labels of two documents in three."""
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    scored = toxicity.with_toxicity(docs, toxicity.learn_from_labels(docs, labels), ["doc_id"])
+    return scored.select(
+        "doc_id", toxicity.held_out().alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: its record as read back from the archives it was written to."""
+    archives = warc.write_archives(read_table(spark, tables_dir, "pages"))
+    return warc.read_records(archives).drop("url", "payload")

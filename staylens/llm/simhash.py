@@ -18,15 +18,16 @@ Tasks return each fingerprint's link to one other at most, never all pairs.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.llm.batches import map_texts
 from staylens.llm.components import connected_components
 from staylens.llm.joins import broadcast_if_small
 
@@ -62,16 +63,10 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 def with_fingerprints(docs: DataFrame, keep: list[str], text: str = "text", shingle: int = 3) -> DataFrame:
     """The columns `keep` of each document and its `fingerprint`. A null text has no words."""
 
-    def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = [fingerprint(t, shingle) for t in frame.pop("text")]
-            yield frame.assign(fingerprint=np.array(found, dtype=np.int64))
+    def start():
+        return lambda texts: (None, [pa.array([fingerprint(t, shingle) for t in texts], pa.int64())])
 
-    given = docs.select(F.struct(*keep).alias("kept"), F.col(text).alias("text"))
-    kept = given.select(*[F.col("kept")[c].alias(f"kept_{i}") for i, c in enumerate(keep)], "text")
-    schema = ", ".join(f"{n} {t}" for n, t in kept.dtypes[:-1]) + ", fingerprint bigint"
-    found = kept.mapInPandas(batches, schema)
-    return found.select(*[F.col(f"kept_{i}").alias(c) for i, c in enumerate(keep)], "fingerprint")
+    return map_texts(docs, keep, text, "fingerprint bigint", start)
 
 
 def _unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
