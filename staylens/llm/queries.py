@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontamination, licenses, packing, quality, shards, simhash, toxicity, warc
+from staylens.llm import decontamination, language_model, licenses, packing, quality, shards, simhash, toxicity, warc
 from staylens.sources import read_table
 
 
@@ -93,3 +93,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page: its record as read back from the archives it was written to."""
     archives = warc.write_archives(read_table(spark, tables_dir, "pages"))
     return warc.read_records(archives).drop("url", "payload")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: log10 probability by word counts and by the attention model, learned from four documents in five."""
+    scored = language_model.score_documents(
+        read_table(spark, tables_dir, "documents"), ~toxicity.held_out(folds=5), _ranks_file()
+    )
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
