@@ -31,10 +31,9 @@ TEMPLATES: list[tuple[str, str]] = [
 def word_pairs(text: Column) -> Column:
     """The set of neighbouring words, lower-cased and without punctuation."""
     words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-    return F.array_distinct(F.transform(
-        F.filter(F.arrays_zip(words.alias("a"), F.slice(words, 2, 2**31 - 1).alias("b")), lambda p: p["b"].isNotNull()),
-        lambda p: F.concat(p["a"], F.lit(" "), p["b"]),
-    ))
+    following = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
+    # The last word has none after it, which makes its pair null.
+    return F.array_distinct(F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))))
 
 
 def find_licenses(docs: DataFrame, text: str = "text", min_dice: float = 0.8,
