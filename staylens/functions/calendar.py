@@ -59,3 +59,8 @@ def arrival_date(
 def week_start(day: Column | str) -> Column:
     """The Monday on or before a date."""
     return F.date_trunc("week", _col(day)).cast("date")
+
+
+def hour_start(ts: str) -> Column:
+    """The full hour of a timestamp without time zone, in any session time zone."""
+    return F.expr(f"{ts} - make_dt_interval(0, 0, minute({ts}), extract(SECOND FROM {ts}))")

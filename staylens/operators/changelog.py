@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.calendar import hour_start
 from staylens.functions.measures import hours_between
 
 # Status labels of the change log, as stored, with their output column names.
@@ -109,7 +110,7 @@ def hourly_status_counts(changes: DataFrame) -> DataFrame:
     """Distinct changes per status in one-hour event-time windows."""
     distinct = distinct_changes(changes, "status", "changed_at")
     return distinct.groupBy(
-        F.date_trunc("hour", "changed_at").cast("timestamp_ntz").alias("window_start"), "status"
+        hour_start("changed_at").alias("window_start"), "status"
     ).agg(F.count(F.lit(1)).alias("changes"))
 
 

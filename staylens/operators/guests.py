@@ -69,23 +69,18 @@ def guest_booking_history(bookings: DataFrame) -> DataFrame:
     )
 
 
-def single_version_bookings(bookings: DataFrame) -> DataFrame:
-    """Bookings whose rows are all identical, one row each; numbers with
-    differing rows are left out.
+def single_version_bookings(bookings: DataFrame, columns: list[str]) -> DataFrame:
+    """`booking_id` and `columns` of the bookings whose rows are all
+    identical, one row each; numbers with differing rows are left out.
 
-    Versions are counted with an aggregation (partial counts per task) and
-    the single-version numbers are kept with a semi-join, which adaptive
-    execution can split when one number holds a large share of rows.
+    One aggregation both counts a number's versions and keeps its values.
     """
-    distinct_rows = bookings.distinct()
-    single = (
-        distinct_rows.groupBy("booking_id")
-        .agg(F.count(F.lit(1)).alias("__versions"))
+    return (
+        bookings.distinct().groupBy("booking_id")
+        .agg(F.count(F.lit(1)).alias("__versions"), *[F.any_value(c).alias(c) for c in columns])
         .where(F.col("__versions") == 1)
-        .select(F.col("booking_id").alias("__id"))
+        .drop("__versions")
     )
-    # Null-safe: a missing booking number is one group, as in the grouping.
-    return distinct_rows.join(single, F.col("booking_id").eqNullSafe(F.col("__id")), "left_semi")
 
 
 def earlier_event_count(
@@ -105,8 +100,7 @@ def earlier_event_count(
     earlier_today = Window.partitionBy(key, "__day").orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
     windowed = base.withColumn("__same_day", F.coalesce(F.sum("__hit").over(earlier_today), F.lit(0)))
     # Day totals come from the windowed rows, which are already clustered by
-    # (key, day): no new shuffle, and both sides of the join below share the
-    # one exchange of the input rows.
+    # (key, day), so totalling them needs no new shuffle.
     daily = windowed.groupBy(key, "__day").agg(F.sum("__hit").alias("__day_hits"))
     before_day = Window.partitionBy(key).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
     daily = daily.select(key, "__day", F.coalesce(F.sum("__day_hits").over(before_day), F.lit(0)).alias("__before"))
@@ -123,9 +117,7 @@ def declared_history_check(bookings: DataFrame) -> DataFrame:
 
     Exact repeats count once; a booking number with differing rows is skipped.
     """
-    single = single_version_bookings(bookings).select(
-        "booking_id", "guest_id", "booked_at", "is_canceled", "previous_cancellations"
-    )
+    single = single_version_bookings(bookings, ["guest_id", "booked_at", "is_canceled", "previous_cancellations"])
     counted = earlier_event_count(single, "guest_id", "booked_at", F.col("is_canceled") == 1, "counted")
     return counted.where(~F.col("previous_cancellations").eqNullSafe(F.col("counted"))).select(
         "booking_id", "guest_id", F.col("previous_cancellations").alias("declared"), "counted"
@@ -161,8 +153,8 @@ def guest_country_mismatch(bookings: DataFrame, guests: DataFrame) -> DataFrame:
     per_guest = bookings.groupBy("guest_id", normalise_code("country").alias("country")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    home = guests.select("guest_id", normalise_code("home_country").alias("home_country")).where(
-        F.col("home_country").isNotNull()
+    home = guests.where(F.col("home_country").isNotNull()).select(
+        "guest_id", F.upper(F.trim("home_country")).alias("home_country")
     )
     joined = per_guest.join(home, "guest_id", "inner")
     differs = ~F.coalesce(F.col("country") == F.col("home_country"), F.lit(False))

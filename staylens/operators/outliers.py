@@ -1,46 +1,38 @@
 """Iterative outlier trimming of daily rates, per hotel.
 
 Each pass removes the values more than `k` sample deviations from the mean
-of the values still kept. The kept set after any number of passes is the set
-of values meeting every pass's condition, so a hotel's state is just the
-list of (mean, deviation) pairs of its passes. Each pass is one distributed
-aggregation over the values; only per-hotel statistics (one row per hotel)
-come back to the driver to decide whether to go on. No hotel's values are
-ever gathered into one task.
+of the values still kept, until no pass removes anything. Every row carries
+the pass that removed it, so all state stays in the distributed table; only
+whether a pass removed anything comes back to the driver. No hotel's values
+are ever gathered into one task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_PASS_SCHEMA = T.StructType(
-    [
-        T.StructField("hotel_id", T.LongType()),
-        T.StructField("passes", T.ArrayType(T.StructType([
-            T.StructField("m", T.DoubleType()), T.StructField("s", T.DoubleType()),
-        ]))),
-        T.StructField("iterations", T.IntegerType()),
-    ]
-)
 
+def _moments(kept: DataFrame) -> DataFrame:
+    """Per hotel the mean `m` and sample deviation `s` of (hotel_id, v, w) rows.
 
-def _kept(value: str, k: float) -> str:
-    """SQL: true when a value meets every recorded pass (none recorded -> true)."""
-    return f"coalesce(forall(passes, p -> abs({value} - p.m) <= {float(k)!r} * p.s), true)"
-
-
-def _passes_frame(spark, state: dict) -> DataFrame:
-    return spark.createDataFrame(
-        [(h, [{"m": m, "s": sd} for m, sd in st["passes"]], st["iterations"]) for h, st in state.items()],
-        _PASS_SCHEMA,
+    Sums run over distances from the hotel's smallest value, so a hotel with
+    one rate has exactly that mean and no deviation.
+    """
+    lowest = kept.groupBy(F.col("hotel_id").alias("of")).agg(F.min("v").alias("low"))
+    return (
+        kept.join(lowest, F.col("hotel_id").eqNullSafe(F.col("of")))
+        .groupBy("hotel_id", "low")
+        .agg(F.expr("sum(w) AS n"), F.expr("sum(w * (v - low)) AS s1"), F.expr("sum(w * (v - low) * (v - low)) AS s2"))
+        .selectExpr(
+            "hotel_id AS hotel", "n", "low + s1 / n AS m",
+            "CASE WHEN n > 1 THEN sqrt(greatest(0D, (s2 - s1 * s1 / n) / (n - 1))) END AS s",
+        )
     )
 
 
 def trim_outliers(
-    values: DataFrame, key: str = "hotel_id", value: str = "adr", k: float = 3.0,
-    min_values: int = 3, max_passes: int = 1000,
+    values: DataFrame, key: str = "hotel_id", value: str = "adr", k: float = 3.0, min_values: int = 3,
 ) -> DataFrame:
     """Per key: kept and removed counts, passes that removed something, and
     the mean and sample deviation of the kept values.
@@ -48,63 +40,35 @@ def trim_outliers(
     `values` holds (key, value) rows. They are first reduced to distinct
     (key, value, count) rows, so every pass aggregates weighted moments over
     a table whose size is bounded by the number of distinct rates, not by the
-    number of bookings. Pass j aggregates the values meeting passes 1..j-1;
-    its count shows whether pass j-1 removed anything, and its (mean,
-    deviation) becomes the condition of pass j. A key stops after a pass that
-    removes nothing or when fewer than `min_values` remain. The reduced table
-    is checkpointed to the shared checkpoint folder, so a lost executor costs
-    no recomputation of the scan.
+    number of bookings. A key is done after a pass that removes nothing or
+    when fewer than `min_values` remain; passes end when every key is done,
+    as each removes at least one value. The table is checkpointed to the
+    shared checkpoint folder after each pass.
     """
-    spark = values.sparkSession
-    data = (
+    rows = (
         values.select(F.col(key).cast("bigint").alias("hotel_id"), F.col(value).cast("double").alias("v"))
         .groupBy("hotel_id", "v")
-        .agg(F.count(F.lit(1)).alias("w"))
+        .agg(F.count(F.lit(1)).alias("w"), F.lit(None).cast("int").alias("removed_in"))
         .checkpoint()
     )
-
-    def moments(frame: DataFrame) -> DataFrame:
-        # Weighted count, mean and sample deviation from sums of w, w*v, w*v*v.
-        return frame.groupBy("hotel_id").agg(
-            F.expr("sum(w) AS n"), F.expr("sum(w * v) AS s1"), F.expr("sum(w * v * v) AS s2")
-        ).selectExpr(
-            "hotel_id",
-            "n",
-            "s1 / n AS m",
-            "CASE WHEN n > 1 THEN sqrt(greatest(0D, (s2 - s1 * s1 / n) / (n - 1))) END AS s",
-        )
-
-    state: dict = {}
-    active: list | None = None
-    for _ in range(max_passes):
-        scoped = data.join(_passes_frame(spark, state), "hotel_id", "left")
-        if active is not None:
-            scoped = scoped.where(F.col("hotel_id").isin(active))
-        stats = moments(scoped.where(_kept("v", k))).collect()
-        going = []
-        for r in stats:
-            st = state.setdefault(r.hotel_id, {"passes": [], "iterations": 0, "n": None})
-            if st["n"] is not None:
-                if r.n == st["n"]:
-                    continue  # the previous pass removed nothing: done
-                st["iterations"] += 1
-            st["n"] = r.n
-            if r.n < min_values or r.s is None:
-                continue
-            st["passes"].append((r.m, r.s))
-            going.append(r.hotel_id)
-        if not going:
+    number = 1
+    while True:
+        moments = _moments(rows.where("removed_in IS NULL"))
+        rows = rows.join(moments, F.col("hotel_id").eqNullSafe(F.col("hotel")), "left").selectExpr(
+            "hotel_id", "v", "w",
+            f"CASE WHEN removed_in IS NULL AND n >= {min_values} AND abs(v - m) > {float(k)!r}D * s"
+            f" THEN {number} ELSE removed_in END AS removed_in",
+        ).checkpoint()
+        if rows.where(F.col("removed_in") == number).isEmpty():
             break
-        active = going
-    scoped = data.join(_passes_frame(spark, state), "hotel_id", "left")
-    flagged = scoped.selectExpr("hotel_id", "v", "w", "iterations", f"{_kept('v', k)} AS kept_flag")
-    counts = flagged.groupBy("hotel_id").agg(
-        F.expr("sum(CASE WHEN kept_flag THEN w ELSE 0 END) AS kept"),
-        F.expr("sum(CASE WHEN kept_flag THEN 0 ELSE w END) AS removed"),
-        F.expr("CAST(coalesce(max(iterations), 0) AS INT) AS iterations"),
+        number += 1
+    counts = rows.groupBy("hotel_id").agg(
+        F.expr("sum(CASE WHEN removed_in IS NULL THEN w ELSE 0 END) AS kept"),
+        F.expr("sum(CASE WHEN removed_in IS NULL THEN 0 ELSE w END) AS removed"),
+        F.expr("coalesce(max(removed_in), 0) AS iterations"),
     )
-    final = moments(flagged.where("kept_flag")).select(
-        "hotel_id", F.col("m").alias("mean_adr"), F.col("s").alias("sd_adr")
+    final = _moments(rows.where("removed_in IS NULL"))
+    return counts.join(final, F.col("hotel_id").eqNullSafe(F.col("hotel")), "left").select(
+        F.col("hotel_id").alias(key), "kept", "removed", "iterations",
+        F.col("m").alias("mean_adr"), F.col("s").alias("sd_adr"),
     )
-    result = counts.join(final, "hotel_id", "left")
-    return result.withColumnRenamed("hotel_id", key) if key != "hotel_id" else result

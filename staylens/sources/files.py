@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -54,11 +55,17 @@ def write_report_csv(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
 
 
+def one_line(column: str) -> Column:
+    """The text with its line breaks written as `\\r` and `\\n`, so that it takes one line of a file."""
+    return F.replace(F.replace(F.col(column), F.lit("\r"), F.lit("\\r")), F.lit("\n"), F.lit("\\n"))
+
+
 def write_text_lines(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a one-string-column frame as text lines, replacing earlier output.
 
     The folder is written even when there are no rows. Files are written in
     parallel; `single_file` shuffles the (already filtered) rows into one task.
     """
-    out = df.repartition(1) if single_file else df
+    lines = df.select(one_line(df.columns[0]).alias(df.columns[0]))
+    out = lines.repartition(1) if single_file else lines
     out.write.mode("overwrite").text(path)

@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from staylens.functions.buckets import lead_time_bucket
+from staylens.functions.calendar import hour_start
 from staylens.operators import feed as feed_ops
 from staylens.operators import validation
 from staylens.plans.changelog import apply_status_changes
+from staylens.sources.files import one_line
 from staylens.sources.tables import path_exists
 
 EPOCH = "epoch"
@@ -129,7 +131,7 @@ def maintain_status_counts_hourly(
     however late. The full report is republished after each batch."""
     counts = (
         changes.dropDuplicates(["change_id"])
-        .groupBy(F.date_trunc("hour", "changed_at").cast("timestamp_ntz").alias("window_start"), "status")
+        .groupBy(hour_start("changed_at").alias("window_start"), "status")
         .agg(F.count(F.lit(1)).alias("changes"))
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite(report_path))
@@ -195,7 +197,8 @@ def close_daily_cancellations(
     watermark (latest change time minus `lateness`) passes its end, and
     changes arriving after that are dropped. Replays within the watermark are
     dropped too."""
-    event_time = F.col("changed_at").cast("timestamp")
+    # The wall-clock time taken as UTC, so that days do not depend on the session's time zone.
+    event_time = F.expr("timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', changed_at))")
     daily = (
         changes.withColumn("event_time", event_time)
         .withWatermark("event_time", lateness)
@@ -203,7 +206,7 @@ def close_daily_cancellations(
         .where(F.col("status") == "Canceled")
         .groupBy(F.window("event_time", "1 day"))
         .agg(F.count(F.lit(1)).alias("cancellations"))
-        .select(F.to_date(F.col("window.start")).alias("day"), "cancellations")
+        .select(F.expr("date_add(DATE'1970-01-01', CAST(floor(unix_micros(window.start) / 86400000000) AS INT))").alias("day"), "cancellations")
     )
     writer = daily.writeStream.format("parquet").option("path", table_path).outputMode("append")
     return _start(changes, writer, checkpoint, once, state_partitions)
@@ -275,7 +278,7 @@ def validate_feed_stream(
             checked.where(F.col("errors").isNull()).select("is_canceled", "lead_time", "total_nights").write.mode(
                 "overwrite"
             ).parquet(f"{output_root}/valid/{EPOCH}={epoch_id}")
-            checked.where(F.col("errors").isNotNull()).select(F.col("errors").alias("value")).write.mode(
+            checked.where(F.col("errors").isNotNull()).select(one_line("errors").alias("value")).write.mode(
                 "overwrite"
             ).text(f"{output_root}/audit/{EPOCH}={epoch_id}")
         finally:

@@ -25,7 +25,7 @@ def _per_core(spark: SparkSession) -> int:
 def status_changes_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change table built from the change stream, one row per change_id."""
     root = work_dir(spark, "status-changes")
-    stream = stream_table(spark, tables_dir, "booking_status_changes", max_files_per_trigger=1)
+    stream = stream_table(spark, tables_dir, "booking_status_changes")
     query = jobs.ingest_status_changes(
         stream, f"{root}/table", f"{root}/checkpoint", state_partitions=_per_core(spark)
     )
@@ -36,7 +36,7 @@ def status_changes_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFr
 def booking_export_stream_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean booking table: every distinct export row once."""
     root = work_dir(spark, "export-dedupe")
-    stream = stream_table(spark, tables_dir, "hotel_bookings", max_files_per_trigger=1)
+    stream = stream_table(spark, tables_dir, "hotel_bookings")
     query = jobs.dedupe_booking_export(
         stream, f"{root}/table", f"{root}/checkpoint", state_partitions=_per_core(spark)
     )
@@ -47,7 +47,7 @@ def booking_export_stream_dedupe(spark: SparkSession, tables_dir: str) -> DataFr
 def status_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct changes per status and hour, maintained from the stream."""
     root = work_dir(spark, "status-hourly")
-    stream = stream_table(spark, tables_dir, "booking_status_changes", max_files_per_trigger=1)
+    stream = stream_table(spark, tables_dir, "booking_status_changes")
     query = jobs.maintain_status_counts_hourly(
         stream, f"{root}/report", f"{root}/checkpoint", state_partitions=_per_core(spark)
     )
@@ -58,7 +58,7 @@ def status_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cancellations_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final daily cancellation counts, days closed by a 2-day watermark."""
     root = work_dir(spark, "cancellations-daily")
-    stream = stream_table(spark, tables_dir, "booking_status_changes", max_files_per_trigger=1)
+    stream = stream_table(spark, tables_dir, "booking_status_changes")
     query = jobs.close_daily_cancellations(
         stream, f"{root}/table", f"{root}/checkpoint", state_partitions=_per_core(spark)
     )
@@ -69,7 +69,7 @@ def cancellations_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame
 def streaming_bucket_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lead-time bucket report kept current as booking rows land."""
     root = work_dir(spark, "bucket-report")
-    stream = stream_table(spark, tables_dir, "hotel_bookings", max_files_per_trigger=1)
+    stream = stream_table(spark, tables_dir, "hotel_bookings")
     query = jobs.maintain_bucket_report(
         stream, f"{root}/report", f"{root}/checkpoint", state_partitions=_per_core(spark)
     )
@@ -89,7 +89,7 @@ def cancellations_by_hotel_day(spark: SparkSession, tables_dir: str) -> DataFram
     # Written once so each micro-batch joins a stored table, not a recomputation.
     hotel_of.write.parquet(f"{root}/hotel_of_booking")
     static = spark.read.parquet(f"{root}/hotel_of_booking")
-    stream = stream_table(spark, tables_dir, "booking_status_changes", max_files_per_trigger=1)
+    stream = stream_table(spark, tables_dir, "booking_status_changes")
     jobs.run_until_idle(
         jobs.maintain_cancellations_by_hotel_day(
             stream, static, f"{root}/report", f"{root}/checkpoint", state_partitions=_per_core(spark)
@@ -101,7 +101,7 @@ def cancellations_by_hotel_day(spark: SparkSession, tables_dir: str) -> DataFram
 def streaming_feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feed row as validated by the streaming job, read back."""
     root = work_dir(spark, "feed-validation")
-    stream = stream_table(spark, tables_dir, "booking_feed", max_files_per_trigger=1)
+    stream = stream_table(spark, tables_dir, "booking_feed")
     query = jobs.validate_feed_stream(
         stream, f"{root}/out", f"{root}/checkpoint", state_partitions=_per_core(spark)
     )
@@ -113,7 +113,7 @@ def booking_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every identified feed line as loaded by the ingest job (valid lines
     and quarantined ones together)."""
     root = work_dir(spark, "feed-ingest")
-    stream = stream_table(spark, tables_dir, "booking_feed", max_files_per_trigger=1)
+    stream = stream_table(spark, tables_dir, "booking_feed")
     query = jobs.ingest_feed_stream(
         stream, f"{root}/out", f"{root}/checkpoint", state_partitions=_per_core(spark)
     )

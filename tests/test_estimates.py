@@ -142,3 +142,10 @@ def test_risk_model_quality(spark, tables_dir):
     assert auc >= 0.75
     assert abs(stats[0] - stats[1]) <= 0.03
     assert 0.0 <= stats[2] and stats[3] <= 1.0
+
+
+def test_constant_rates_are_no_outliers(spark):
+    rows = [(1, 0.1)] * 3 + [(2, 51.11)] * 3 + [(3, 7.0)]
+    got = {r.hotel_id: r for r in outliers.trim_outliers(spark.createDataFrame(rows, "hotel_id long, adr double")).collect()}
+    assert [(got[h].kept, got[h].removed, got[h].iterations) for h in (1, 2, 3)] == [(3, 0, 0), (3, 0, 0), (1, 0, 0)]
+    assert (got[2].mean_adr, got[2].sd_adr, got[3].sd_adr) == (51.11, 0.0, None)

@@ -40,3 +40,15 @@ def test_text_lead_times_in_buckets(spark):
                                "lead_time string, is_canceled string")
     rows = {r.lead_time_bucket: (r.bookings, r.cancel_rate) for r in segments.cancel_rate_by_bucket(df).collect()}
     assert rows == {"0-7 (last minute)": (1, 1.0), "31-90 (medium)": (1, 1.0), "181+ (very long)": (3, 0.0)}
+
+
+def test_hour_start_ignores_the_session_time_zone(spark):
+    from staylens.functions.calendar import hour_start
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        frame = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 02:30:15.5' AS at")
+        assert str(frame.select(hour_start("at")).first()[0]) == "2024-03-10 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -44,3 +44,10 @@ def test_work_dir_under_checkpoint_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     a, b = tables.work_dir(spark, "x"), tables.work_dir(spark, "x")
     assert a != b and a.startswith(root.rstrip("/"))
+
+
+def test_text_lines_keep_one_row_on_one_line(spark, tmp_path):
+    from staylens.sources.files import write_text_lines
+
+    write_text_lines(spark.createDataFrame([("4\n2",), ("a\r\nb",)], "value string"), str(tmp_path / "audit"))
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "audit")).collect()) == ["4\\n2", "a\\r\\nb"]
