@@ -15,7 +15,7 @@ import numpy as np
 
 NEW = 32
 SPAN = 2 * NEW
-BATCH = 256
+BATCH = 64
 # Position j of a window is seen by the i-th scored one if it is not later.
 VISIBLE = np.arange(SPAN)[None, :] <= np.arange(NEW)[:, None] + NEW
 
