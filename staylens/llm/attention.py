@@ -1,8 +1,9 @@
 """A small causal self-attention model of token sequences, in numpy.
 
-One attention layer and one hidden layer predict the next token among the
-`kinds - 1` commonest ones or a last kind for all others; within that kind a
-token's share of the corpus decides. Long sequences are scored in overlapping
+One attention layer and one hidden layer correct how often tokens follow the
+one before, for the commonest tokens and two more kinds: others that start a
+word and others that don't. Within these two a token's share of the corpus
+decides. Long sequences are scored in overlapping
 windows: each window scores its second half, with the first half as context,
 so every token is scored once and never without context that exists.
 """
@@ -15,7 +16,9 @@ import numpy as np
 
 NEW = 32
 SPAN = 2 * NEW
-BATCH = 64
+BATCH = 16
+# Followers that each kind is taken to have had before any were counted.
+SMOOTHING = 20
 # Position j of a window is seen by the i-th scored one if it is not later.
 VISIBLE = np.arange(SPAN)[None, :] <= np.arange(NEW)[:, None] + NEW
 
@@ -39,6 +42,8 @@ class AttentionModel:
     weights: dict[str, np.ndarray]
     kind: np.ndarray  # of each token
     share: np.ndarray  # natural log of each token's share of its kind
+    follows: np.ndarray  # natural log of how often kinds follow a kind
+    sums: np.ndarray  # columns that add up all kinds, and those that start a word
 
     def _forward(self, given: np.ndarray) -> dict[str, np.ndarray]:
         w, there = self.weights, given >= 0
@@ -50,26 +55,33 @@ class AttentionModel:
         scores = np.exp(scores - scores.max(-1, keepdims=True))
         seen = scores / scores.sum(-1, keepdims=True)
         mixed = seen @ v
-        h = late + mixed @ w["mix"]
+        h = late + mixed @ w["mix"] + x[:, NEW - 1:-1] @ w["before"]
         hidden = np.maximum(h @ w["in"] + w["in_bias"], 0)
         out = h + hidden @ w["out"]
-        logits = out @ w["kinds"] + w["kinds_bias"]
-        logits -= logits.max(-1, keepdims=True)
-        return {"x": x, "q": q, "k": k, "v": v, "seen": seen, "mixed": mixed, "h": h, "hidden": hidden, "out": out, "logits": logits}
-
-    def log_probabilities(self, given: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """Natural log probability of each wanted token, 0 where there is none."""
-        found = np.zeros(wanted.shape)
+        return {"x": x, "q": q, "k": k, "v": v, "seen": seen, "mixed": mixed, "h": h, "hidden": hidden, "out": out}
+
+    def log_probabilities(self, given: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Natural log probabilities of each wanted token, and of any token there that starts a word; 0 where none is wanted."""
+        found, starts = np.zeros(wanted.shape), np.zeros(wanted.shape)
+        by_kind = self.weights["kinds"]
+        # Keeps exponentials finite whatever the weights are.
+        most = 80 / np.abs(by_kind).sum(0).max()
+        logits, usual = np.empty((2, BATCH * NEW, by_kind.shape[1]), by_kind.dtype)
         for at in range(0, len(given), BATCH):
-            target = wanted[at:at + BATCH]
-            logits = self._forward(given[at:at + BATCH])["logits"]
-            chosen = np.take_along_axis(logits, self.kind[target][..., None], -1)[..., 0]
-            found[at:at + BATCH] = np.where(target >= 0, chosen - np.log(np.exp(logits).sum(-1)) + self.share[target], 0)
-        return found
+            before, target = given[at:at + BATCH], wanted[at:at + BATCH]
+            out = self._forward(before)["out"].reshape(target.size, -1)
+            chances = np.matmul(np.clip(out, -most, most), by_kind, out=logits[:target.size])
+            chances += np.take(self.follows, self.kind[before[:, NEW:].ravel()], axis=0, out=usual[:target.size], mode="clip")
+            chosen = chances[np.arange(target.size), self.kind[target.ravel()]].reshape(target.shape) + self.share[target]
+            sums = np.log(np.exp(chances, out=chances) @ self.sums).reshape(*target.shape, 2)
+            found[at:at + BATCH] = np.where(target >= 0, chosen - sums[..., 0], 0)
+            starts[at:at + BATCH] = np.where(target >= 0, sums[..., 1] - sums[..., 0], 0)
+        return found, starts
 
     def _gradients(self, given: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
         w, f = self.weights, self._forward(given)
-        chances = np.exp(f["logits"])
+        logits = f["out"] @ w["kinds"] + self.follows[self.kind[given[:, NEW:]]]
+        chances = np.exp(logits - logits.max(-1, keepdims=True))
         d = chances / chances.sum(-1, keepdims=True)
         there = wanted >= 0
         np.put_along_axis(d, self.kind[wanted][..., None], np.take_along_axis(d, self.kind[wanted][..., None], -1) - 1, -1)
@@ -78,12 +90,12 @@ class AttentionModel:
         def across(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
 
-        g = {"kinds": across(f["out"], d), "kinds_bias": d.sum((0, 1))}
+        g = {"kinds": across(f["out"], d)}
         d_out = d @ w["kinds"].T
         d_hidden = (d_out @ w["out"].T) * (f["hidden"] > 0)
         g |= {"out": across(f["hidden"], d_out), "in": across(f["h"], d_hidden), "in_bias": d_hidden.sum((0, 1))}
         d_h = d_out + d_hidden @ w["in"].T
-        g["mix"] = across(f["mixed"], d_h)
+        g |= {"mix": across(f["mixed"], d_h), "before": across(f["x"][:, NEW - 1:-1], d_h)}
         d_mixed = d_h @ w["mix"].T
         d_seen = d_mixed @ f["v"].transpose(0, 2, 1)
         d_scores = f["seen"] * (d_seen - (d_seen * f["seen"]).sum(-1, keepdims=True)) / np.float32(np.sqrt(f["q"].shape[-1]))
@@ -91,32 +103,41 @@ class AttentionModel:
         g |= {"query": across(f["x"][:, NEW:], d_q), "key": across(f["x"], d_k), "value": across(f["x"], d_v)}
         d_x = d_k @ w["key"].T + d_v @ w["value"].T
         d_x[:, NEW:] += d_h + d_q @ w["query"].T
-        d_x *= (given >= 0)[..., None]
+        d_x[:, NEW - 1:-1] += d_h @ w["before"].T
         g["places"], g["tokens"] = d_x.sum(0), np.zeros_like(w["tokens"])
         np.add.at(g["tokens"], self.kind[given].ravel(), d_x.reshape(-1, d_x.shape[-1]))
         return g
 
 
-def train(given: np.ndarray, wanted: np.ndarray, counts: np.ndarray, kinds: int = 512, width: int = 32,
-          steps: int = 800, rate: float = 4e-3, seed: int = 7) -> AttentionModel:
-    """Fits the model to windows with Adam. `counts` holds how often the corpus has each token."""
+def train(given: np.ndarray, wanted: np.ndarray, counts: np.ndarray, starts: np.ndarray, kinds: int = 512, width: int = 32,
+          steps: int = 1600, rate: float = 4e-3, seed: int = 7) -> AttentionModel:
+    """Fits the model to windows with Adam.
+
+    `counts` holds how often the corpus has each token, `starts` which tokens start a word.
+    """
     rng = np.random.default_rng(seed)
-    kind = np.full(len(counts), kinds - 1)
-    common = np.argsort(-counts, kind="stable")[:kinds - 1]
+    kind = np.where(starts, kinds - 1, kinds - 2)
+    common = np.argsort(-counts, kind="stable")[:kinds - 2]
     kind[common] = np.arange(len(common))
-    rest = np.where(kind == kinds - 1, counts + 0.5, 0)
-    share = np.where(kind == kinds - 1, np.log(np.maximum(rest, 0.5) / rest.sum()), 0.0)
+    per_kind = np.bincount(kind, counts + 0.5, kinds) + 1e-9
+    share = np.log((counts + 0.5) / per_kind[kind])
+    sums = np.ones((kinds, 2), np.float32)
+    sums[:, 1] = np.append(starts[common], np.zeros(kinds - len(common)))
+    sums[kinds - 1, 1] = 1
+    there = wanted >= 0
+    pairs = np.bincount(kind[given[:, NEW:][there]] * kinds + kind[wanted[there]], minlength=kinds * kinds).reshape(kinds, kinds)
+    usual = SMOOTHING * per_kind / per_kind.sum()
+    follows = np.log((pairs + usual) / (pairs.sum(1, keepdims=True) + SMOOTHING)).astype(np.float32)
 
     def start(*shape: int) -> np.ndarray:
         return (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
 
-    per_kind = np.bincount(kind, counts, kinds) + 0.5
     model = AttentionModel({
         "tokens": start(kinds, width) * np.float32(np.sqrt(kinds) / 2), "places": start(SPAN, width) * np.float32(0.1),
         "query": start(width, width), "key": start(width, width), "value": start(width, width), "mix": start(width, width) * np.float32(0.1),
-        "in": start(width, 2 * width), "in_bias": np.zeros(2 * width, np.float32), "out": start(2 * width, width) * np.float32(0.1),
-        "kinds": start(width, kinds) * np.float32(0.1), "kinds_bias": np.log(per_kind / per_kind.sum()).astype(np.float32),
-    }, kind, share)
+        "before": start(width, width), "in": start(width, 2 * width), "in_bias": np.zeros(2 * width, np.float32), "out": start(2 * width, width) * np.float32(0.1),
+        "kinds": start(width, kinds) * np.float32(0.1),
+    }, kind, share, follows, sums)
     first = {k: np.zeros_like(v) for k, v in model.weights.items()}
     second = {k: np.zeros_like(v) for k, v in model.weights.items()}
     for step in range(1, steps + 1 if len(given) else 1):

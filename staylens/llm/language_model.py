@@ -3,11 +3,13 @@
 Texts are lower-cased (A-Z) and split at ASCII white space; an end follows
 the last word. Word and subword counts cover every training document. The
 attention model is fitted to a bounded sample of windows from them and then
-scores every document as a whole.
+scores every document as a whole, each word weighed with its share of all words.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -20,33 +22,51 @@ from staylens.llm.tokens import load_tokenizer
 
 # No word hashes like the end but by accident of one in 2^64.
 END = -1
+# How far a word's share of the corpus, and not the attention model, tells its probability.
+BY_SHARE = 0.35
 
 
 def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def _subwords(text: str | None, ranks_file: str) -> np.ndarray:
-    """Ids of the normalised text and, after them, the first free id as its end."""
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.array([*map(xxhash.xxh64_intdigest, words), END % 2**64], dtype=np.uint64).view(np.int64)
+
+
+@lru_cache(1 << 16)
+def _short_word(word: bytes, ranks_file: str) -> list[int]:
+    return load_tokenizer(ranks_file).encode(" " + word.decode())
+
+
+def _subwords(words: list[bytes], ranks_file: str) -> np.ndarray:
+    """Ids of the words, each after a space, and then the first free id as their end."""
+    ids = []
+    for word in words:
+        # Long words are rare and would fill the memory of the cache.
+        ids += (_short_word if len(word) < 50 else _short_word.__wrapped__)(word, ranks_file)
+    return np.array([*ids, load_tokenizer(ranks_file).size])
+
+
+def _word_starts(ranks_file: str) -> np.ndarray:
+    """Which ids start a word; the end counts as one."""
     tokenizer = load_tokenizer(ranks_file)
-    return np.array([*tokenizer.encode(b" ".join(_words(text)).decode()), tokenizer.size])
+    starts = np.zeros(tokenizer.size + 1, dtype=bool)
+    starts[[*tokenizer.spaced, tokenizer.size]] = True
+    return starts
 
 
-def word_scores(docs: DataFrame, training: Column, text: str = "text") -> DataFrame:
-    """Per different `key` of `docs`: `n_tokens`, `n_known`, `train_tokens`, `base_score`.
+def count_words(docs: DataFrame, training: Column, text: str = "text") -> tuple[DataFrame, DataFrame]:
+    """Words of each `key` with their number there (`n`), and of all rows where `training` holds (`c`).
 
-    The score is the sum over words and the end of log10((c + 0.5) / (N + 0.5 (V + 1))),
-    with c the token's count, N all and V different tokens of the rows where
-    `training` holds. Words travel as 64-bit hashes, once per document, and
-    meet their counts in a join that can be split where a word is common.
+    Words travel as 64-bit hashes, once per document.
     """
 
     def start():
         def count(texts: list[str | None]) -> tuple[list[int], list[pa.Array]]:
             rows, words, times = [], [], []
             for row, text in enumerate(texts):
-                hashes = np.array([xxhash.xxh64_intdigest(w) for w in _words(text)], dtype=np.uint64).view(np.int64)
-                found, n = np.unique(np.append(hashes, END), return_counts=True)
+                found, n = np.unique(_hashes(_words(text)), return_counts=True)
                 rows.append(np.full(len(found), row))
                 words.append(found)
                 times.append(n)
@@ -57,7 +77,16 @@ def word_scores(docs: DataFrame, training: Column, text: str = "text") -> DataFr
         return count
 
     used = map_texts(docs.withColumn("training", training), ["key", "training"], text, "word bigint, n int", start)
-    counts = used.where("training").groupBy("word").agg(F.sum("n").alias("c")).checkpoint()
+    return used, used.where("training").groupBy("word").agg(F.sum("n").alias("c")).checkpoint()
+
+
+def word_scores(used: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per different `key` of `used`: `n_tokens`, `n_known`, `train_tokens`, `base_score`.
+
+    The score is the sum over words and the end of log10((c + 0.5) / (N + 0.5 (V + 1))),
+    with c the token's count, N all and V different tokens in `counts`. Words
+    meet their counts in a join that can be split where a word is common.
+    """
     total, different = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
     scored = used.select("key", "word", "n").join(counts, "word", "left").withColumn("c", F.coalesce("c", F.lit(0)))
     # Rows with the same key are copies: each has one end, by which the sums are shared out.
@@ -82,9 +111,7 @@ def fit_model(docs: DataFrame, ranks_file: str, text: str = "text", max_windows:
         totals = np.zeros(size, dtype=np.int64)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                totals += np.bincount(_subwords(text, ranks_file), minlength=size) if text and len(text) > 50_000 else 0
-                if not text or len(text) <= 50_000:
-                    np.add.at(totals, _subwords(text, ranks_file), 1)
+                np.add.at(totals, _subwords(_words(text), ranks_file), 1)
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_pydict({"token": seen, "n": totals[seen]})
 
@@ -101,7 +128,7 @@ def fit_model(docs: DataFrame, ranks_file: str, text: str = "text", max_windows:
                 # Skips the work where no window would be drawn; n characters have n / NEW windows at most.
                 blocks = len(text or "") // (SPAN // 2) + 1
                 if (draws := rng.random(blocks) < part).any():
-                    given, wanted = cut_windows(_subwords(text, ranks_file), size - 1)
+                    given, wanted = cut_windows(_subwords(_words(text), ranks_file), size - 1)
                     chosen = np.flatnonzero(draws[:len(given)])
                     if len(chosen):
                         yield pa.RecordBatch.from_pydict({"window": pa.array(
@@ -109,23 +136,54 @@ def fit_model(docs: DataFrame, ranks_file: str, text: str = "text", max_windows:
 
     rows = texts.mapInArrow(sampled, "window binary").collect()
     windows = np.frombuffer(b"".join(bytes(r.window) for r in rows), dtype="<i4").reshape(-1, SPAN + SPAN // 2)
-    return train(windows[:, :SPAN], windows[:, SPAN:], counts)
+    return train(windows[:, :SPAN], windows[:, SPAN:], counts, _word_starts(ranks_file))
+
 
+def common_words(counts: DataFrame, most: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, in order, and natural logs of the shares of the words that make up at least 1 in `most` of all.
 
-def with_model_score(docs: DataFrame, model: AttentionModel, ranks_file: str, keep: list[str], text: str = "text") -> DataFrame:
-    """The columns `keep` of each document and `score`, the model's log10 probability of its whole text."""
+    There can't be more than `most` of them, however large the corpus.
+    """
+    total = counts.agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
+    found = counts.where(F.col("c") * most >= total).toArrow()
+    words, shares = found["word"].to_numpy(), np.log(found["c"].to_numpy() / max(total, 1))
+    order = np.argsort(words)
+    return words[order], shares[order]
+
+
+def with_model_score(docs: DataFrame, model: AttentionModel, common: tuple[np.ndarray, np.ndarray], ranks_file: str,
+                     keep: list[str], text: str = "text") -> DataFrame:
+    """The columns `keep` of each document and `score`, the log10 probability of its whole text.
+
+    A word's probability is `BY_SHARE` parts its share of the corpus and for
+    the rest that of its subwords, and of no more of them following, given the
+    text before. So the probabilities of all texts add up to one at most.
+    """
 
     def start():
-        end = load_tokenizer(ranks_file).size
+        end, starts_word = load_tokenizer(ranks_file).size, _word_starts(ranks_file)
+        # One more, with no share, is found for what comes after all others.
+        known, shares = np.append(common[0], np.iinfo(np.int64).max), np.append(common[1], -np.inf)
+
+        def of_words(texts: list[list[bytes]]) -> np.ndarray:
+            given, wanted = (np.concatenate(side) for side in zip(*(cut_windows(_subwords(t, ranks_file), end) for t in texts)))
+            there = wanted >= 0
+            found, starting = (each[there] for each in model.log_probabilities(given, wanted))
+            first = np.flatnonzero(starts_word[wanted[there]])
+            ended = np.where(wanted[there][first] == end, 0, np.append(starting[first[1:]], 0))
+            by_model = np.add.reduceat(found, first) - starting[first] + ended
+            hashes = np.concatenate([_hashes(t) for t in texts])
+            place = np.searchsorted(known, hashes)
+            by_share = np.where(known[place] == hashes, shares[place], -np.inf)
+            return np.logaddexp(np.log(BY_SHARE) + by_share, np.log(1 - BY_SHARE) + by_model)
 
         def score(texts: list[str | None]) -> tuple[None, list[pa.Array]]:
-            totals = np.zeros(len(texts))
+            totals = [np.zeros(0)]
             for at in range(0, len(texts), 64):
-                parts = [cut_windows(_subwords(text, ranks_file), end) for text in texts[at:at + 64]]
-                found = model.log_probabilities(*(np.concatenate(side) for side in zip(*parts))).sum(1)
-                owner = np.repeat(np.arange(len(parts)), [len(given) for given, _ in parts])
-                totals[at:at + len(parts)] = np.bincount(owner, found, len(parts))
-            return None, [pa.array(totals / np.log(10))]
+                words = [_words(text) for text in texts[at:at + 64]]
+                firsts = np.cumsum([0, *(len(w) + 1 for w in words[:-1])])
+                totals.append(np.add.reduceat(of_words(words), firsts))
+            return None, [pa.array(np.concatenate(totals) / np.log(10))]
 
         return score
 
@@ -135,5 +193,7 @@ def with_model_score(docs: DataFrame, model: AttentionModel, ranks_file: str, ke
 def score_documents(docs: DataFrame, training: Column, ranks_file: str) -> DataFrame:
     """Per document: `doc_id`, whether it was `held_out` of training, and both scores."""
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"), (~training).alias("held_out"))
-    scored = with_model_score(keyed, fit_model(keyed.where("NOT held_out"), ranks_file), ranks_file, ["doc_id", "key", "held_out"])
-    return scored.join(word_scores(keyed, ~F.col("held_out")), "key").drop("key")
+    used, counts = count_words(keyed, ~F.col("held_out"))
+    model = fit_model(keyed.where("NOT held_out"), ranks_file)
+    scored = with_model_score(keyed, model, common_words(counts), ranks_file, ["doc_id", "key", "held_out"])
+    return scored.join(word_scores(used, counts), "key").drop("key")

@@ -23,6 +23,7 @@ class Tokenizer:
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.size = len(ranks)
+        self.spaced = [rank for token, rank in ranks.items() if token.startswith(b" ")]
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str | None) -> list[int]:
