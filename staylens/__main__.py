@@ -9,7 +9,7 @@ Jobs:
             CSV, validation audit, long-lead long-stay rate)
   bucket-report  write the lead-time bucket report as one CSV file
   cleanup   write a table without its sparse columns
-  audit     validate the partner feed, write valid bookings and the audit text
+  audit     validate the partner feed (a table or CSV files), write valid bookings and the audit text
   merge-feed     merge valid feed rows into a booking table snapshot
   apply-changes  upsert a batch of status changes into the current-status table
   risk      train the cancellation model and write scores
@@ -26,6 +26,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from staylens.plans import cancellation, changelog, feed, report, risk, validation
+from staylens.sources.files import read_csv_text
 from staylens.sources.tables import read_table, stream_table
 from staylens.streaming import jobs
 
@@ -77,7 +78,10 @@ def _parser() -> argparse.ArgumentParser:
     c.add_argument("--threshold", type=float, default=10.0)
 
     a = sub.add_parser("audit", help="validate the partner feed")
-    a.add_argument("--tables", required=True)
+    source = a.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding booking_feed")
+    source.add_argument("--csv", help="partner CSV files with a header")
+    a.add_argument("--single-line", action="store_true", help="no CSV field holds a line break, so files can be split")
     a.add_argument("--valid", required=True)
     a.add_argument("--audit", required=True)
 
@@ -120,8 +124,11 @@ def main(argv: list[str] | None = None) -> None:
         result = report.run_sparse_column_cleanup(spark, spark.read.parquet(args.input), args.output, args.threshold)
         print(json.dumps({"dropped_columns": result.dropped_count}))
     elif args.job == "audit":
-        feed = read_table(spark, args.tables, "booking_feed")
-        result = validation.run_feed_validation_audit(spark, feed, args.valid, args.audit)
+        if args.csv:
+            rows = read_csv_text(spark, args.csv, multiLine=str(not args.single_line).lower())
+        else:
+            rows = read_table(spark, args.tables, "booking_feed")
+        result = validation.run_feed_validation_audit(spark, rows, args.valid, args.audit)
         print(json.dumps({"valid_rows": result.valid_rows, "rejected_rows": result.rejected_rows}))
     elif args.job == "risk":
         bookings = read_table(spark, args.tables, "hotel_bookings")

@@ -105,7 +105,8 @@ def run_feed_validation_audit(
     The checked rows are computed once and kept for the two writes and the
     counts; they are released before returning.
     """
-    checked = validation.validate_bookings(feed, keep=["feed_row_id"]).persist()
+    keep = [c for c in feed.columns if c == "feed_row_id"]
+    checked = validation.validate_bookings(feed, keep=keep).persist()
     try:
         checked.where(F.col("errors").isNull()).select(
             "is_canceled", "lead_time", "total_nights"
@@ -117,7 +118,7 @@ def run_feed_validation_audit(
         ).first()
     finally:
         checked.unpersist()
-    return AuditResult(validation.validate_bookings(feed, keep=["feed_row_id"]), counts.valid, counts.rejected)
+    return AuditResult(validation.validate_bookings(feed, keep=keep), counts.valid, counts.rejected)
 
 
 def audit_file(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,13 +28,15 @@ def read_csv_inferred(
 
 
 def read_csv_text(
-    spark: SparkSession, path: str, columns: list[str], **options: str
+    spark: SparkSession, path: str, columns: list[str] | None = None, **options: str
 ) -> DataFrame:
     """Read CSV files with every column as text, so validation sees raw values.
 
     Padding is kept (no trimming) and nothing but a missing field is null.
+    Columns are named by the header, or by `columns` in the files' order.
+    Fields may hold line breaks, for which each file is read by one task;
+    `multiLine="false"` lets large files without such fields be split.
     """
-    schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     reader = (
         spark.read.option("header", "true")
         .option("ignoreLeadingWhiteSpace", "false")
@@ -43,7 +45,9 @@ def read_csv_text(
     )
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.schema(schema).csv(path)
+    if columns is not None:
+        reader = reader.schema(T.StructType([T.StructField(c, T.StringType(), True) for c in columns]))
+    return reader.csv(path)
 
 
 def write_report_csv(df: DataFrame, path: str) -> None:

@@ -116,9 +116,11 @@ def dedupe_booking_export(
 
 # --- continuously maintained reports --------------------------------------
 
-def _overwrite(path: str) -> Callable[[DataFrame, int], None]:
+def _publish(path: str) -> Callable[[DataFrame, int], None]:
+    """Writes each report beside the earlier ones, so that `read_latest_snapshot` always finds a complete one."""
+
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/{EPOCH}={epoch_id}")
 
     return write
 
@@ -134,7 +136,7 @@ def maintain_status_counts_hourly(
         .groupBy(hour_start("changed_at").alias("window_start"), "status")
         .agg(F.count(F.lit(1)).alias("changes"))
     )
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite(report_path))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_publish(report_path))
     return _start(changes, writer, checkpoint, once, state_partitions)
 
 
@@ -156,11 +158,12 @@ def maintain_bucket_report(
     )
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        batch.select(
+        rates = batch.select(
             "lead_time_bucket",
             "bookings",
             F.when(F.col("__flag_n") > 0, F.col("__flag_sum") / F.col("__flag_n")).alias("cancel_rate"),
-        ).write.mode("overwrite").parquet(report_path)
+        )
+        _publish(report_path)(rates, epoch_id)
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(bookings, writer, checkpoint, once, state_partitions)
@@ -185,7 +188,7 @@ def maintain_cancellations_by_hotel_day(
         .groupBy("hotel_id", "day")
         .agg(F.count(F.lit(1)).alias("cancellations"))
     )
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite(report_path))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_publish(report_path))
     return _start(changes, writer, checkpoint, once, state_partitions)
 
 
@@ -254,7 +257,7 @@ def maintain_current_status(
 
 
 def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete snapshot written by `maintain_current_status`."""
+    """The newest complete snapshot of a report or of the current-status table."""
     latest = _latest_snapshot(spark, root, 2**62)
     if latest is None:
         raise FileNotFoundError(f"no snapshot under {root}")

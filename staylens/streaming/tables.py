@@ -52,7 +52,7 @@ def status_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
         stream, f"{root}/report", f"{root}/checkpoint", state_partitions=_per_core(spark)
     )
     jobs.run_until_idle(query)
-    return spark.read.parquet(f"{root}/report")
+    return jobs.read_latest_snapshot(spark, f"{root}/report")
 
 
 def cancellations_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def streaming_bucket_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         stream, f"{root}/report", f"{root}/checkpoint", state_partitions=_per_core(spark)
     )
     jobs.run_until_idle(query)
-    return spark.read.parquet(f"{root}/report")
+    return jobs.read_latest_snapshot(spark, f"{root}/report")
 
 
 def cancellations_by_hotel_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def cancellations_by_hotel_day(spark: SparkSession, tables_dir: str) -> DataFram
             stream, static, f"{root}/report", f"{root}/checkpoint", state_partitions=_per_core(spark)
         )
     )
-    return spark.read.parquet(f"{root}/report")
+    return jobs.read_latest_snapshot(spark, f"{root}/report")
 
 
 def streaming_feed_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from staylens.operators import segments
 from staylens.plans import report, validation
 from staylens.sources.files import read_csv_inferred
+from staylens.streaming.jobs import read_latest_snapshot
 from tests.compare import run_sql
 
 HEADER = "booking_id,hotel,is_canceled,lead_time,stays_in_weekend_nights,stays_in_week_nights,agent\n"
@@ -171,7 +172,21 @@ def test_command_line_bucket_report_and_stream(spark, tables_dir):
     assert len(glob.glob(f"{out}/r/part-*.csv")) == 1
     main(["stream", "cancellations-by-hotel-day", "--tables", tables_dir, "--bookings", tables_dir,
           "--output", f"{out}/d", "--checkpoint", f"{out}/c", "--once"])
-    assert spark.read.parquet(f"{out}/d").count() > 0
+    assert read_latest_snapshot(spark, f"{out}/d").count() > 0
+
+
+def test_command_line_audits_csv_and_merges_feed(spark, tables_dir):
+    from staylens.__main__ import main
+
+    # Made-up rows with a padded number, a line break inside a field, and a missing one.
+    src = _write_csv(["1,city,1, 5 ,1,1,\n", '2,city,0,"4\n2",1,1,\n', "3,city,0,7,1,,\n"])
+    out = _scratch()
+    main(["audit", "--csv", src, "--valid", f"{out}/v", "--audit", f"{out}/a"])
+    valid, lines = spark.read.parquet(f"{out}/v").count(), [r.value for r in spark.read.text(f"{out}/a").collect()]
+    assert valid + len(lines) == 3 and any("4\\n2" in line for line in lines)
+    spark.createDataFrame([(-5, 1, 2, 3, "export")], "booking_id long, is_canceled int, lead_time int, total_nights long, source string").write.parquet(f"{out}/t")
+    main(["merge-feed", "--tables", tables_dir, "--target", f"{out}/t", "--output", f"{out}/m"])
+    assert spark.read.parquet(f"{out}/m").count() > 1
 
 
 def test_report_job_with_text_schema(spark):

@@ -57,7 +57,10 @@ def test_bucket_report_restart_does_not_recount(spark):
     jobs.run_until_idle(jobs.maintain_bucket_report(stream_table(spark, root, "hotel_bookings"), f"{out}/r", f"{out}/c"))
     _land(spark, root, "hotel_bookings", [_booking(2, 3, 0, 1), _booking(3, 400, None, 2)], 1)
     jobs.run_until_idle(jobs.maintain_bucket_report(stream_table(spark, root, "hotel_bookings"), f"{out}/r", f"{out}/c"))
-    report = {r.lead_time_bucket: (r.bookings, r.cancel_rate) for r in spark.read.parquet(f"{out}/r").collect()}
+    # The report before stays readable, and one that is still being written isn't read.
+    assert spark.read.parquet(f"{out}/r/epoch=0").first().bookings == 2
+    os.mkdir(f"{out}/r/epoch=99")
+    report = {r.lead_time_bucket: (r.bookings, r.cancel_rate) for r in jobs.read_latest_snapshot(spark, f"{out}/r").collect()}
     assert report == {"0-7 (last minute)": (3, 1 / 3), "181+ (very long)": (1, None)}
 
 
@@ -144,9 +147,9 @@ def test_hourly_counts_and_hotel_days_across_restarts(spark):
     _land(spark, root, "booking_status_changes", [_change(1, 10, "Canceled", 0), _change(3, 11, "Canceled", -90),
                                                   _change(4, 10, "Canceled", 120), _change(5, 99, "Canceled", 1)], 1)
     run()
-    hourly = {(r.window_start.hour, r.status): r.changes for r in spark.read.parquet(f"{out}/h").collect()}
+    hourly = {(r.window_start.hour, r.status): r.changes for r in jobs.read_latest_snapshot(spark, f"{out}/h").collect()}
     assert hourly == {(10, "Canceled"): 2, (10, "Booked"): 1, (8, "Canceled"): 1, (12, "Canceled"): 1}
-    daily = {(r.hotel_id, r.day): r.cancellations for r in spark.read.parquet(f"{out}/d").collect()}
+    daily = {(r.hotel_id, r.day): r.cancellations for r in jobs.read_latest_snapshot(spark, f"{out}/d").collect()}
     assert daily == {(1, dt.date(2024, 1, 1)): 1, (2, dt.date(2024, 1, 1)): 1, (None, dt.date(2024, 1, 1)): 1}
 
 
