@@ -97,9 +97,10 @@ def restore(word: str, model: np.ndarray) -> str:
             options = [(letter, SUBSTITUTED) for letter in STANDS_FOR.get(char, "")]
             # A sign that may stand for a letter is seldom there for nothing.
             steps += [options + [("", 2 * SUBSTITUTED if options else DROPPED), (" ", SUBSTITUTED)]] * min(times, 3)
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    # What was read is a chain of (earlier chain, letters), so that long strings take no longer per character.
+    best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for options in [*steps, [(" ", 0.0)]]:
-        ahead: dict[tuple[int, int], tuple[float, str]] = {}
+        ahead: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (cost, read) in best.items():
             for letters, extra in options:
                 x, y, total = a, b, cost + extra
@@ -108,9 +109,13 @@ def restore(word: str, model: np.ndarray) -> str:
                     total += float(model[x, y, code])
                     x, y = y, code
                 if (x, y) not in ahead or ahead[x, y][0] < total:
-                    ahead[x, y] = (total, read + letters)
+                    ahead[x, y] = (total, (read, letters))
         best = ahead
-    return max(best.values())[1].strip()
+    chain, parts = max(best.values(), key=lambda reading: reading[0])[1], []
+    while chain:
+        chain, letters = chain
+        parts.append(letters)
+    return "".join(reversed(parts)).strip()
 
 
 def restored_words(text: str | None, model: np.ndarray, known: dict[str, tuple[str, ...]]) -> set[str]:
@@ -125,8 +130,7 @@ def restored_words(text: str | None, model: np.ndarray, known: dict[str, tuple[s
             words = tuple(PLAIN.findall(token))
             bare = DECORATION.sub("", token)
             if not bare.isalpha() or DRAWN_OUT.search(bare):
-                # Long strings of signs are not words; their letters are still looked at as they are.
-                if len(bare) <= 40 and (" " in bare or SUSPICIOUS.search(bare)):
+                if " " in bare or SUSPICIOUS.search(bare):
                     words += tuple(restore(bare, model).split())
             if len(known) > KNOWN_WORDS:
                 known.clear()

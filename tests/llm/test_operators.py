@@ -127,9 +127,13 @@ def test_disguised_insults_are_restored_and_scored(spark, docs, labels):
     frame = spark.createDataFrame([(t, int("moron" in t)) for t in texts], "text string, toxic int")
     model = toxicity.fit_toxicity(frame, frame)
     assert [toxicity.restore(w, model.characters) for w in ("m0r0n", "m o r o n", "m-o-r-o-n")] == ["moron"] * 3
-    tests = spark.createDataFrame([(1, "you m0r0n"), (2, PROSE), (3, None), (4, "m o r o n !")], "doc_id long, text string")
-    got = {r.doc_id: r.toxicity for r in toxicity.with_toxicity(tests, model, ["doc_id"]).collect()}
-    assert min(got[1], got[4]) > 0.7 > max(got[2], got[3])
+    tests = [(1, "you m0r0n"), (2, PROSE), (3, None), (4, "m o r o n !")]
+    # The same beyond any usual length of a word.
+    tests += [(5, " ".join("bakeloti surakelo nevibati moron".replace(" ", ""))), (6, "mor" + "o" * 60 + "n"),
+              (7, "-".join(["bakeloti"] * 6 + ["m0r0n"])), (8, " ".join("bakeloti" * 5000))]
+    frame = spark.createDataFrame(tests, "doc_id long, text string")
+    got = {r.doc_id: r.toxicity for r in toxicity.with_toxicity(frame, model, ["doc_id"]).collect()}
+    assert min(got[i] for i in (1, 4, 5, 6, 7)) > 0.7 > max(got[i] for i in (2, 3, 8))
     assert toxicity.drop_toxic(docs, labels).columns == docs.columns
 
 
