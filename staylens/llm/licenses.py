@@ -1,13 +1,19 @@
 """License scan: which documents carry a known license notice, and how closely.
 
-Lines and paragraphs are normalised to words and compared to the templates by
-the Dice coefficient of their sets of word pairs, 2|A n B| / (|A| + |B|). A
-coefficient of t or more needs set sizes within t / (2 - t) of each other, so
-each segment only meets templates of a fitting size.
+A notice may stand anywhere in a text. Every run of words is compared to the
+templates by the Dice coefficient of their sets of word pairs,
+2|A n B| / (|A| + |B|). A coefficient of t or more needs a share of at least
+t / (2 - t) of a template's pairs, so a text that lacks a few more than the
+other pairs can't match, whichever these are: most texts are passed over by
+looking for the longest pairs, which are seldom seen elsewhere.
 """
 
 from __future__ import annotations
 
+import json
+import math
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,41 +34,79 @@ TEMPLATES: list[tuple[str, str]] = [
 ]
 
 
-def word_pairs(text: Column) -> Column:
-    """The set of neighbouring words, lower-cased and without punctuation."""
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+NOTICE = "array<struct<license: string, pairs: array<string>, telling: array<string>, least: int, most: int>>"
+
+
+def word_pairs(words: Column) -> Column:
+    """Each word with the next; null for the last one."""
     following = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
-    # The last word has none after it, which makes its pair null.
-    return F.array_distinct(F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))))
+    return F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))
+
+
+def _prepared(license: str, notice: str, min_dice: float) -> dict:
+    """A template's pairs, those of which a match has at least one, and how many pairs a match shares and has."""
+    words = re.findall(r"[^\W_]+", notice.lower())
+    pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])}, key=lambda pair: (-len(pair), pair))
+    least = math.ceil(len(pairs) * min_dice / (2 - min_dice) - 1e-9)
+    most = math.floor(len(pairs) * (2 - min_dice) / min_dice + 1e-9)
+    return {"license": license, "pairs": pairs, "telling": pairs[:len(pairs) - least + 1], "least": least, "most": most}
+
+
+def _closest_runs(notice: Column, min_dice: float) -> Column:
+    """For each place where a match of `notice` may begin in `pairs`: the closest one."""
+
+    def compared(first: Column, last: Column) -> Column:
+        run = F.slice("pairs", first + 1, last - first + 1)
+        shared = F.size(F.array_intersect(run, notice["pairs"]))
+        return F.struct(
+            (2 * shared / (F.size(F.array_distinct(run)) + F.size(notice["pairs"]))).alias("dice"),
+            (last - first + 1).alias("n"), first.alias("first"), notice["license"].alias("license"),
+        )
+
+    # The closest run begins and ends with pairs of the template: others at its ends would only add to its size.
+    def from_place(first: Column, i: Column) -> Column:
+        ends = F.filter(F.slice(notice["places"], i + notice["least"], notice["most"]), lambda last: last - first < notice["most"])
+        return F.array_max(F.filter(F.transform(ends, lambda last: compared(first, last)), lambda run: run["dice"] >= min_dice))
+
+    return F.array_compact(F.transform(notice["places"], from_place))
+
+
+def _without_overlaps(runs: Column) -> Column:
+    """Of runs that share words only the closest."""
+
+    def add(chosen: Column, run: Column) -> Column:
+        met = F.exists(chosen, lambda c: (run["first"] <= c["first"] + c["n"]) & (c["first"] <= run["first"] + run["n"]))
+        return F.when(met, chosen).otherwise(F.concat(chosen, F.array(run)))
+
+    return F.aggregate(F.sort_array(runs, asc=False), F.slice(runs, 1, 0), add)
 
 
 def find_licenses(docs: DataFrame, text: str = "text", min_dice: float = 0.8,
                   templates: list[tuple[str, str]] | None = None, keep: list[str] | None = None) -> DataFrame:
-    """One row per different segment and template that match: the columns `keep`, `segment`, `license`, `dice`.
+    """One row per notice: the columns `keep`, `segment` (its words), `license`, `dice`.
 
-    Segments are the lines of a text and its paragraphs (parted by blank
-    lines); a notice may so be wrapped over lines. Null and empty texts, and
-    segments of one word, match nothing. A document without a notice has no row.
+    Line breaks and punctuation don't matter. Where several templates match the
+    same words, the closest counts. Null and empty texts match nothing. A
+    document without a notice has no row.
     """
-    known = docs.sparkSession.createDataFrame(templates or TEMPLATES, "license string, notice string")
-    widest = (2 - min_dice) / min_dice
-    by_size = known.select("license", word_pairs(F.col("notice")).alias("notice_pairs")).select(
-        "license", "notice_pairs", F.explode(F.sequence(
-            F.ceil(F.size("notice_pairs") / F.lit(widest) - 1e-9).cast("int"),
-            F.floor(F.size("notice_pairs") * F.lit(widest) + 1e-9).cast("int"),
-        )).alias("n_pairs"),
-    )
-    segments = docs.select(
+    known = [_prepared(*template, min_dice) for template in templates or TEMPLATES]
+    notices = F.from_json(F.lit(json.dumps(known)), NOTICE)
+    telling = F.lit(sorted({pair for notice in known for pair in notice["telling"]}))
+    worded = docs.select(
         F.struct(*(keep or [])).alias("doc") if keep else F.lit(None).alias("doc"),
-        F.explode(F.array_union(F.split(text, "\n"), F.split(text, r"\n[ \t\r]*\n"))).alias("segment"),
+        F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "").alias("words"),
     )
-    pairs = segments.select("doc", "segment", word_pairs(F.col("segment")).alias("pairs"))
-    return (
-        pairs.withColumn("n_pairs", F.size("pairs"))
-        .join(F.broadcast(by_size), "n_pairs")
-        .withColumn("dice", F.try_divide(2 * F.size(F.array_intersect("pairs", "notice_pairs")), F.size("pairs") + F.size("notice_pairs")))
-        .where(F.col("dice") >= min_dice)
-        .select(*[F.col("doc")[c].alias(c) for c in keep or []], "segment", "license", "dice")
+    likely = worded.select("*", word_pairs(F.col("words")).alias("pairs")).where(F.arrays_overlap("pairs", telling))
+    placed = likely.select("*", F.transform(
+        F.filter(notices, lambda notice: F.arrays_overlap("pairs", notice["telling"])),
+        lambda notice: notice.withField("places", F.array_compact(
+            F.transform("pairs", lambda pair, i: F.when(F.array_contains(notice["pairs"], pair), i)))),
+    ).alias("notices"))
+    runs = placed.select("*", F.flatten(F.transform("notices", lambda notice: _closest_runs(notice, min_dice))).alias("runs"))
+    found = runs.select("doc", "words", F.explode(_without_overlaps(F.col("runs"))).alias("run"))
+    return found.select(
+        *[F.col("doc")[c].alias(c) for c in keep or []],
+        F.array_join(F.slice("words", F.col("run.first") + 1, F.col("run.n") + 1), " ").alias("segment"), "run.license", "run.dice",
     )
 
 

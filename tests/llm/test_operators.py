@@ -157,6 +157,16 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license) for r in got} == {(1, "Apache-2.0"), (4, "MIT")}
 
 
+def test_license_notices_inside_longer_text(spark):
+    apache = "Copyright 2020 Example Authors. Licensed under the Apache License, Version 2.0. See the LICENSE file."
+    rows = [(1, apache), (2, f"{PROSE} {apache} {PROSE} Released under the MIT License. {PROSE}"), (3, PROSE * 50)]
+    got = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), keep=["doc_id"]).collect()
+    assert {(r.doc_id, r.license, r.segment, r.dice) for r in got} == {
+        (1, "Apache-2.0", "licensed under the apache license version 2 0", 1), (2, "MIT", "released under the mit license", 1),
+        (2, "Apache-2.0", "licensed under the apache license version 2 0", 1),
+    }
+
+
 def test_windows_score_each_token_once_and_gradients_hold():
     ids = np.arange(1, 101)
     given, wanted = attention.cut_windows(ids, 0)
