@@ -6,6 +6,9 @@ templates by the Dice coefficient of their sets of word pairs,
 t / (2 - t) of a template's pairs, so a text that lacks a few more than the
 other pairs can't match, whichever these are: most texts are passed over by
 looking for the longest pairs, which are seldom seen elsewhere.
+
+Licenses whose notices differ in a word or two are told apart by their names,
+version numbers and conditions, which must be the same as the template's.
 """
 
 from __future__ import annotations
@@ -31,10 +34,36 @@ TEMPLATES: list[tuple[str, str]] = [
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "This work is dedicated to the public domain under the Creative Commons CC0 1.0 Universal Public Domain Dedication."),
 ]
-
-
-NOTICE = "array<struct<license: string, pairs: array<string>, telling: array<string>, least: int, most: int>>"
+for _license, _name, _version in [
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+]:
+    TEMPLATES += [(_license, notice) for notice in (
+        f"This work is licensed under the GNU {_name} Public License, version {_version}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_name} Public License as published by the Free Software Foundation, either version {_version} of the License, or (at your option) any later version.",
+    ) if (_license, notice) not in TEMPLATES]
+for _short, _name in [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]:
+    for _version, _area in [("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")]:
+        TEMPLATES += [(f"CC-{_short}-{_version}", notice) for notice in (
+            f"Licensed under CC {_short} {_version}.",
+            f"This work is licensed under a Creative Commons {_name} {_version} {_area} License.",
+        ) if (f"CC-{_short}-{_version}", notice) not in TEMPLATES]
+
+# Words that tell licenses apart, besides numbers. A version's ".0" may be left out, and "NonCommercial" is also written as two words.
+MARK = "[1-9][0-9]*|apache|mit|bsd|isc|gnu|lesser|library|affero|mozilla|eclipse|commons|cc|cc0|nc|nd|sa|commercial|deriv[a-z]*|alike"
+JOINED = "^(non|no|share)(?=commercial|deriv|alike)"
+
+
+NOTICE = "array<struct<license: string, pairs: array<string>, telling: array<string>, marks: array<string>, least: int, most: int>>"
 
 
 def word_pairs(words: Column) -> Column:
@@ -49,7 +78,14 @@ def _prepared(license: str, notice: str, min_dice: float) -> dict:
     pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])}, key=lambda pair: (-len(pair), pair))
     least = math.ceil(len(pairs) * min_dice / (2 - min_dice) - 1e-9)
     most = math.floor(len(pairs) * (2 - min_dice) / min_dice + 1e-9)
-    return {"license": license, "pairs": pairs, "telling": pairs[:len(pairs) - least + 1], "least": least, "most": most}
+    marks = sorted({mark for word in words if re.fullmatch(MARK, mark := re.sub(JOINED, "", word))})
+    return {"license": license, "pairs": pairs, "telling": pairs[:len(pairs) - least + 1], "marks": marks, "least": least, "most": most}
+
+
+def _marks(words: Column) -> Column:
+    """The words that tell licenses apart, in order."""
+    plain = F.transform(words, lambda word: F.regexp_replace(word, JOINED, ""))
+    return F.array_sort(F.array_distinct(F.filter(plain, lambda word: word.rlike(f"^({MARK})$"))))
 
 
 def _closest_runs(notice: Column, min_dice: float) -> Column:
@@ -66,7 +102,8 @@ def _closest_runs(notice: Column, min_dice: float) -> Column:
     # The closest run begins and ends with pairs of the template: others at its ends would only add to its size.
     def from_place(first: Column, i: Column) -> Column:
         ends = F.filter(F.slice(notice["places"], i + notice["least"], notice["most"]), lambda last: last - first < notice["most"])
-        return F.array_max(F.filter(F.transform(ends, lambda last: compared(first, last)), lambda run: run["dice"] >= min_dice))
+        close = F.filter(F.transform(ends, lambda last: compared(first, last)), lambda run: run["dice"] >= min_dice)
+        return F.array_max(F.filter(close, lambda run: _marks(F.slice("words", first + 1, run["n"] + 1)) == notice["marks"]))
 
     return F.array_compact(F.transform(notice["places"], from_place))
 

@@ -167,6 +167,20 @@ def test_license_notices_inside_longer_text(spark):
     }
 
 
+def test_licenses_that_differ_in_a_word_are_told_apart(spark):
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU General Public License, version 7.": [],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": ["CC-BY-NC-4.0"],
+        "This work is licensed under a Creative Commons Attribution-Non-Commercial 4.0 International License.": ["CC-BY-NC-4.0"],
+        "This project is licensed under the terms of the BSD license": [],
+        "Licensed under the Apache License, Version 2": ["Apache-2.0"],
+        "Licensed under CC BY-SA 3.0. Licensed under CC BY 4.0.": ["CC-BY-4.0", "CC-BY-SA-3.0"],
+    }
+    got = licenses.find_licenses(spark.createDataFrame([(t,) for t in texts], "text string"), keep=["text"]).collect()
+    assert {t: sorted(r.license for r in got if r.text == t) for t in texts} == texts
+
+
 def test_windows_score_each_token_once_and_gradients_hold():
     ids = np.arange(1, 101)
     given, wanted = attention.cut_windows(ids, 0)
