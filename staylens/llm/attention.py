@@ -19,6 +19,8 @@ SPAN = 2 * NEW
 BATCH = 16
 # Followers that each kind is taken to have had before any were counted.
 SMOOTHING = 20
+# How far one step of training goes at first.
+RATE = 4e-3
 # Position j of a window is seen by the i-th scored one if it is not later.
 VISIBLE = np.arange(SPAN)[None, :] <= np.arange(NEW)[:, None] + NEW
 
@@ -45,6 +47,16 @@ class AttentionModel:
     follows: np.ndarray  # natural log of how often kinds follow a kind
     sums: np.ndarray  # columns that add up all kinds, and those that start a word
 
+    def pairs(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The place of each token's kind after that of the one before in a table of all pairs of kinds."""
+        return self.kind[before] * len(self.sums) + self.kind[tokens]
+
+    def learn_followers(self, counts: np.ndarray) -> None:
+        """Takes how often each pair of kinds was seen, in the order of `pairs`."""
+        counts = counts.reshape(self.follows.shape)
+        usual = SMOOTHING * np.exp(self.follows.astype(np.float64))
+        self.follows = np.log((counts + usual) / (counts.sum(1, keepdims=True) + SMOOTHING)).astype(np.float32)
+
     def _forward(self, given: np.ndarray) -> dict[str, np.ndarray]:
         w, there = self.weights, given >= 0
         x = w["tokens"][self.kind[given]] + w["places"]
@@ -109,9 +121,8 @@ class AttentionModel:
         return g
 
 
-def train(given: np.ndarray, wanted: np.ndarray, counts: np.ndarray, starts: np.ndarray, kinds: int = 512, width: int = 32,
-          steps: int = 1600, rate: float = 4e-3, seed: int = 7) -> AttentionModel:
-    """Fits the model to windows with Adam.
+def untrained(counts: np.ndarray, starts: np.ndarray, kinds: int = 512, width: int = 32, seed: int = 7) -> AttentionModel:
+    """A model that has seen neither followers nor windows.
 
     `counts` holds how often the corpus has each token, `starts` which tokens start a word.
     """
@@ -124,27 +135,45 @@ def train(given: np.ndarray, wanted: np.ndarray, counts: np.ndarray, starts: np.
     sums = np.ones((kinds, 2), np.float32)
     sums[:, 1] = np.append(starts[common], np.zeros(kinds - len(common)))
     sums[kinds - 1, 1] = 1
-    there = wanted >= 0
-    pairs = np.bincount(kind[given[:, NEW:][there]] * kinds + kind[wanted[there]], minlength=kinds * kinds).reshape(kinds, kinds)
-    usual = SMOOTHING * per_kind / per_kind.sum()
-    follows = np.log((pairs + usual) / (pairs.sum(1, keepdims=True) + SMOOTHING)).astype(np.float32)
+    follows = np.tile(np.log(per_kind / per_kind.sum()).astype(np.float32), (kinds, 1))
 
     def start(*shape: int) -> np.ndarray:
         return (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
 
-    model = AttentionModel({
+    return AttentionModel({
         "tokens": start(kinds, width) * np.float32(np.sqrt(kinds) / 2), "places": start(SPAN, width) * np.float32(0.1),
         "query": start(width, width), "key": start(width, width), "value": start(width, width), "mix": start(width, width) * np.float32(0.1),
         "before": start(width, width), "in": start(width, 2 * width), "in_bias": np.zeros(2 * width, np.float32), "out": start(2 * width, width) * np.float32(0.1),
         "kinds": start(width, kinds) * np.float32(0.1),
     }, kind, share, follows, sums)
-    first = {k: np.zeros_like(v) for k, v in model.weights.items()}
-    second = {k: np.zeros_like(v) for k, v in model.weights.items()}
+
+
+class Adam:
+    """Fits the weights of a model to one batch of windows after another."""
+
+    def __init__(self, model: AttentionModel) -> None:
+        self.model, self.steps = model, 0
+        self.first = {k: np.zeros_like(v) for k, v in model.weights.items()}
+        self.second = {k: np.zeros_like(v) for k, v in model.weights.items()}
+
+    def step(self, given: np.ndarray, wanted: np.ndarray, rate: float) -> None:
+        self.steps += 1
+        slower = np.float32(rate * min(1, self.steps / 50))
+        for name, g in self.model._gradients(given, wanted).items():
+            self.first[name] = np.float32(0.9) * self.first[name] + np.float32(0.1) * g
+            self.second[name] = np.float32(0.98) * self.second[name] + np.float32(0.02) * g * g
+            self.model.weights[name] -= slower * self.first[name] / np.float32(1 - 0.9**self.steps) / (
+                np.sqrt(self.second[name] / np.float32(1 - 0.98**self.steps)) + np.float32(1e-8))
+
+
+def train(given: np.ndarray, wanted: np.ndarray, counts: np.ndarray, starts: np.ndarray, kinds: int = 512, width: int = 32,
+          steps: int = 1600, rate: float = RATE, seed: int = 7) -> AttentionModel:
+    """A model of windows that fit into memory, with their followers."""
+    model = untrained(counts, starts, kinds, width, seed)
+    there = wanted >= 0
+    model.learn_followers(np.bincount(model.pairs(given[:, NEW:][there], wanted[there]), minlength=kinds * kinds))
+    rng, adam = np.random.default_rng(seed), Adam(model)
     for step in range(1, steps + 1 if len(given) else 1):
         chosen = rng.integers(0, len(given), 64)
-        slower = np.float32(rate * min(1, step / 50) * (1 - step / (steps + 1)))
-        for name, g in model._gradients(given[chosen], wanted[chosen]).items():
-            first[name] = np.float32(0.9) * first[name] + np.float32(0.1) * g
-            second[name] = np.float32(0.98) * second[name] + np.float32(0.02) * g * g
-            model.weights[name] -= slower * first[name] / np.float32(1 - 0.9**step) / (np.sqrt(second[name] / np.float32(1 - 0.98**step)) + np.float32(1e-8))
+        adam.step(given[chosen], wanted[chosen], rate * (1 - step / (steps + 1)))
     return model

@@ -1,13 +1,16 @@
 """How likely texts are, by word frequencies and by an attention model of subwords.
 
 Texts are lower-cased (A-Z) and split at ASCII white space; an end follows
-the last word. Word and subword counts cover every training document. The
-attention model is fitted to a bounded sample of windows from them and then
-scores every document as a whole, each word weighed with its share of all words.
+the last word. Word, subword and follower counts cover every training document,
+and the attention model is fitted to all of their windows, by many tasks at a
+time. It then scores every document as a whole, each word weighed with its
+share of all words.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -16,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.attention import SPAN, AttentionModel, cut_windows, train
+from staylens.llm.attention import NEW, RATE, Adam, AttentionModel, cut_windows, untrained
 from staylens.llm.batches import map_texts
 from staylens.llm.tokens import load_tokenizer
 
@@ -99,44 +102,98 @@ def word_scores(used: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def fit_model(docs: DataFrame, ranks_file: str, text: str = "text", max_windows: int = 60_000) -> AttentionModel:
-    """Counts the subwords of all `docs`, and trains on about `max_windows` of their windows.
+def _table_sums(texts: DataFrame, size: int, places) -> np.ndarray:
+    """How often each of `size` places comes up in `places` of the words of all texts."""
 
-    Windows are drawn evenly from whole texts. Without documents the model
-    knows nothing and finds all tokens alike.
-    """
-    size = load_tokenizer(ranks_file).size + 1
-
-    def counted(batches):
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size, dtype=np.int64)
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                np.add.at(totals, _subwords(_words(text), ranks_file), 1)
+                np.add.at(totals, places(_words(text)), 1)
         seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_pydict({"token": seen, "n": totals[seen]})
+        yield pa.RecordBatch.from_pydict({"place": seen, "n": totals[seen]})
+
+    found = texts.mapInArrow(counted, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    sums = np.zeros(size)
+    sums[found["place"].to_numpy()] = found["n"].to_numpy()
+    return sums
 
-    texts = docs.select(F.col(text).alias("text"))
-    counts = np.zeros(size)
-    for row in texts.mapInArrow(counted, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n")).collect():
-        counts[row.token] = row.n
-    part = min(1.0, max_windows * SPAN / 2 / max(counts.sum(), 1))
 
-    def sampled(batches):
+def fit_model(docs: DataFrame, ranks_file: str, text: str = "text", rounds: int = 8, least_windows: int = 100_000) -> AttentionModel:
+    """Counts subwords and their followers in all `docs`, and trains on all of their windows.
+
+    In each round every task trains a copy of the model on its share of the
+    texts, and the mean of the copies goes on. Each text takes part in one
+    round; if there are fewer than `least_windows`, in several. Without
+    documents the model knows nothing and finds all tokens alike.
+    """
+    end = load_tokenizer(ranks_file).size
+    texts = docs.select(F.col(text).alias("text"))
+    counts = _table_sums(texts, end + 1, lambda words: _subwords(words, ranks_file))
+    model = untrained(counts, _word_starts(ranks_file))
+
+    def pairs(words: list[bytes]) -> np.ndarray:
+        ids = _subwords(words, ranks_file)
+        return model.pairs(np.append(end, ids[:-1]), ids)
+
+    model.learn_followers(_table_sums(texts, model.follows.size, pairs))
+    if not counts.any():
+        return model
+    times = math.ceil(least_windows * NEW / counts.sum())
+    turns = rounds if times == 1 else min(rounds, times)
+    for turn in range(turns):
+        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn) if times == 1 else texts
+        _train_round(part, model, ranks_file, RATE * (1 - turn / turns), round(times / turns))
+    return model
+
+
+def _train_round(texts: DataFrame, model: AttentionModel, ranks_file: str, rate: float, times: int) -> None:
+    """Moves the weights of `model` to the mean of those that tasks reach, weighed with their windows."""
+    names = list(model.weights)
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        adam, rng, n = Adam(model), np.random.default_rng(7), 0
+        for given, wanted in _window_blocks(batches, ranks_file):
+            order = rng.permutation(np.tile(np.arange(len(given)), times))
+            for at in range(0, len(order), 64):
+                adam.step(given[order[at:at + 64]], wanted[order[at:at + 64]], rate)
+            n += len(given)
+        if n:
+            yield packed(n, n * np.concatenate([model.weights[name].ravel() for name in names], dtype=np.float64))
+
+    def packed(n: int, weights: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"n": pa.array([n], pa.int64()), "weights": pa.array([weights.tobytes()], pa.binary())})
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, total = 0, 0.0
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                rng = np.random.default_rng(xxhash.xxh64_intdigest(text or ""))
-                # Skips the work where no window would be drawn; n characters have n / NEW windows at most.
-                blocks = len(text or "") // (SPAN // 2) + 1
-                if (draws := rng.random(blocks) < part).any():
-                    given, wanted = cut_windows(_subwords(_words(text), ranks_file), size - 1)
-                    chosen = np.flatnonzero(draws[:len(given)])
-                    if len(chosen):
-                        yield pa.RecordBatch.from_pydict({"window": pa.array(
-                            [np.concatenate((given[i], wanted[i])).astype("<i4").tobytes() for i in chosen], pa.binary())})
-
-    rows = texts.mapInArrow(sampled, "window binary").collect()
-    windows = np.frombuffer(b"".join(bytes(r.window) for r in rows), dtype="<i4").reshape(-1, SPAN + SPAN // 2)
-    return train(windows[:, :SPAN], windows[:, SPAN:], counts, _word_starts(ranks_file))
+            for more, weights in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                n, total = n + more, total + np.frombuffer(weights)
+        if n:
+            yield packed(n, total)
+
+    # Tasks may be many: their weights are added up before the driver gets them.
+    schema = "n bigint, weights binary"
+    rows = texts.mapInArrow(trained, schema).repartition(8).mapInArrow(added, schema).collect()
+    if rows:
+        mean = sum(np.frombuffer(row.weights) for row in rows) / sum(row.n for row in rows)
+        ends = np.cumsum([model.weights[name].size for name in names])
+        for name, values in zip(names, np.split(mean, ends[:-1])):
+            model.weights[name] = values.reshape(model.weights[name].shape).astype(np.float32)
+
+
+def _window_blocks(batches: Iterator[pa.RecordBatch], ranks_file: str, least: int = 16_384) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All windows of the texts, `least` or more at a time except for the last."""
+    waiting, n = [], 0
+    for batch in batches:
+        for text in batch.column(0).to_pylist():
+            waiting.append(cut_windows(_subwords(_words(text), ranks_file), load_tokenizer(ranks_file).size))
+            n += len(waiting[-1][0])
+            if n >= least:
+                yield tuple(map(np.concatenate, zip(*waiting)))
+                waiting, n = [], 0
+    if waiting:
+        yield tuple(map(np.concatenate, zip(*waiting)))
 
 
 def common_words(counts: DataFrame, most: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:

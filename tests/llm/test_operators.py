@@ -229,3 +229,13 @@ def test_language_model_scores_every_row(spark, docs):
     nothing = language_model.score_documents(docs, F.lit(False), RANKS).collect()
     assert len(nothing) == len(scored) and all(np.isfinite(r.score) for r in nothing)
     assert language_model.score_documents(docs.limit(0), F.lit(True), RANKS).count() == 0
+
+
+@pytest.mark.skipif(not os.path.exists(RANKS), reason="no vocabulary file")
+def test_followers_are_counted_in_all_texts(spark):
+    # More windows than a sample of fixed size would hold.
+    frame = spark.createDataFrame([("the river runs " * 33_000,)] * 24, "text string").repartition(4)
+    model = language_model.fit_model(frame, RANKS)
+    the, river = (model.kind[language_model._subwords([w], RANKS)[0]] for w in (b"the", b"river"))
+    seen = 24 * 33_000
+    assert np.isclose(1 - np.exp(model.follows[the, river].astype(float)), attention.SMOOTHING * 2 / 3 / seen, rtol=0.05)
