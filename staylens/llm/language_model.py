@@ -199,7 +199,8 @@ def _window_blocks(batches: Iterator[pa.RecordBatch], ranks_file: str, least: in
 def common_words(counts: DataFrame, most: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
     """Hashes, in order, and natural logs of the shares of the words that make up at least 1 in `most` of all.
 
-    There can't be more than `most` of them, however large the corpus.
+    There can't be more than `most` of them, however large the corpus, so every
+    task can hold them. Other words must look up their counts in a join.
     """
     total = counts.agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
     found = counts.where(F.col("c") * most >= total).toArrow()
@@ -208,21 +209,24 @@ def common_words(counts: DataFrame, most: int = 1_000_000) -> tuple[np.ndarray,
     return words[order], shares[order]
 
 
-def with_model_score(docs: DataFrame, model: AttentionModel, common: tuple[np.ndarray, np.ndarray], ranks_file: str,
-                     keep: list[str], text: str = "text") -> DataFrame:
+def with_model_score(docs: DataFrame, model: AttentionModel, counts: DataFrame, ranks_file: str,
+                     keep: list[str], text: str = "text", most: int = 1_000_000) -> DataFrame:
     """The columns `keep` of each document and `score`, the log10 probability of its whole text.
 
     A word's probability is `BY_SHARE` parts its share of the corpus and for
     the rest that of its subwords, and of no more of them following, given the
     text before. So the probabilities of all texts add up to one at most.
+    Only words rarer than 1 in `most` travel to meet their `counts`.
     """
+    common = common_words(counts, most)
 
     def start():
         end, starts_word = load_tokenizer(ranks_file).size, _word_starts(ranks_file)
         # One more, with no share, is found for what comes after all others.
         known, shares = np.append(common[0], np.iinfo(np.int64).max), np.append(common[1], -np.inf)
 
-        def of_words(texts: list[list[bytes]]) -> np.ndarray:
+        def of_words(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+            """Of each word: its hash, whether it is rare, and its log probability by the model and, if common, as a whole."""
             given, wanted = (np.concatenate(side) for side in zip(*(cut_windows(_subwords(t, ranks_file), end) for t in texts)))
             there = wanted >= 0
             found, starting = (each[there] for each in model.log_probabilities(given, wanted))
@@ -231,20 +235,37 @@ def with_model_score(docs: DataFrame, model: AttentionModel, common: tuple[np.nd
             by_model = np.add.reduceat(found, first) - starting[first] + ended
             hashes = np.concatenate([_hashes(t) for t in texts])
             place = np.searchsorted(known, hashes)
-            by_share = np.where(known[place] == hashes, shares[place], -np.inf)
-            return np.logaddexp(np.log(BY_SHARE) + by_share, np.log(1 - BY_SHARE) + by_model)
+            rare = known[place] != hashes
+            mixed = np.logaddexp(np.log(BY_SHARE) + shares[place], np.log(1 - BY_SHARE) + by_model)
+            return hashes, rare, by_model, np.where(rare, 0, mixed)
 
         def score(texts: list[str | None]) -> tuple[None, list[pa.Array]]:
-            totals = [np.zeros(0)]
+            totals, words_left, models_left, n_left = [np.zeros(0)], [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(1, np.int64)]
             for at in range(0, len(texts), 64):
                 words = [_words(text) for text in texts[at:at + 64]]
                 firsts = np.cumsum([0, *(len(w) + 1 for w in words[:-1])])
-                totals.append(np.add.reduceat(of_words(words), firsts))
-            return None, [pa.array(np.concatenate(totals) / np.log(10))]
+                hashes, rare, by_model, mixed = of_words(words)
+                totals.append(np.add.reduceat(mixed, firsts))
+                words_left.append(hashes[rare])
+                models_left.append(by_model[rare])
+                n_left.append(np.add.reduceat(rare.astype(np.int64), firsts))
+            ends = pa.array(np.cumsum(np.concatenate(n_left)), pa.int32())
+            return None, [pa.array(np.concatenate(totals)), *(
+                pa.ListArray.from_arrays(ends, pa.array(np.concatenate(left))) for left in (words_left, models_left))]
 
         return score
 
-    return map_texts(docs, keep, text, "score double", start)
+    made = map_texts(docs, keep, text, "common_part double, rare array<bigint>, by_model array<double>", start)
+    scored = made.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    total = counts.agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
+    rare = scored.select("row", F.explode(F.arrays_zip("rare", "by_model")).alias("w")).select("row", F.col("w.rare").alias("word"), "w.by_model")
+    by_model, by_share = F.col("by_model") + math.log(1 - BY_SHARE), F.log(F.col("c") * (BY_SHARE / max(total, 1)))
+    # The log of the sum of both, without leaving the range of numbers.
+    mixed = F.greatest(by_model, by_share) + F.log1p(F.exp(-F.abs(by_model - by_share)))
+    sums = rare.join(counts, "word", "left").groupBy("row").agg(F.sum(F.coalesce(mixed, by_model)).alias("rare_part"))
+    return scored.join(sums, "row", "left").select(
+        *keep, ((F.col("common_part") + F.coalesce("rare_part", F.lit(0.0))) / math.log(10)).alias("score")
+    )
 
 
 def score_documents(docs: DataFrame, training: Column, ranks_file: str) -> DataFrame:
@@ -252,5 +273,5 @@ def score_documents(docs: DataFrame, training: Column, ranks_file: str) -> DataF
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"), (~training).alias("held_out"))
     used, counts = count_words(keyed, ~F.col("held_out"))
     model = fit_model(keyed.where("NOT held_out"), ranks_file)
-    scored = with_model_score(keyed, model, common_words(counts), ranks_file, ["doc_id", "key", "held_out"])
+    scored = with_model_score(keyed, model, counts, ranks_file, ["doc_id", "key", "held_out"])
     return scored.join(word_scores(used, counts), "key").drop("key")

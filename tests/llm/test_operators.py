@@ -239,3 +239,17 @@ def test_followers_are_counted_in_all_texts(spark):
     the, river = (model.kind[language_model._subwords([w], RANKS)[0]] for w in (b"the", b"river"))
     seen = 24 * 33_000
     assert np.isclose(1 - np.exp(model.follows[the, river].astype(float)), attention.SMOOTHING * 2 / 3 / seen, rtol=0.05)
+
+
+@pytest.mark.skipif(not os.path.exists(RANKS), reason="no vocabulary file")
+def test_rare_words_keep_their_share(spark):
+    # One word in two million, seen twice, and one never seen.
+    rows = [(1, "river " * 4_000_000), (2, "heron"), (3, "heron"), (4, "heronry")]
+    frame = spark.createDataFrame(rows, "key long, text string")
+    used, counts = language_model.count_words(frame, F.col("key") < 4)
+    model = attention.untrained(np.ones(language_model.load_tokenizer(RANKS).size + 1), language_model._word_starts(RANKS))
+    short = frame.where("key > 1")
+    got, all_common = ({r.key: r.score for r in language_model.with_model_score(short, model, counts, RANKS, ["key"], most=most).collect()}
+                       for most in (1_000_000, 10**9))
+    assert got.keys() == {2, 3, 4} and all(np.isclose(got[k], all_common[k]) for k in got)
+    assert got[2] == got[3] > got[4]
