@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import decontamination, language_model, licenses, packing, quality, shards, simhash, toxicity, warc
+from staylens.llm import (
+    decontamination, language_model, licenses, packing, quality, sentence_pieces, shards, simhash, toxicity, vector_codes, warc,
+)
+from staylens.llm.joins import broadcast_if_small
 from staylens.sources import read_table
 
 
@@ -101,3 +104,25 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "documents"), ~toxicity.held_out(folds=5), _ranks_file()
     )
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the number and digest of its SentencePiece ids, and the digest of the text they decode to."""
+    model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = sentence_pieces.encode_texts(read_table(spark, tables_dir, "documents"), model_file, ["doc_id"])
+    return sentence_pieces.decode_ids(encoded, model_file).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vector: its code, what the code loses, and that loss summed over all vectors with its label."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    books = vector_codes.fit_codebooks(vectors)
+    coded = vector_codes.with_codes(vectors, books, ["vec_id", "label"]).checkpoint()
+    sums = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")).checkpoint()
+    return coded.join(broadcast_if_small(sums), F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(vector_codes.digest(books)).alias("codebooks_sha256"),
+    )
