@@ -15,6 +15,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -116,7 +117,9 @@ def decode_ids(encoded: DataFrame, model_file: str, made: str = "decoded") -> Da
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_model(model_file)
         for batch in batches:
-            texts = [model.decode(ids.as_py() or []) for ids in batch.column(batch.num_columns - 1)]
+            lists = batch.column(batch.num_columns - 1)
+            ids, ends = lists.flatten().to_numpy(), np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
+            texts = [model.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
 
     others = [c for c in encoded.columns if c != "ids"]

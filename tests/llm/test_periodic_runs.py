@@ -64,7 +64,7 @@ def test_long_runs_are_found_in_good_time():
 
 def test_texts_collapse_to_one_period(spark):
     chant = "row row row your boat " * 6
-    texts = [None, "", " \n", "no repeats here", f"sing\t{chant}gently", "x " * 23, "x " * 24, "é ß " * 30, "y" * 100_000]
+    texts = [None, "", " \n", "no repeats here", f"sing\t{chant}gently", "x " * 23, "x " * 24, "é\u00a0ß " * 30, "y" * 100_000]
     frame = spark.createDataFrame([*enumerate(texts), (4, texts[4]), (None, texts[6])], "doc_id long, text string")
     frame = frame.selectExpr("*", "1 AS start", "'clash' AS runs")
     rows = periodic_runs.with_runs(frame, ["doc_id"]).collect()
@@ -73,7 +73,7 @@ def test_texts_collapse_to_one_period(spark):
     assert got[0] == got[1] == got[2] == ([], "") and got[3] == ([], "no repeats here")
     assert got[4] == ([(1, 30, 5)], "sing row row row your boat gently")
     assert got[5] == ([], " ".join("x" * 23)) and got[6] == got[None] == ([(0, 24, 1)], "x")
-    assert got[7] == ([(0, 30, 1)], "é ß") and got[8] == ([], texts[8])
+    assert got[7] == ([(0, 30, 1)], "é\u00a0ß") and got[8] == ([], texts[8])
     assert periodic_runs.with_runs(frame.limit(0), ["doc_id"]).count() == 0
     digests = {row.doc_id: row for row in periodic_runs.digest_runs(frame).collect()}
     assert (digests[4].n_runs, digests[4].start, digests[4].length, digests[4].period, digests[4].exponent_milli) == (1, 1, 30, 5, 6000)
