@@ -17,6 +17,9 @@ INT_TEXT_PATTERN = r"\A[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*\z"
 # Booking numbers: unsigned ASCII digits with the same padding rule.
 BOOKING_NUMBER_PATTERN = r"\A[\x00-\x20]*([0-9]+)[\x00-\x20]*\z"
 
+# Decimal numbers: optional sign, digits with at most one point, optional exponent, same padding.
+DOUBLE_TEXT_PATTERN = r"\A[\x00-\x20]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)[\x00-\x20]*\z"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -28,6 +31,12 @@ def parse_int32(text: Column | str) -> Column:
     return F.when(digits != "", digits.try_cast("int"))
 
 
+def parse_double(text: Column | str) -> Column:
+    """Parsed decimal number, or null when the text is null or invalid ('NaN', '1,5' and '0x1F' are)."""
+    digits = F.regexp_extract(_col(text), DOUBLE_TEXT_PATTERN, 1)
+    return F.when(digits != "", digits.try_cast("double"))
+
+
 def int_field_error(text: Column | str, field: str) -> Column:
     """Validation message for one field, or null when the field is valid.
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.calendar import hour_start
 from staylens.functions.measures import hours_between
 
 # Status labels of the change log, as stored, with their output column names.
@@ -106,14 +105,6 @@ def status_snapshot_mismatch(changes: DataFrame, bookings: DataFrame) -> DataFra
     )
 
 
-def hourly_status_counts(changes: DataFrame) -> DataFrame:
-    """Distinct changes per status in one-hour event-time windows."""
-    distinct = distinct_changes(changes, "status", "changed_at")
-    return distinct.groupBy(
-        hour_start("changed_at").alias("window_start"), "status"
-    ).agg(F.count(F.lit(1)).alias("changes"))
-
-
 def cancellations_by_hotel_day(changes: DataFrame, bookings: DataFrame) -> DataFrame:
     """Distinct cancelled bookings per hotel and day of the cancelling change.
 

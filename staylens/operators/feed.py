@@ -42,11 +42,6 @@ INGESTED_COLUMNS = (
 )
 
 
-def ingest_feed_lines(feed: DataFrame) -> DataFrame:
-    """Typed feed lines, once per file line, with validation outcome."""
-    return checked_feed_lines(first_copy_per_line(feed)).select(*INGESTED_COLUMNS)
-
-
 def feed_booking_updates(feed: DataFrame) -> DataFrame:
     """Valid feed rows naming a booking: the latest received row per booking
     (ties: larger feed_row_id) as (booking_id, is_canceled, lead_time,

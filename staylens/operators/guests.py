@@ -153,9 +153,7 @@ def guest_country_mismatch(bookings: DataFrame, guests: DataFrame) -> DataFrame:
     per_guest = bookings.groupBy("guest_id", normalise_code("country").alias("country")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    home = guests.where(F.col("home_country").isNotNull()).select(
-        "guest_id", F.upper(F.trim("home_country")).alias("home_country")
-    )
+    home = guests.select("guest_id", normalise_code("home_country").alias("home_country")).where("home_country IS NOT NULL")
     joined = per_guest.join(home, "guest_id", "inner")
     differs = ~F.coalesce(F.col("country") == F.col("home_country"), F.lit(False))
     return (

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import changelog
-from staylens.sources.tables import path_exists, read_table
+from staylens.operators import changelog, history
+from staylens.sources.tables import path_exists, read_table, work_dir
 
 
 def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,8 +35,20 @@ def status_snapshot_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def booking_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history table of the whole change log, written under the session's shared work folder and read back."""
+    return update_status_history(spark, _changes(spark, tables_dir), f"{work_dir(spark, 'status-history')}/history")
+
+
 # --- SQL statement of the jobs above (tables registered as views) ----------
 
+BOOKING_STATUS_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT change_id, booking_id, status, changed_at FROM booking_status_changes)
+SELECT change_id, booking_id, status, changed_at AS valid_from, lead(changed_at) OVER w AS valid_to,
+       lead(change_id) OVER w IS NULL AS is_current
+FROM d WINDOW w AS (PARTITION BY booking_id ORDER BY changed_at, change_id)
+"""
+
 BOOKING_STATUS_MERGE_SQL = """
 WITH d AS (SELECT DISTINCT change_id, booking_id, status, changed_at FROM booking_status_changes)
 SELECT booking_id, arg_max(status, (changed_at, change_id)) AS status, max(changed_at) AS last_changed_at,
@@ -97,3 +109,27 @@ def apply_status_changes(
         current = changelog.current_status(all_changes.where(F.lit(False)))
     changelog.merge_current_status(current, batch, all_changes).write.mode("overwrite").parquet(output_table)
     return spark.read.parquet(output_table)
+
+
+def update_status_history(
+    spark: SparkSession, changes: DataFrame, history_table: str, bookings_per_part: int = 1_000_000
+) -> DataFrame:
+    """Bring the history table at `history_table` up to date with a batch of changes, and return it.
+
+    The table is parted by booking number. Only parts that the batch touches
+    are read and replaced, and in these only the bookings that it names are
+    done again: late changes correct the periods stored before, and a batch
+    applied twice changes nothing. Where there is no table yet, one is made.
+    """
+    part = F.floor(F.col("booking_id") / bookings_per_part).alias("part")
+    if path_exists(spark, history_table):
+        parts = changes.select(part).distinct()
+        stored = spark.read.parquet(history_table).join(parts, "part", "left_semi").drop("part")
+        merged = history.merge_history(stored, changes)
+    else:
+        merged = history.status_history(changes)
+    (
+        merged.select("*", part).hint("rebalance", "part").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(history_table)
+    )
+    return spark.read.parquet(history_table).drop("part")

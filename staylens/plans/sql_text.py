@@ -15,6 +15,12 @@ def parse_int_sql(col: str) -> str:
     )
 
 
+def parse_double_sql(col: str) -> str:
+    """Decimal number with the same padding, else null."""
+    number = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+    return f"TRY_CAST(NULLIF(regexp_extract({col}, '^[\\x00-\\x20]*({number})[\\x00-\\x20]*$', 1), '') AS DOUBLE)"
+
+
 def int_error_sql(col: str, field: str) -> str:
     """The validation message of one field, or null when it is valid."""
     return (

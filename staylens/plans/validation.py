@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.operators import segments, validation
-from staylens.plans.sql_text import CHECKED_FEED_SQL, LEAD_BUCKET_SQL, REQUIRED, int_error_sql, parse_int_sql
-from staylens.sources.files import write_text_lines
+from staylens.operators import records, segments, validation
+from staylens.plans.sql_text import (
+    CHECKED_FEED_SQL, GUESTS_SQL, LEAD_BUCKET_SQL, REQUIRED, int_error_sql, parse_double_sql, parse_int_sql,
+)
+from staylens.sources.files import read_csv_text, write_text_lines
 from staylens.sources.tables import read_table, work_dir
 
 
@@ -96,16 +99,17 @@ class AuditResult(NamedTuple):
 
 
 def run_feed_validation_audit(
-    spark: SparkSession, feed: DataFrame, valid_path: str, audit_path: str
+    spark: SparkSession, feed: DataFrame, valid_path: str, audit_path: str, keep: Sequence[str] = ("feed_row_id",)
 ) -> AuditResult:
     """Validate every feed row; write valid bookings (Parquet, repeats kept)
     and the audit text (one line per rejected row, replacing earlier output,
     written even when empty); report both counts.
 
     The checked rows are computed once and kept for the two writes and the
-    counts; they are released before returning.
+    counts; they are released before returning. The result's rows have the
+    columns `keep` of the feed, where it has them.
     """
-    keep = [c for c in feed.columns if c == "feed_row_id"]
+    keep = [c for c in keep if c in feed.columns]
     checked = validation.validate_bookings(feed, keep=keep).persist()
     try:
         checked.where(F.col("errors").isNull()).select(
@@ -129,6 +133,37 @@ def audit_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def partner_csv_audit(spark: SparkSession, csv_path: str, valid_path: str, audit_path: str) -> AuditResult:
+    """Audit the CSV files at `csv_path` as `run_feed_validation_audit` does a table.
+
+    Every field is read as text, so a stray value rejects its own record and
+    no other. Rows of the result name their `feed_row_id` and `file_name`, if
+    the files do.
+    """
+    return run_feed_validation_audit(
+        spark, read_csv_text(spark, csv_path), valid_path, audit_path, keep=("feed_row_id", "file_name")
+    )
+
+
+def run_wide_booking_load(spark: SparkSession, feed: DataFrame, booking_table: str, quarantine: str) -> DataFrame:
+    """Load raw rows into the typed table at `booking_table`; return every row as read.
+
+    Rejected rows go to the table at `quarantine` as they came, with their
+    errors, so that they can be mended and loaded again. Reading a row is
+    cheaper than keeping it, so both tables are written straight from the feed.
+    """
+    rows = records.booking_records(feed.withColumn("__raw", F.struct("*")), keep=["feed_row_id", "__raw"])
+    rows.where("errors IS NULL").drop("__raw", "errors").write.mode("overwrite").parquet(booking_table)
+    rows.where("errors IS NOT NULL").select("__raw.*", "errors").write.mode("overwrite").parquet(quarantine)
+    return rows.drop("__raw")
+
+
+def wide_booking_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feed row as a full booking record with its errors; both tables lie under the session's shared work folder."""
+    root = work_dir(spark, "booking-load")
+    return run_wide_booking_load(spark, _feed(spark, tables_dir), f"{root}/bookings", f"{root}/quarantine")
+
+
 def feed_validation_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed row: parsed is_canceled and lead_time, total nights and errors."""
     return checked_feed(spark, tables_dir)
@@ -184,3 +219,21 @@ CANCEL_RATE_BY_BUCKET_VALIDATED_SQL = f"""
 SELECT {LEAD_BUCKET_SQL} AS lead_time_bucket, count(*) AS bookings, avg(is_canceled) AS cancel_rate
 FROM ({VALID_BOOKINGS_SQL}) GROUP BY 1
 """
+PARSED_SQL = {"string": str, "int": parse_int_sql, "double": parse_double_sql}
+
+
+def _record_error_sql(field: str, kind: str) -> str:
+    missing = "NULL" if field in records.MAY_BE_MISSING else f"'{field}: null'"
+    return (f"CASE WHEN t_{field} IS NULL THEN {missing} "
+            f"WHEN {field} IS NULL THEN '{field}: invalid {kind} ''' || t_{field} || '''' END")
+
+
+WIDE_BOOKING_LOAD_SQL = f"""
+WITH t AS (SELECT feed_row_id, {", ".join(f"{f} AS t_{f}" for f, _ in records.RECORD_FIELDS)} FROM booking_feed),
+v AS (SELECT *, {", ".join(f"{PARSED_SQL[kind](f't_{f}')} AS {f}" for f, kind in records.RECORD_FIELDS)} FROM t)
+SELECT feed_row_id, {", ".join(f for f, _ in records.RECORD_FIELDS)},
+       CAST(stays_in_weekend_nights AS BIGINT) + stays_in_week_nights AS total_nights,
+       CASE WHEN t_children IS NULL OR children IS NOT NULL THEN {GUESTS_SQL} END AS total_guests,
+       NULLIF(concat_ws('; ', {", ".join(_record_error_sql(f, kind) for f, kind in records.RECORD_FIELDS)}), '') AS errors
+FROM v
+"""

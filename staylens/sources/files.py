@@ -42,6 +42,7 @@ def read_csv_text(
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("multiLine", "true")
+        .option("escape", "\"")
     )
     for key, value in options.items():
         reader = reader.option(key, value)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from staylens.plans import cancellation, changelog, feed, profiling, report, stays, validation
+from staylens.plans import cancellation, changelog, feed, profiling, report, stays, study, validation
 from staylens.streaming import tables as streams
 from tests.compare import assert_same_rows, run_sql
 
@@ -69,6 +69,12 @@ CASES = [
     (profiling.categorical_value_counts, profiling.CATEGORICAL_VALUE_COUNTS_SQL),
     (report.sparse_column_cleanup, report.SPARSE_COLUMN_CLEANUP_SQL),
     (report.cancellation_report, report.CANCELLATION_REPORT_SQL),
+    (study.net_cancellation_loss, study.NET_CANCELLATION_LOSS_SQL),
+    (study.cancellation_survival, study.CANCELLATION_SURVIVAL_SQL),
+    (study.booking_pace, study.BOOKING_PACE_SQL),
+    (study.cancel_rate_by_hotel_type_year, study.CANCEL_RATE_BY_HOTEL_TYPE_YEAR_SQL),
+    (changelog.booking_status_history, changelog.BOOKING_STATUS_HISTORY_SQL),
+    (validation.wide_booking_load, validation.WIDE_BOOKING_LOAD_SQL),
     (changelog.booking_status_merge, changelog.BOOKING_STATUS_MERGE_SQL),
     (changelog.cancellation_latency, changelog.CANCELLATION_LATENCY_SQL),
     (changelog.daily_status_funnel, changelog.DAILY_STATUS_FUNNEL_SQL),
