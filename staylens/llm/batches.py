@@ -21,7 +21,8 @@ def map_texts(docs: DataFrame, keep: list[str], text: str, made: str,
 
     def batches(given: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_texts = start()
-        for batch in given:
+        # Texts are taken some at a time, as each may be long.
+        for batch in (whole.slice(at, 1000) for whole in given for at in range(0, max(len(whole), 1), 1000)):
             rows, columns = of_texts(batch.column(batch.num_columns - 1).to_pylist())
             kept = batch.columns[:-1]
             if rows is not None:

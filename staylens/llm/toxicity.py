@@ -15,7 +15,7 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,7 +43,7 @@ SUSPICIOUS = re.compile(r"[^\W\d_][\d@$!|+(€*#]|[\d@$!|+(€*#][^\W\d_]|([^\W\
 DECORATION = re.compile(r"^[^\w$@!]+|\W+$")
 SPACED = re.compile(r"(?<!\S)(?:\S[ ._\-]){2,}\S(?!\S)")
 SUBSTITUTED, DROPPED = math.log(0.05), math.log(0.2)
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 60_000
 MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1, 0xD3A2646D)
 
 
@@ -55,6 +55,21 @@ def _code_table() -> np.ndarray:
     return table
 
 
+def _pieces(texts: Iterable[str | None], size: int = 100_000) -> Iterator[str]:
+    """All texts, two spaces around each, in pieces of about `size` characters that share two with the next."""
+    waiting, n = ["  "], 0
+    for text in texts:
+        for at in range(0, len(text or ""), size):
+            waiting.append(text[at:at + size])
+            n += size if len(text) > at + size else len(text) - at
+            if n >= size:
+                piece = "".join(waiting)
+                yield piece
+                waiting, n = [piece[-2:]], 0
+        waiting.append("  ")
+    yield "".join(waiting)
+
+
 def count_characters(docs: DataFrame, text: str = "text") -> np.ndarray:
     """Log probability of each character after any two others, over all words of all documents.
 
@@ -64,11 +79,10 @@ def count_characters(docs: DataFrame, text: str = "text") -> np.ndarray:
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table, totals = _code_table(), np.zeros(KINDS**3, dtype=np.int64)
         for frame in frames:
-            for start in range(0, len(frame), 1000):
-                joined = "  ".join(frame["text"][start:start + 1000].fillna(""))
-                points = np.frombuffer(f"  {joined}  ".encode("utf-32-le", "replace"), dtype="<u4")
+            for piece in _pieces(frame["text"]):
+                points = np.frombuffer(piece.encode("utf-32-le", "replace"), dtype="<u4")
                 codes = table[np.minimum(points, 0x180)]
-                totals += np.bincount((codes[:-2] * KINDS + codes[1:-1]) * KINDS + codes[2:], minlength=KINDS**3)
+                np.add.at(totals, (codes[:-2] * KINDS + codes[1:-1]) * KINDS + codes[2:], 1)
         seen = np.flatnonzero(totals)
         yield pd.DataFrame({"triple": seen, "n": totals[seen]})
 
@@ -184,7 +198,7 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", label
             found = [restored_words(t, characters, known) for t in frame["text"]]
             likeness = np.array([_likeness(w) for w in found], dtype=np.int64).reshape(-1, 3)
             yield pd.DataFrame({
-                "toxic": frame["toxic"], "words": [" ".join(w) for w in found],
+                "toxic": frame["toxic"], "words": [" ".join(sorted(w)) for w in found],
                 "like_0": likeness[:, 0], "like_1": likeness[:, 1], "like_2": likeness[:, 2],
             })
 
@@ -192,7 +206,11 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", label
         words, "toxic int, words string, like_0 bigint, like_1 bigint, like_2 bigint"
     )
     # Words that one much-copied text happens to use would pass for telling ones.
-    restored = restored.dropDuplicates(["like_0"]).dropDuplicates(["like_1"]).dropDuplicates(["like_2"]).checkpoint()
+    for key in ("like_0", "like_1", "like_2"):
+        # Whichever comes first in order, so that the outcome is the same in every run.
+        first = F.min(F.struct("toxic", "words", "like_0", "like_1", "like_2")).alias("first")
+        restored = restored.groupBy(key).agg(first).select("first.*")
+    restored = restored.checkpoint()
     n_toxic, n_all = restored.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
 
     def count_parts(wanted: set[str] | None):
@@ -273,5 +291,13 @@ def learn_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """The documents that score below `threshold`, with the columns of `docs`."""
-    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))
-    return with_toxicity(rows, learn_from_labels(docs, labels), ["row"]).where(F.col("toxicity") < threshold).select("row.*")
+    model, place = learn_from_labels(docs, labels), docs.columns.index("text")
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, scores = {}, {}
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                yield part.filter(pa.array([model.score(t, known, scores) < threshold for t in part.column(place).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(kept, docs.schema)
