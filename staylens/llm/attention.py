@@ -1,11 +1,12 @@
 """A small causal self-attention model of token sequences, in numpy.
 
-One attention layer and one hidden layer correct how often tokens follow the
-one before, for the commonest tokens and two more kinds: others that start a
-word and others that don't. Within these two a token's share of the corpus
-decides. Long sequences are scored in overlapping
-windows: each window scores its second half, with the first half as context,
-so every token is scored once and never without context that exists.
+What may come next is a mixture, over a few topics, of the tokens that usually
+follow the one before there. These are plain counts of the whole corpus and
+tell all tokens apart. Attention over the tokens so far says what the topic is
+likely to be, and that is what is trained. Long
+sequences are scored in overlapping windows: each window scores its second
+half, with the first half as context, so every token is scored once and never
+without context that exists.
 """
 
 from __future__ import annotations
@@ -16,13 +17,17 @@ import numpy as np
 
 NEW = 32
 SPAN = 2 * NEW
-BATCH = 16
-# Followers that each kind is taken to have had before any were counted.
-SMOOTHING = 20
+BATCH = 64
+# Tokens that each topic and each kind of token is taken to have had before any were counted.
+SMOOTHING = 50
 # How far one step of training goes at first.
-RATE = 4e-3
-# Position j of a window is seen by the i-th scored one if it is not later.
-VISIBLE = np.arange(SPAN)[None, :] <= np.arange(NEW)[:, None] + NEW
+RATE = 5e-3
+# Attention looks back before every so many scored tokens, and at positions that are not later.
+STEP = 4
+VISIBLE = (np.arange(SPAN)[None, :] <= np.arange(NEW, SPAN, STEP)[:, None]).astype(np.float32)
+ONES = np.ones(SPAN, np.float32)
+# Exponents beyond this make numbers that are slow to work with.
+MOST = np.float32(15)
 
 
 def cut_windows(ids: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
@@ -31,121 +36,150 @@ def cut_windows(ids: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
     `first` stands before the sequence.
     """
     blocks = -(-len(ids) // NEW)
-    given = np.full((blocks + 1) * NEW, -1, dtype=np.int64)
+    given = np.full((blocks + 1) * NEW, -1, dtype=np.int32)
     given[NEW:NEW + len(ids)] = np.concatenate(([first], ids[:-1]))
-    wanted = np.full(blocks * NEW, -1, dtype=np.int64)
+    wanted = np.full(blocks * NEW, -1, dtype=np.int32)
     wanted[:len(ids)] = ids
     halves = given.reshape(-1, NEW)
     return np.concatenate((halves[:-1], halves[1:]), axis=1), wanted.reshape(-1, NEW)
 
 
 @dataclass
-class AttentionModel:
-    weights: dict[str, np.ndarray]
-    kind: np.ndarray  # of each token
-    share: np.ndarray  # natural log of each token's share of its kind
-    follows: np.ndarray  # natural log of how often kinds follow a kind
-    sums: np.ndarray  # columns that add up all kinds, and those that start a word
+class TokenCounts:
+    """How often the corpus has each token, which tokens start a word, and how tokens are told apart as neighbours.
+
+    The commonest ones are a kind of their own; of the others, those that start
+    a word are one kind and the rest another. The very commonest mark topics.
+    """
+
+    counts: np.ndarray
+    starts: np.ndarray
+    kinds: int = 512
+    topics: int = 16
+
+    def __post_init__(self) -> None:
+        common = np.argsort(-self.counts, kind="stable")
+        self.kind = np.where(self.starts, self.kinds - 1, self.kinds - 2)
+        self.kind[common[:self.kinds - 2]] = np.arange(min(self.kinds - 2, len(common)))
+        self.usual = self.counts[common[:self.topics]] / max(self.counts.sum(), 1) + 1e-9
 
     def pairs(self, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """The place of each token's kind after that of the one before in a table of all pairs of kinds."""
-        return self.kind[before] * len(self.sums) + self.kind[tokens]
+        """The place of each token's kind after that of the one before among all pairs of kinds."""
+        return self.kind[before] * self.kinds + self.kind[tokens]
+
+    def topic(self, ids: np.ndarray) -> int:
+        """Which of the commonest tokens stands out most in a sequence."""
+        kinds = self.kind[ids]
+        n = np.bincount(kinds[kinds < self.topics], minlength=self.topics)[:self.topics]
+        return int((n * np.log((n + 1e-9) / (len(ids) * self.usual))).argmax())
 
-    def learn_followers(self, counts: np.ndarray) -> None:
-        """Takes how often each pair of kinds was seen, in the order of `pairs`."""
-        counts = counts.reshape(self.follows.shape)
-        usual = SMOOTHING * np.exp(self.follows.astype(np.float64))
-        self.follows = np.log((counts + usual) / (counts.sum(1, keepdims=True) + SMOOTHING)).astype(np.float32)
+
+@dataclass
+class AttentionModel:
+    weights: dict[str, np.ndarray]
+    tokens: TokenCounts
+    signs: np.ndarray  # (tokens, topics): what a token tells about the topic
+    share: np.ndarray  # (tokens, topics): of each token among its kind
+    follows: np.ndarray  # (pairs of kinds, topics): chance of the second kind after the first
 
     def _forward(self, given: np.ndarray) -> dict[str, np.ndarray]:
-        w, there = self.weights, given >= 0
-        x = w["tokens"][self.kind[given]] + w["places"]
-        late = x[:, NEW:]
-        q, k, v = late @ w["query"], x @ w["key"], x @ w["value"]
-        scores = q @ k.transpose(0, 2, 1) / np.float32(np.sqrt(q.shape[-1]))
-        scores = np.where(VISIBLE & there[:, None, :], scores, np.float32(-1e9))
-        scores = np.exp(scores - scores.max(-1, keepdims=True))
-        seen = scores / scores.sum(-1, keepdims=True)
-        mixed = seen @ v
-        h = late + mixed @ w["mix"] + x[:, NEW - 1:-1] @ w["before"]
+        w = self.weights
+        # The last row of `signs` is empty, for where there is no token.
+        signs = np.take(self.signs, given, axis=0)
+        x = signs @ w["signs"] + w["places"]
+        late = x[:, NEW::STEP]
+        # Keys and values are left to the few positions that look back, which comes to the same.
+        q = late @ w["look"]
+        seen = np.exp(np.clip(q @ x.transpose(0, 2, 1), -MOST, MOST)) * VISIBLE
+        seen /= (seen @ ONES)[..., None]
+        mixed = seen @ x
+        h = late + mixed @ w["value"]
         hidden = np.maximum(h @ w["in"] + w["in_bias"], 0)
-        out = h + hidden @ w["out"]
-        return {"x": x, "q": q, "k": k, "v": v, "seen": seen, "mixed": mixed, "h": h, "hidden": hidden, "out": out}
-
-    def log_probabilities(self, given: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Natural log probabilities of each wanted token, and of any token there that starts a word; 0 where none is wanted."""
-        found, starts = np.zeros(wanted.shape), np.zeros(wanted.shape)
-        by_kind = self.weights["kinds"]
-        # Keeps exponentials finite whatever the weights are.
-        most = 80 / np.abs(by_kind).sum(0).max()
-        logits, usual = np.empty((2, BATCH * NEW, by_kind.shape[1]), by_kind.dtype)
+        topics = hidden @ w["out"] + h @ w["direct"] + w["bias"]
+        topics = np.exp(np.maximum(topics - topics.max(-1, keepdims=True), -2 * MOST))
+        topics /= topics.sum(-1, keepdims=True)
+        return {"signs": signs, "x": x, "q": q, "seen": seen, "mixed": mixed, "h": h, "hidden": hidden, "topics": topics}
+
+    def _chances(self, given: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """The chance of each wanted token after the one before in every topic: (windows, looks back, STEP, topics)."""
+        chances = np.take(self.follows, self.tokens.pairs(given[:, NEW:], wanted), axis=0)
+        chances *= np.take(self.share, wanted, axis=0, mode="clip")
+        return chances.reshape(len(wanted), -1, STEP, chances.shape[-1])
+
+    def log_probabilities(self, given: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Natural log probabilities of each wanted token, and of any token there that starts a word; and the topics' shares.
+
+        Both are 0 where none is wanted. Topics are told for every `STEP` tokens.
+        """
+        found, starting = np.zeros(wanted.shape), np.zeros(wanted.shape)
+        told = np.zeros((len(wanted), NEW // STEP, self.share.shape[1]), np.float32)
+        kinds, kind = self.tokens.kinds, self.tokens.kind
+        starts = np.zeros(kinds, np.float32)
+        starts[kind[self.tokens.starts]] = 1
+        starts = np.einsum("abk,b->ak", self.follows.reshape(kinds, kinds, -1), starts)
         for at in range(0, len(given), BATCH):
             before, target = given[at:at + BATCH], wanted[at:at + BATCH]
-            out = self._forward(before)["out"].reshape(target.size, -1)
-            chances = np.matmul(np.clip(out, -most, most), by_kind, out=logits[:target.size])
-            chances += np.take(self.follows, self.kind[before[:, NEW:].ravel()], axis=0, out=usual[:target.size], mode="clip")
-            chosen = chances[np.arange(target.size), self.kind[target.ravel()]].reshape(target.shape) + self.share[target]
-            sums = np.log(np.exp(chances, out=chances) @ self.sums).reshape(*target.shape, 2)
-            found[at:at + BATCH] = np.where(target >= 0, chosen - sums[..., 0], 0)
-            starts[at:at + BATCH] = np.where(target >= 0, sums[..., 1] - sums[..., 0], 0)
-        return found, starts
+            topics = told[at:at + BATCH] = self._forward(before)["topics"]
+            chance = self._chances(before, target) @ topics[..., None]
+            start = starts[kind[before[:, NEW:]]].reshape(len(target), -1, STEP, topics.shape[-1]) @ topics[..., None]
+            found[at:at + BATCH] = np.log(chance).reshape(target.shape) * (target >= 0)
+            starting[at:at + BATCH] = np.log(start).reshape(target.shape) * (target >= 0)
+        return found, starting, told
 
     def _gradients(self, given: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
-        w, f = self.weights, self._forward(given)
-        logits = f["out"] @ w["kinds"] + self.follows[self.kind[given[:, NEW:]]]
-        chances = np.exp(logits - logits.max(-1, keepdims=True))
-        d = chances / chances.sum(-1, keepdims=True)
-        there = wanted >= 0
-        np.put_along_axis(d, self.kind[wanted][..., None], np.take_along_axis(d, self.kind[wanted][..., None], -1) - 1, -1)
-        d *= there[..., None] / np.float32(max(1, there.sum()))
+        w, f, chances = self.weights, self._forward(given), self._chances(given, wanted)
+        topics, there = f["topics"], wanted >= 0
+        # What each wanted token adds: one over its chance, and nothing where none is wanted.
+        weight = there.reshape(chances.shape[:3]) / (chances @ topics[..., None])[..., 0] / np.float32(max(1, there.sum()))
+        d = topics * (there.reshape(chances.shape[:3]).sum(-1, keepdims=True) / np.float32(max(1, there.sum())) - (weight[..., None, :] @ chances)[..., 0, :])
 
         def across(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
 
-        g = {"kinds": across(f["out"], d)}
-        d_out = d @ w["kinds"].T
-        d_hidden = (d_out @ w["out"].T) * (f["hidden"] > 0)
-        g |= {"out": across(f["hidden"], d_out), "in": across(f["h"], d_hidden), "in_bias": d_hidden.sum((0, 1))}
-        d_h = d_out + d_hidden @ w["in"].T
-        g |= {"mix": across(f["mixed"], d_h), "before": across(f["x"][:, NEW - 1:-1], d_h)}
-        d_mixed = d_h @ w["mix"].T
-        d_seen = d_mixed @ f["v"].transpose(0, 2, 1)
-        d_scores = f["seen"] * (d_seen - (d_seen * f["seen"]).sum(-1, keepdims=True)) / np.float32(np.sqrt(f["q"].shape[-1]))
-        d_q, d_k, d_v = d_scores @ f["k"], d_scores.transpose(0, 2, 1) @ f["q"], f["seen"].transpose(0, 2, 1) @ d_mixed
-        g |= {"query": across(f["x"][:, NEW:], d_q), "key": across(f["x"], d_k), "value": across(f["x"], d_v)}
-        d_x = d_k @ w["key"].T + d_v @ w["value"].T
-        d_x[:, NEW:] += d_h + d_q @ w["query"].T
-        d_x[:, NEW - 1:-1] += d_h @ w["before"].T
-        g["places"], g["tokens"] = d_x.sum(0), np.zeros_like(w["tokens"])
-        np.add.at(g["tokens"], self.kind[given].ravel(), d_x.reshape(-1, d_x.shape[-1]))
-        return g
-
-
-def untrained(counts: np.ndarray, starts: np.ndarray, kinds: int = 512, width: int = 32, seed: int = 7) -> AttentionModel:
-    """A model that has seen neither followers nor windows.
-
-    `counts` holds how often the corpus has each token, `starts` which tokens start a word.
+        g = {"out": across(f["hidden"], d), "direct": across(f["h"], d), "bias": d.sum((0, 1))}
+        d_hidden = (d @ w["out"].T) * (f["hidden"] > 0)
+        g |= {"in": across(f["h"], d_hidden), "in_bias": d_hidden.sum((0, 1))}
+        d_h = d @ w["direct"].T + d_hidden @ w["in"].T
+        g["value"] = across(f["mixed"], d_h)
+        d_mixed = d_h @ w["value"].T
+        d_seen = d_mixed @ f["x"].transpose(0, 2, 1)
+        d_scores = f["seen"] * (d_seen - (f["mixed"] * d_mixed).sum(-1, keepdims=True))
+        d_q = d_scores @ f["x"]
+        g["look"] = across(f["x"][:, NEW::STEP], d_q)
+        d_x = d_scores.transpose(0, 2, 1) @ f["q"] + f["seen"].transpose(0, 2, 1) @ d_mixed
+        d_x[:, NEW::STEP] += d_h + d_q @ w["look"].T
+        return g | {"places": d_x.sum(0), "signs": across(f["signs"], d_x)}
+
+
+def untrained(tokens: TokenCounts, company: np.ndarray, followers: np.ndarray, width: int = 16, seed: int = 7) -> AttentionModel:
+    """A model that knows the counts but has seen no windows.
+
+    `company` holds how often each token stands in sequences of each topic,
+    `followers` how often each pair of kinds does.
     """
+    usual = ((tokens.counts + 0.5) / (tokens.counts + 0.5).sum())[:, None]
+    company = company.reshape(-1, tokens.topics)
+    by_topic = (company + SMOOTHING * usual) / (company.sum(0) + SMOOTHING)
+    signs = np.clip(np.log(by_topic / usual), -4, 4)
+    per_kind = np.zeros((tokens.kinds, tokens.topics)) + 1e-30
+    np.add.at(per_kind, tokens.kind, by_topic)
+    # Rare followers are judged by all topics, and what was never seen by how common it is.
+    followers = followers.reshape(tokens.kinds, tokens.kinds, tokens.topics)
+    overall = followers.sum(2)
+    overall = (overall + SMOOTHING * per_kind.mean(1)) / (overall.sum(1, keepdims=True) + SMOOTHING)
+    follows = (followers + SMOOTHING * overall[..., None]) / (followers.sum(1, keepdims=True) + SMOOTHING)
     rng = np.random.default_rng(seed)
-    kind = np.where(starts, kinds - 1, kinds - 2)
-    common = np.argsort(-counts, kind="stable")[:kinds - 2]
-    kind[common] = np.arange(len(common))
-    per_kind = np.bincount(kind, counts + 0.5, kinds) + 1e-9
-    share = np.log((counts + 0.5) / per_kind[kind])
-    sums = np.ones((kinds, 2), np.float32)
-    sums[:, 1] = np.append(starts[common], np.zeros(kinds - len(common)))
-    sums[kinds - 1, 1] = 1
-    follows = np.tile(np.log(per_kind / per_kind.sum()).astype(np.float32), (kinds, 1))
 
     def start(*shape: int) -> np.ndarray:
         return (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
 
+    n = tokens.topics
     return AttentionModel({
-        "tokens": start(kinds, width) * np.float32(np.sqrt(kinds) / 2), "places": start(SPAN, width) * np.float32(0.1),
-        "query": start(width, width), "key": start(width, width), "value": start(width, width), "mix": start(width, width) * np.float32(0.1),
-        "before": start(width, width), "in": start(width, 2 * width), "in_bias": np.zeros(2 * width, np.float32), "out": start(2 * width, width) * np.float32(0.1),
-        "kinds": start(width, kinds) * np.float32(0.1),
-    }, kind, share, follows, sums)
+        "signs": start(n, width), "places": start(SPAN, width) * np.float32(0.1),
+        "look": start(width, width) * np.float32(0.1), "value": start(width, width),
+        "in": start(width, 2 * width), "in_bias": np.zeros(2 * width, np.float32), "out": start(2 * width, n) * np.float32(0.1),
+        "direct": start(width, n) * np.float32(0.1), "bias": np.zeros(n, np.float32),
+    }, tokens, np.append(signs, np.zeros((1, n)), axis=0).astype(np.float32), (by_topic / per_kind[tokens.kind]).astype(np.float32), follows.reshape(-1, n).astype(np.float32))
 
 
 class Adam:
@@ -158,22 +192,9 @@ class Adam:
 
     def step(self, given: np.ndarray, wanted: np.ndarray, rate: float) -> None:
         self.steps += 1
-        slower = np.float32(rate * min(1, self.steps / 50))
+        slower = np.float32(rate * min(1, self.steps / 20))
         for name, g in self.model._gradients(given, wanted).items():
             self.first[name] = np.float32(0.9) * self.first[name] + np.float32(0.1) * g
             self.second[name] = np.float32(0.98) * self.second[name] + np.float32(0.02) * g * g
             self.model.weights[name] -= slower * self.first[name] / np.float32(1 - 0.9**self.steps) / (
                 np.sqrt(self.second[name] / np.float32(1 - 0.98**self.steps)) + np.float32(1e-8))
-
-
-def train(given: np.ndarray, wanted: np.ndarray, counts: np.ndarray, starts: np.ndarray, kinds: int = 512, width: int = 32,
-          steps: int = 1600, rate: float = RATE, seed: int = 7) -> AttentionModel:
-    """A model of windows that fit into memory, with their followers."""
-    model = untrained(counts, starts, kinds, width, seed)
-    there = wanted >= 0
-    model.learn_followers(np.bincount(model.pairs(given[:, NEW:][there], wanted[there]), minlength=kinds * kinds))
-    rng, adam = np.random.default_rng(seed), Adam(model)
-    for step in range(1, steps + 1 if len(given) else 1):
-        chosen = rng.integers(0, len(given), 64)
-        adam.step(given[chosen], wanted[chosen], rate * (1 - step / (steps + 1)))
-    return model

@@ -1,57 +1,44 @@
 """How likely texts are, by word frequencies and by an attention model of subwords.
 
 Texts are lower-cased (A-Z) and split at ASCII white space; an end follows
-the last word. Word, subword and follower counts cover every training document,
-and the attention model is fitted to all of their windows, by many tasks at a
-time. It then scores every document as a whole, each word weighed with its
-share of all words.
+the last word. Every text is turned into subword ids once, and all else works on
+these. Words, subwords and their followers are counted in every training
+document, and the attention model is fitted to all of their windows, by many
+tasks at a time. It then scores every document as a whole. What it finds out
+about the topic also tells how common whole words are there.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.attention import NEW, RATE, Adam, AttentionModel, cut_windows, untrained
+from staylens.llm.attention import NEW, RATE, STEP, Adam, AttentionModel, TokenCounts, cut_windows, untrained
 from staylens.llm.batches import map_texts
 from staylens.llm.tokens import load_tokenizer
 
-# No word hashes like the end but by accident of one in 2^64.
-END = -1
-# How far a word's share of the corpus, and not the attention model, tells its probability.
-BY_SHARE = 0.35
+# How far a word's share of the corpus, and not its subwords, tells its probability.
+BY_SHARE = 0.5
+# Words that each topic is taken to have had, as common as in all, before any were counted.
+USUAL = 100
+# Tokens worked on at a time.
+BLOCK = 1 << 18
+ROUNDS = 8
 
 
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").lower().split()
-
-
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.array([*map(xxhash.xxh64_intdigest, words), END % 2**64], dtype=np.uint64).view(np.int64)
-
-
-@lru_cache(1 << 16)
-def _short_word(word: bytes, ranks_file: str) -> list[int]:
-    return load_tokenizer(ranks_file).encode(" " + word.decode())
-
-
-def _subwords(words: list[bytes], ranks_file: str) -> np.ndarray:
-    """Ids of the words, each after a space, and then the first free id as their end."""
-    ids = []
-    for word in words:
-        # Long words are rare and would fill the memory of the cache.
-        ids += (_short_word if len(word) < 50 else _short_word.__wrapped__)(word, ranks_file)
-    return np.array([*ids, load_tokenizer(ranks_file).size])
+def subword_ids(text: str | None, ranks_file: str) -> np.ndarray:
+    """Ids of the text's words, each after a space, and then the first free id as their end."""
+    tokenizer = load_tokenizer(ranks_file)
+    words = (text or "").encode("utf-8", "replace").lower().split()
+    return np.array([*tokenizer.encode((b" " + b" ".join(words)).decode() if words else ""), tokenizer.size], np.uint16)
 
 
-def _word_starts(ranks_file: str) -> np.ndarray:
+def word_starts(ranks_file: str) -> np.ndarray:
     """Which ids start a word; the end counts as one."""
     tokenizer = load_tokenizer(ranks_file)
     starts = np.zeros(tokenizer.size + 1, dtype=bool)
@@ -59,105 +46,102 @@ def _word_starts(ranks_file: str) -> np.ndarray:
     return starts
 
 
-def count_words(docs: DataFrame, training: Column, text: str = "text") -> tuple[DataFrame, DataFrame]:
-    """Words of each `key` with their number there (`n`), and of all rows where `training` holds (`c`).
+def word_hashes(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word's ids; words begin at the positions `first`."""
+    into = np.arange(len(ids)) - np.repeat(first, np.diff(np.append(first, len(ids))))
+    mixed = (ids.astype(np.uint64) + (into.astype(np.uint64) << np.uint64(17)) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return np.add.reduceat(mixed ^ (mixed >> np.uint64(29)), first).view(np.int64)
 
-    Words travel as 64-bit hashes, once per document.
-    """
-
-    def start():
-        def count(texts: list[str | None]) -> tuple[list[int], list[pa.Array]]:
-            rows, words, times = [], [], []
-            for row, text in enumerate(texts):
-                found, n = np.unique(_hashes(_words(text)), return_counts=True)
-                rows.append(np.full(len(found), row))
-                words.append(found)
-                times.append(n)
-            if not texts:
-                return [], [pa.array([], pa.int64()), pa.array([], pa.int32())]
-            return np.concatenate(rows), [pa.array(np.concatenate(words)), pa.array(np.concatenate(times), pa.int32())]
 
-        return count
+def encode_documents(docs: DataFrame, keep: list[str], ranks_file: str, text: str = "text") -> DataFrame:
+    """The columns `keep` of each document, its `ids` as 16-bit numbers, and a number `row` of its own. Checkpointed."""
 
-    used = map_texts(docs.withColumn("training", training), ["key", "training"], text, "word bigint, n int", start)
-    return used, used.where("training").groupBy("word").agg(F.sum("n").alias("c")).checkpoint()
+    def start():
+        return lambda texts: (None, [pa.array([subword_ids(t, ranks_file).tobytes() for t in texts], pa.binary())])
 
+    return map_texts(docs, keep, text, "ids binary", start).withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
-def word_scores(used: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per different `key` of `used`: `n_tokens`, `n_known`, `train_tokens`, `base_score`.
 
-    The score is the sum over words and the end of log10((c + 0.5) / (N + 0.5 (V + 1))),
-    with c the token's count, N all and V different tokens in `counts`. Words
-    meet their counts in a join that can be split where a word is common.
-    """
-    total, different = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    scored = used.select("key", "word", "n").join(counts, "word", "left").withColumn("c", F.coalesce("c", F.lit(0)))
-    # Rows with the same key are copies: each has one end, by which the sums are shared out.
-    ends = F.sum(F.when(F.col("word") == END, F.col("n")))
-    return scored.groupBy("key").agg(
-        (F.sum("n") / ends).cast("long").alias("n_tokens"),
-        (F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)) / ends).cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.sum(F.col("n") * F.log10((F.col("c") + 0.5) / F.lit(max(total + 0.5 * (different + 1), 0.5)))) / ends).alias("base_score"),
-    )
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], pa.RecordBatch]]:
+    """The ids in the last column, in lists of about BLOCK ids, with the rows that they belong to."""
+    for batch in batches:
+        sequences = [np.frombuffer(ids, np.uint16) for ids in batch.column(batch.num_columns - 1).to_pylist()]
+        ends = np.cumsum([len(ids) for ids in sequences]) // BLOCK
+        for at in np.split(np.arange(len(sequences)), np.flatnonzero(np.diff(ends)) + 1):
+            if len(at):
+                yield [sequences[i] for i in at], batch.slice(int(at[0]), len(at))
 
 
-def _table_sums(texts: DataFrame, size: int, places) -> np.ndarray:
-    """How often each of `size` places comes up in `places` of the words of all texts."""
+def table_sums(encoded: DataFrame, size: int, places: Callable[[list[np.ndarray]], np.ndarray]) -> np.ndarray:
+    """How often each of `size` places comes up in `places` of all sequences."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size, dtype=np.int64)
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                np.add.at(totals, places(_words(text)), 1)
+        for sequences, _ in _blocks(batches):
+            found, n = np.unique(places(sequences), return_counts=True)
+            totals[found] += n
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_pydict({"place": seen, "n": totals[seen]})
 
-    found = texts.mapInArrow(counted, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    found = encoded.select("ids").mapInArrow(counted, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     sums = np.zeros(size)
     sums[found["place"].to_numpy()] = found["n"].to_numpy()
     return sums
 
 
-def fit_model(docs: DataFrame, ranks_file: str, text: str = "text", rounds: int = 8, least_windows: int = 100_000) -> AttentionModel:
-    """Counts subwords and their followers in all `docs`, and trains on all of their windows.
+def _topics(tokens: TokenCounts, sequences: list[np.ndarray]) -> np.ndarray:
+    """The topic of each sequence, for every one of its ids."""
+    return np.repeat([tokens.topic(ids) for ids in sequences], [len(ids) for ids in sequences])
+
 
-    In each round every task trains a copy of the model on its share of the
-    texts, and the mean of the copies goes on. Each text takes part in one
-    round; if there are fewer than `least_windows`, in several. Without
-    documents the model knows nothing and finds all tokens alike.
+def fit_model(encoded: DataFrame, ranks_file: str, least_windows: int = 100_000) -> AttentionModel:
+    """Counts subwords and their followers in all `encoded` documents, and trains on all of their windows.
+
+    Every window is used as often as it takes to make `least_windows`, and once
+    at least. In each of `ROUNDS` rounds tasks train copies of the model on
+    their documents, and the mean of the copies goes on. A document's turns are
+    spread evenly over the rounds. Without documents all tokens are alike.
     """
     end = load_tokenizer(ranks_file).size
-    texts = docs.select(F.col(text).alias("text"))
-    counts = _table_sums(texts, end + 1, lambda words: _subwords(words, ranks_file))
-    model = untrained(counts, _word_starts(ranks_file))
+    tokens = TokenCounts(table_sums(encoded, end + 1, np.concatenate), word_starts(ranks_file))
+
+    def company(sequences: list[np.ndarray]) -> np.ndarray:
+        return np.concatenate(sequences).astype(np.int64) * tokens.topics + _topics(tokens, sequences)
 
-    def pairs(words: list[bytes]) -> np.ndarray:
-        ids = _subwords(words, ranks_file)
-        return model.pairs(np.append(end, ids[:-1]), ids)
+    def followers(sequences: list[np.ndarray]) -> np.ndarray:
+        ids = np.concatenate(sequences)
+        before = np.concatenate(([end], ids[:-1]))
+        return tokens.pairs(before, ids) * tokens.topics + _topics(tokens, sequences)
 
-    model.learn_followers(_table_sums(texts, model.follows.size, pairs))
-    if not counts.any():
+    sizes = [(end + 1) * tokens.topics, tokens.kinds**2 * tokens.topics]
+    model = untrained(tokens, *(table_sums(encoded, size, places) for size, places in zip(sizes, (company, followers))))
+    windows = tokens.counts.sum() / NEW
+    if not windows:
         return model
-    times = math.ceil(least_windows * NEW / counts.sum())
-    turns = rounds if times == 1 else min(rounds, times)
-    for turn in range(turns):
-        part = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn) if times == 1 else texts
-        _train_round(part, model, ranks_file, RATE * (1 - turn / turns), round(times / turns))
+    passes = math.ceil(least_windows / windows)
+    turn = F.pmod(F.xxhash64("row"), F.lit(ROUNDS))
+    for number in range(ROUNDS):
+        times = passes // ROUNDS + (F.pmod(F.lit(number) - turn, F.lit(ROUNDS)) < passes % ROUNDS).cast("int")
+        # Copies that see too little would pull the mean astray.
+        part = encoded.select(times.alias("times"), "ids").where("times > 0").coalesce(max(1, int(windows / 4000)))
+        _train_round(part, model, end, RATE * (1 - number / ROUNDS))
     return model
 
 
-def _train_round(texts: DataFrame, model: AttentionModel, ranks_file: str, rate: float, times: int) -> None:
+def _train_round(part: DataFrame, model: AttentionModel, end: int, rate: float) -> None:
     """Moves the weights of `model` to the mean of those that tasks reach, weighed with their windows."""
     names = list(model.weights)
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         adam, rng, n = Adam(model), np.random.default_rng(7), 0
-        for given, wanted in _window_blocks(batches, ranks_file):
-            order = rng.permutation(np.tile(np.arange(len(given)), times))
+        for sequences, rows in _blocks(batches):
+            cut = [cut_windows(ids, end) for ids in sequences]
+            given, wanted = map(np.concatenate, zip(*cut))
+            order = rng.permutation(np.repeat(np.arange(len(given)), np.repeat(rows.column(0).to_numpy(), [len(g) for g, _ in cut])))
             for at in range(0, len(order), 64):
                 adam.step(given[order[at:at + 64]], wanted[order[at:at + 64]], rate)
-            n += len(given)
+            n += len(order)
         if n:
             yield packed(n, n * np.concatenate([model.weights[name].ravel() for name in names], dtype=np.float64))
 
@@ -174,7 +158,7 @@ def _train_round(texts: DataFrame, model: AttentionModel, ranks_file: str, rate:
 
     # Tasks may be many: their weights are added up before the driver gets them.
     schema = "n bigint, weights binary"
-    rows = texts.mapInArrow(trained, schema).repartition(8).mapInArrow(added, schema).collect()
+    rows = part.mapInArrow(trained, schema).repartition(8).mapInArrow(added, schema).collect()
     if rows:
         mean = sum(np.frombuffer(row.weights) for row in rows) / sum(row.n for row in rows)
         ends = np.cumsum([model.weights[name].size for name in names])
@@ -182,96 +166,129 @@ def _train_round(texts: DataFrame, model: AttentionModel, ranks_file: str, rate:
             model.weights[name] = values.reshape(model.weights[name].shape).astype(np.float32)
 
 
-def _window_blocks(batches: Iterator[pa.RecordBatch], ranks_file: str, least: int = 16_384) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All windows of the texts, `least` or more at a time except for the last."""
-    waiting, n = [], 0
-    for batch in batches:
-        for text in batch.column(0).to_pylist():
-            waiting.append(cut_windows(_subwords(_words(text), ranks_file), load_tokenizer(ranks_file).size))
-            n += len(waiting[-1][0])
-            if n >= least:
-                yield tuple(map(np.concatenate, zip(*waiting)))
-                waiting, n = [], 0
-    if waiting:
-        yield tuple(map(np.concatenate, zip(*waiting)))
+def count_words(encoded: DataFrame, tokens: TokenCounts) -> DataFrame:
+    """How often each `word`, by its hash, stands in documents of each topic (`by_topic`), and in all (`c`). Checkpointed."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sequences, _ in _blocks(batches):
+            ids = np.concatenate(sequences)
+            first = np.flatnonzero(tokens.starts[ids])
+            words, topics = word_hashes(ids, first), _topics(tokens, sequences)[first]
+            order = np.lexsort((topics, words))
+            words, topics = words[order], topics[order]
+            new = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (topics[1:] != topics[:-1])))
+            yield pa.RecordBatch.from_pydict({"word": words[new], "topic": topics[new], "n": np.diff(np.append(new, len(words)))})
 
+    found = encoded.select("ids").mapInArrow(counted, "word bigint, topic bigint, n bigint")
+    by_topic = F.array(*[F.sum(F.when(F.col("topic") == k, F.col("n")).otherwise(0)) for k in range(tokens.topics)])
+    return found.groupBy("word").agg(F.sum("n").alias("c"), by_topic.alias("by_topic")).checkpoint()
 
-def common_words(counts: DataFrame, most: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes, in order, and natural logs of the shares of the words that make up at least 1 in `most` of all.
+
+class CommonWords:
+    """The words that make up at least 1 in `most` of all, with how common they are in each topic.
 
     There can't be more than `most` of them, however large the corpus, so every
     task can hold them. Other words must look up their counts in a join.
     """
-    total = counts.agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
-    found = counts.where(F.col("c") * most >= total).toArrow()
-    words, shares = found["word"].to_numpy(), np.log(found["c"].to_numpy() / max(total, 1))
-    order = np.argsort(words)
-    return words[order], shares[order]
-
 
-def with_model_score(docs: DataFrame, model: AttentionModel, counts: DataFrame, ranks_file: str,
-                     keep: list[str], text: str = "text", most: int = 1_000_000) -> DataFrame:
-    """The columns `keep` of each document and `score`, the log10 probability of its whole text.
-
-    A word's probability is `BY_SHARE` parts its share of the corpus and for
-    the rest that of its subwords, and of no more of them following, given the
-    text before. So the probabilities of all texts add up to one at most.
-    Only words rarer than 1 in `most` travel to meet their `counts`.
+    def __init__(self, counts: DataFrame, topics: int, most: int = 200_000) -> None:
+        total, different, by_topic = counts.agg(
+            F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1)), F.array(*[F.sum(F.col("by_topic")[k]) for k in range(topics)])
+        ).first()
+        self.total, self.different = total, different
+        found = counts.where(F.col("c") * most >= total).orderBy("word").toArrow()
+        # One more, never seen, is found for what comes after all others.
+        self.words = np.append(found["word"].to_numpy(), np.iinfo(np.int64).max)
+        self.counts = np.append(found["c"].to_numpy(), 0)
+        shares = np.array(found["by_topic"].combine_chunks().flatten(), dtype=float).reshape(-1, topics)
+        usual = self.counts[:-1, None] / max(total, 1)
+        self.per_topic = [n or 0 for n in by_topic]
+        shares = (shares + USUAL * usual) / (np.array(self.per_topic, dtype=float) + USUAL)
+        self.shares = np.append(shares, np.zeros((1, topics)), axis=0).astype(np.float32)
+
+
+def base_probability(count: Column | np.ndarray, total: int, different: int):
+    """A word's smoothed share of all: (c + 0.5) / (N + 0.5 (V + 1))."""
+    return (count + 0.5) / max(total + 0.5 * (different + 1), 0.5)
+
+
+def with_scores(encoded: DataFrame, model: AttentionModel, counts: DataFrame, keep: list[str], most: int = 200_000) -> DataFrame:
+    """The columns `keep` of each document with `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
+
+    Scores are log10 probabilities of the whole text. `base_score` adds up
+    `base_probability` of words and the end. For `score`, a word's probability is
+    `BY_SHARE` parts its share of the corpus and for the rest that of its
+    subwords, and of no more of them following, given the text before. So the
+    probabilities of all texts add up to one at most. Shares are those of the
+    topics that the model sees there. Only words rarer than 1 in `most` travel
+    to meet their `counts`, with the likeliest topic and its probability.
     """
-    common = common_words(counts, most)
-
-    def start():
-        end, starts_word = load_tokenizer(ranks_file).size, _word_starts(ranks_file)
-        # One more, with no share, is found for what comes after all others.
-        known, shares = np.append(common[0], np.iinfo(np.int64).max), np.append(common[1], -np.inf)
-
-        def of_words(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-            """Of each word: its hash, whether it is rare, and its log probability by the model and, if common, as a whole."""
-            given, wanted = (np.concatenate(side) for side in zip(*(cut_windows(_subwords(t, ranks_file), end) for t in texts)))
-            there = wanted >= 0
-            found, starting = (each[there] for each in model.log_probabilities(given, wanted))
-            first = np.flatnonzero(starts_word[wanted[there]])
-            ended = np.where(wanted[there][first] == end, 0, np.append(starting[first[1:]], 0))
-            by_model = np.add.reduceat(found, first) - starting[first] + ended
-            hashes = np.concatenate([_hashes(t) for t in texts])
-            place = np.searchsorted(known, hashes)
-            rare = known[place] != hashes
-            mixed = np.logaddexp(np.log(BY_SHARE) + shares[place], np.log(1 - BY_SHARE) + by_model)
-            return hashes, rare, by_model, np.where(rare, 0, mixed)
-
-        def score(texts: list[str | None]) -> tuple[None, list[pa.Array]]:
-            totals, words_left, models_left, n_left = [np.zeros(0)], [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(1, np.int64)]
-            for at in range(0, len(texts), 64):
-                words = [_words(text) for text in texts[at:at + 64]]
-                firsts = np.cumsum([0, *(len(w) + 1 for w in words[:-1])])
-                hashes, rare, by_model, mixed = of_words(words)
-                totals.append(np.add.reduceat(mixed, firsts))
-                words_left.append(hashes[rare])
-                models_left.append(by_model[rare])
-                n_left.append(np.add.reduceat(rare.astype(np.int64), firsts))
-            ends = pa.array(np.cumsum(np.concatenate(n_left)), pa.int32())
-            return None, [pa.array(np.concatenate(totals)), *(
-                pa.ListArray.from_arrays(ends, pa.array(np.concatenate(left))) for left in (words_left, models_left))]
-
-        return score
-
-    made = map_texts(docs, keep, text, "common_part double, rare array<bigint>, by_model array<double>", start)
-    scored = made.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    total = counts.agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "by_model")).alias("w")).select("row", F.col("w.rare").alias("word"), "w.by_model")
-    by_model, by_share = F.col("by_model") + math.log(1 - BY_SHARE), F.log(F.col("c") * (BY_SHARE / max(total, 1)))
+    common = CommonWords(counts, model.tokens.topics, most)
+    total, different = common.total, common.different
+
+    def of_words(sequences: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """Of each word: its hash, whether it is rare, its count if not, its log probability by subwords and as a whole, its topic and how likely that is."""
+        ids, end = np.concatenate(sequences), len(model.tokens.starts) - 1
+        given, wanted = map(np.concatenate, zip(*(cut_windows(s, end) for s in sequences)))
+        found, starting, topics = model.log_probabilities(given, wanted)
+        there = np.flatnonzero(wanted >= 0)
+        first = np.flatnonzero(model.tokens.starts[ids])
+        starting = starting.ravel()[there[first]]
+        # Instead of how likely a word starts, which is certain there, how likely it ends.
+        ended = np.where(ids[first] == end, 0, np.append(starting[1:], 0))
+        by_subwords = np.add.reduceat(found.ravel()[there], first) - starting + ended
+        words = word_hashes(ids, first)
+        place = np.searchsorted(common.words[:-1], words)
+        rare = common.words[place] != words
+        topics = topics.reshape(-1, topics.shape[-1])[there[first] // STEP]
+        share = np.einsum("wk,wk->w", topics, common.shares[place])
+        mixed = np.log(BY_SHARE * np.where(rare, 1, share) + (1 - BY_SHARE) * np.exp(np.maximum(by_subwords, -700)))
+        return words, rare, common.counts[place], by_subwords, mixed, topics.argmax(-1).astype(np.int8), topics.max(-1)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sequences, rows in _blocks(batches):
+            words, rare, count, by_subwords, mixed, topic, trust = of_words(sequences)
+            n = np.array([np.count_nonzero(model.tokens.starts[ids]) for ids in sequences])
+            first = np.cumsum(n) - n
+            base = np.log10(base_probability(count, total, different))
+            ends = pa.array(np.cumsum(np.append(0, np.add.reduceat(rare.astype(np.int64), first))), pa.int32())
+            yield pa.RecordBatch.from_pydict({
+                "row": rows.column(0), "n_tokens": n,
+                "base": np.add.reduceat(np.where(rare, 0, base), first), "mixed": np.add.reduceat(np.where(rare, 0, mixed), first),
+                "words": pa.ListArray.from_arrays(ends, pa.array(words[rare])),
+                "by_subwords": pa.ListArray.from_arrays(ends, pa.array(by_subwords[rare])),
+                "topic": pa.ListArray.from_arrays(ends, pa.array(topic[rare])),
+                "trust": pa.ListArray.from_arrays(ends, pa.array(trust[rare])),
+            })
+
+    made = encoded.select("row", "ids").mapInArrow(
+        scored, "row bigint, n_tokens bigint, base double, mixed double, words array<bigint>, by_subwords array<double>, "
+                "topic array<tinyint>, trust array<float>"
+    ).checkpoint()
+    rare = made.select("row", F.explode(F.arrays_zip("words", "by_subwords", "topic", "trust")).alias("w")).selectExpr(
+        "row", "w.words AS word", "w.by_subwords", "w.topic", "w.trust"
+    )
+    overall = F.col("c") / max(total, 1)
+    in_topic = (F.col("by_topic")[F.col("topic")] + USUAL * overall) / (F.array(*map(F.lit, common.per_topic))[F.col("topic")] + USUAL)
+    share = F.col("trust") * in_topic + (1 - F.col("trust")) * overall
+    by_subwords, by_share = F.col("by_subwords") + math.log(1 - BY_SHARE), F.log(share * BY_SHARE)
     # The log of the sum of both, without leaving the range of numbers.
-    mixed = F.greatest(by_model, by_share) + F.log1p(F.exp(-F.abs(by_model - by_share)))
-    sums = rare.join(counts, "word", "left").groupBy("row").agg(F.sum(F.coalesce(mixed, by_model)).alias("rare_part"))
-    return scored.join(sums, "row", "left").select(
-        *keep, ((F.col("common_part") + F.coalesce("rare_part", F.lit(0.0))) / math.log(10)).alias("score")
+    both = F.greatest(by_subwords, by_share) + F.log1p(F.exp(-F.abs(by_subwords - by_share)))
+    sums = rare.join(counts, "word", "left").groupBy("row").agg(
+        F.sum(F.coalesce(both, by_subwords)).alias("rare_mixed"), F.count_if(F.col("c").isNull()).alias("unknown"),
+        F.sum(F.log10(base_probability(F.coalesce("c", F.lit(0)), total, different))).alias("rare_base"),
+    )
+    zero = F.lit(0)
+    return encoded.select("row", *keep).join(made.select("row", "n_tokens", "base", "mixed"), "row").join(sums, "row", "left").select(
+        *keep, "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", zero)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") + F.coalesce("rare_base", zero)).alias("base_score"),
+        ((F.col("mixed") + F.coalesce("rare_mixed", zero)) / math.log(10)).alias("score"),
     )
 
 
 def score_documents(docs: DataFrame, training: Column, ranks_file: str) -> DataFrame:
-    """Per document: `doc_id`, whether it was `held_out` of training, and both scores."""
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"), (~training).alias("held_out"))
-    used, counts = count_words(keyed, ~F.col("held_out"))
-    model = fit_model(keyed.where("NOT held_out"), ranks_file)
-    scored = with_model_score(keyed, model, counts, ranks_file, ["doc_id", "key", "held_out"])
-    return scored.join(word_scores(used, counts), "key").drop("key")
+    """Per document: `doc_id`, whether it was `held_out` of training, and what `with_scores` tells."""
+    encoded = encode_documents(docs.select("doc_id", "text", (~training).alias("held_out")), ["doc_id", "held_out"], ranks_file)
+    learned = encoded.where("NOT held_out")
+    model = fit_model(learned, ranks_file)
+    return with_scores(encoded, model, count_words(learned, model.tokens), ["doc_id", "held_out"])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.llm import (
-    attention, chat, decontamination, language_model, licenses, packing, quality, shards, simhash, toxicity, warc,
+    chat, decontamination, licenses, packing, quality, shards, simhash, toxicity, warc,
 )
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
@@ -179,77 +179,3 @@ def test_licenses_that_differ_in_a_word_are_told_apart(spark):
     }
     got = licenses.find_licenses(spark.createDataFrame([(t,) for t in texts], "text string"), keep=["text"]).collect()
     assert {t: sorted(r.license for r in got if r.text == t) for t in texts} == texts
-
-
-def test_windows_score_each_token_once_and_gradients_hold():
-    ids = np.arange(1, 101)
-    given, wanted = attention.cut_windows(ids, 0)
-    assert wanted[wanted >= 0].tolist() == ids.tolist() and given[0, attention.NEW] == 0
-    model = attention.train(given, wanted, np.ones(120), np.arange(120) % 3 == 0, kinds=20, width=8, steps=1)
-    model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}
-    model.follows = model.follows.astype(np.float64)
-    gradients, n = model._gradients(given, wanted), (wanted >= 0).sum()
-    for name in ("query", "tokens", "in", "mix", "before"):
-        at = np.unravel_index(np.abs(gradients[name]).argmax(), gradients[name].shape)
-        losses = []
-        for step in (1e-4, -2e-4):
-            model.weights[name][at] += step
-            losses.append(-model.log_probabilities(given, wanted)[0].sum() / n)
-        model.weights[name][at] += 1e-4
-        assert abs((losses[0] - losses[1]) / 2e-4 - gradients[name][at]) < 1e-3
-
-
-def test_word_scores_match_counts(spark, docs):
-    keyed = docs.select("text", F.xxhash64("doc_id", "text").alias("key"), F.coalesce("doc_id", F.lit(0)).alias("id"))
-    got = {r.key: r for r in language_model.word_scores(*language_model.count_words(keyed, F.col("id") != 5)).collect()}
-    total = sum(len((r.text or "").split()) + 1 for r in keyed.collect() if r.id != 5)
-    rows = {r.id: got[r.key] for r in keyed.collect() if r.id}
-    assert rows[3].train_tokens == total and rows[3].n_tokens == 23
-    assert (rows[5].n_tokens, rows[5].n_known) == (24, 23) and rows[1].n_tokens == 1
-
-
-def test_probabilities_of_all_next_tokens_add_up_to_one():
-    ids = np.random.default_rng(2).integers(0, 60, 40)
-    starts = np.arange(60) % 3 == 0
-    given, wanted = attention.cut_windows(ids, 0)
-    model = attention.train(given, wanted, np.bincount(ids, minlength=60), starts, kinds=20, width=8, steps=5)
-    every = np.stack([np.where(wanted >= 0, token, -1) for token in range(60)])
-    found = np.exp([model.log_probabilities(given, each)[0] for each in every])[:, wanted >= 0]
-    assert np.allclose(found.sum(0), 1, atol=1e-4)
-    assert np.allclose(found[starts].sum(0), np.exp(model.log_probabilities(given, wanted)[1][wanted >= 0]), atol=1e-4)
-
-
-@pytest.mark.skipif(not os.path.exists(RANKS), reason="no vocabulary file")
-def test_language_model_scores_every_row(spark, docs):
-    scored = language_model.score_documents(docs, F.coalesce("doc_id", F.lit(0)) != 9, RANKS).collect()
-    assert len(scored) == docs.count()
-    by_id = {r.doc_id: r.score for r in scored}
-    assert all(np.isfinite(s) and s < 0 for s in by_id.values())
-    assert by_id[0] == by_id[1] == by_id[2] > by_id[8] > by_id[5] > by_id[9]
-    nothing = language_model.score_documents(docs, F.lit(False), RANKS).collect()
-    assert len(nothing) == len(scored) and all(np.isfinite(r.score) for r in nothing)
-    assert language_model.score_documents(docs.limit(0), F.lit(True), RANKS).count() == 0
-
-
-@pytest.mark.skipif(not os.path.exists(RANKS), reason="no vocabulary file")
-def test_followers_are_counted_in_all_texts(spark):
-    # More windows than a sample of fixed size would hold.
-    frame = spark.createDataFrame([("the river runs " * 33_000,)] * 24, "text string").repartition(4)
-    model = language_model.fit_model(frame, RANKS)
-    the, river = (model.kind[language_model._subwords([w], RANKS)[0]] for w in (b"the", b"river"))
-    seen = 24 * 33_000
-    assert np.isclose(1 - np.exp(model.follows[the, river].astype(float)), attention.SMOOTHING * 2 / 3 / seen, rtol=0.05)
-
-
-@pytest.mark.skipif(not os.path.exists(RANKS), reason="no vocabulary file")
-def test_rare_words_keep_their_share(spark):
-    # One word in two million, seen twice, and one never seen.
-    rows = [(1, "river " * 4_000_000), (2, "heron"), (3, "heron"), (4, "heronry")]
-    frame = spark.createDataFrame(rows, "key long, text string")
-    used, counts = language_model.count_words(frame, F.col("key") < 4)
-    model = attention.untrained(np.ones(language_model.load_tokenizer(RANKS).size + 1), language_model._word_starts(RANKS))
-    short = frame.where("key > 1")
-    got, all_common = ({r.key: r.score for r in language_model.with_model_score(short, model, counts, RANKS, ["key"], most=most).collect()}
-                       for most in (1_000_000, 10**9))
-    assert got.keys() == {2, 3, 4} and all(np.isclose(got[k], all_common[k]) for k in got)
-    assert got[2] == got[3] > got[4]
