@@ -59,7 +59,7 @@ class TokenCounts:
 
     def __post_init__(self) -> None:
         common = np.argsort(-self.counts, kind="stable")
-        self.kind = np.where(self.starts, self.kinds - 1, self.kinds - 2)
+        self.kind = np.where(self.starts, self.kinds - 1, self.kinds - 2).astype(np.int32)
         self.kind[common[:self.kinds - 2]] = np.arange(min(self.kinds - 2, len(common)))
         self.usual = self.counts[common[:self.topics]] / max(self.counts.sum(), 1) + 1e-9
 

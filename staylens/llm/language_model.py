@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,12 +92,23 @@ def table_sums(encoded: DataFrame, size: int, places: Callable[[list[np.ndarray]
     return sums
 
 
+@dataclass
+class SharedModel:
+    """A model whose tables, about 25 MB whatever the corpus holds, are sent to each executor once."""
+
+    tables: Broadcast[AttentionModel]
+    weights: dict[str, np.ndarray]
+
+    def open(self) -> AttentionModel:
+        return replace(self.tables.value, weights=self.weights)
+
+
 def _topics(tokens: TokenCounts, sequences: list[np.ndarray]) -> np.ndarray:
     """The topic of each sequence, for every one of its ids."""
     return np.repeat([tokens.topic(ids) for ids in sequences], [len(ids) for ids in sequences])
 
 
-def fit_model(encoded: DataFrame, ranks_file: str, least_windows: int = 100_000) -> AttentionModel:
+def fit_model(encoded: DataFrame, ranks_file: str, least_windows: int = 100_000) -> SharedModel:
     """Counts subwords and their followers in all `encoded` documents, and trains on all of their windows.
 
     Every window is used as often as it takes to make `least_windows`, and once
@@ -115,7 +128,8 @@ def fit_model(encoded: DataFrame, ranks_file: str, least_windows: int = 100_000)
         return tokens.pairs(before, ids) * tokens.topics + _topics(tokens, sequences)
 
     sizes = [(end + 1) * tokens.topics, tokens.kinds**2 * tokens.topics]
-    model = untrained(tokens, *(table_sums(encoded, size, places) for size, places in zip(sizes, (company, followers))))
+    fresh = untrained(tokens, *(table_sums(encoded, size, places) for size, places in zip(sizes, (company, followers))))
+    model = SharedModel(encoded.sparkSession.sparkContext.broadcast(fresh), fresh.weights)
     windows = tokens.counts.sum() / NEW
     if not windows:
         return model
@@ -129,12 +143,13 @@ def fit_model(encoded: DataFrame, ranks_file: str, least_windows: int = 100_000)
     return model
 
 
-def _train_round(part: DataFrame, model: AttentionModel, end: int, rate: float) -> None:
-    """Moves the weights of `model` to the mean of those that tasks reach, weighed with their windows."""
-    names = list(model.weights)
+def _train_round(part: DataFrame, shared: SharedModel, end: int, rate: float) -> None:
+    """Moves the weights of `shared` to the mean of those that tasks reach, weighed with their windows."""
+    names = list(shared.weights)
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        adam, rng, n = Adam(model), np.random.default_rng(7), 0
+        model, rng, n = shared.open(), np.random.default_rng(7), 0
+        adam = Adam(model)
         for sequences, rows in _blocks(batches):
             cut = [cut_windows(ids, end) for ids in sequences]
             given, wanted = map(np.concatenate, zip(*cut))
@@ -161,9 +176,9 @@ def _train_round(part: DataFrame, model: AttentionModel, end: int, rate: float)
     rows = part.mapInArrow(trained, schema).repartition(8).mapInArrow(added, schema).collect()
     if rows:
         mean = sum(np.frombuffer(row.weights) for row in rows) / sum(row.n for row in rows)
-        ends = np.cumsum([model.weights[name].size for name in names])
+        ends = np.cumsum([shared.weights[name].size for name in names])
         for name, values in zip(names, np.split(mean, ends[:-1])):
-            model.weights[name] = values.reshape(model.weights[name].shape).astype(np.float32)
+            shared.weights[name] = values.reshape(shared.weights[name].shape).astype(np.float32)
 
 
 def count_words(encoded: DataFrame, tokens: TokenCounts) -> DataFrame:
@@ -212,7 +227,7 @@ def base_probability(count: Column | np.ndarray, total: int, different: int):
     return (count + 0.5) / max(total + 0.5 * (different + 1), 0.5)
 
 
-def with_scores(encoded: DataFrame, model: AttentionModel, counts: DataFrame, keep: list[str], most: int = 200_000) -> DataFrame:
+def with_scores(encoded: DataFrame, shared: SharedModel, counts: DataFrame, keep: list[str], most: int = 200_000) -> DataFrame:
     """The columns `keep` of each document with `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
 
     Scores are log10 probabilities of the whole text. `base_score` adds up
@@ -223,10 +238,10 @@ def with_scores(encoded: DataFrame, model: AttentionModel, counts: DataFrame, ke
     topics that the model sees there. Only words rarer than 1 in `most` travel
     to meet their `counts`, with the likeliest topic and its probability.
     """
-    common = CommonWords(counts, model.tokens.topics, most)
+    common = CommonWords(counts, shared.tables.value.tokens.topics, most)
     total, different = common.total, common.different
 
-    def of_words(sequences: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    def of_words(model: AttentionModel, sequences: list[np.ndarray]) -> tuple[np.ndarray, ...]:
         """Of each word: its hash, whether it is rare, its count if not, its log probability by subwords and as a whole, its topic and how likely that is."""
         ids, end = np.concatenate(sequences), len(model.tokens.starts) - 1
         given, wanted = map(np.concatenate, zip(*(cut_windows(s, end) for s in sequences)))
@@ -246,8 +261,9 @@ def with_scores(encoded: DataFrame, model: AttentionModel, counts: DataFrame, ke
         return words, rare, common.counts[place], by_subwords, mixed, topics.argmax(-1).astype(np.int8), topics.max(-1)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.open()
         for sequences, rows in _blocks(batches):
-            words, rare, count, by_subwords, mixed, topic, trust = of_words(sequences)
+            words, rare, count, by_subwords, mixed, topic, trust = of_words(model, sequences)
             n = np.array([np.count_nonzero(model.tokens.starts[ids]) for ids in sequences])
             first = np.cumsum(n) - n
             base = np.log10(base_probability(count, total, different))
@@ -291,4 +307,4 @@ def score_documents(docs: DataFrame, training: Column, ranks_file: str) -> DataF
     encoded = encode_documents(docs.select("doc_id", "text", (~training).alias("held_out")), ["doc_id", "held_out"], ranks_file)
     learned = encoded.where("NOT held_out")
     model = fit_model(learned, ranks_file)
-    return with_scores(encoded, model, count_words(learned, model.tokens), ["doc_id", "held_out"])
+    return with_scores(encoded, model, count_words(learned, model.tables.value.tokens), ["doc_id", "held_out"])

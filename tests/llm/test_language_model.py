@@ -98,7 +98,7 @@ def test_one_pass_over_all_windows_trains_the_model(spark):
     halves = [["river", "stone", "summer", "the", "and"], ["fleuve", "pierre", "maison", "le", "et"]]
     texts = [" so ".join(rng.choice(halves[i % 2], 60)) for i in range(3000)]
     encoded = language_model.encode_documents(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), [], RANKS)
-    model = language_model.fit_model(encoded, RANKS, least_windows=1)
+    model = language_model.fit_model(encoded, RANKS, least_windows=1).open()
     fresh = attention.untrained(model.tokens, np.ones(50257 * 16), np.ones(512 * 512 * 16))
     assert all((model.weights[name] != fresh.weights[name]).any() for name in ("signs", "look", "value", "in", "out"))
     given, wanted = attention.cut_windows(language_model.subword_ids(" so ".join(rng.choice(halves[1], 60)), RANKS), 50256)
@@ -110,7 +110,7 @@ def test_one_pass_over_all_windows_trains_the_model(spark):
 @needs_vocabulary
 def test_followers_are_counted_in_all_texts(spark):
     frame = spark.createDataFrame([("the river runs " * 33_000,)] * 24, "text string").repartition(4)
-    model = language_model.fit_model(language_model.encode_documents(frame, [], RANKS), RANKS)
+    model = language_model.fit_model(language_model.encode_documents(frame, [], RANKS), RANKS).open()
     the, river = language_model.subword_ids("the river", RANKS)[:2]
     chances = model.follows[model.tokens.pairs(np.array([the]), np.array([river]))[0]]
     assert 1 - chances.max() < 2 * attention.SMOOTHING / (24 * 33_000)
@@ -122,7 +122,7 @@ def test_rare_words_keep_their_share(spark):
     encoded = language_model.encode_documents(spark.createDataFrame(rows, "key long, text string"), ["key"], RANKS)
     learned = encoded.where("key < 4")
     model = language_model.fit_model(learned, RANKS)
-    counts = language_model.count_words(learned, model.tokens)
+    counts = language_model.count_words(learned, model.open().tokens)
     joined, held = ({r.key: r for r in language_model.with_scores(encoded, model, counts, ["key"], most=most).collect()} for most in (2, 10**9))
     assert joined.keys() == {1, 2, 3, 4}
     for key in joined:
