@@ -4,9 +4,9 @@ What may come next is a mixture, over a few topics, of the tokens that usually
 follow the one before there. These are plain counts of the whole corpus and
 tell all tokens apart. Attention over the tokens so far says what the topic is
 likely to be, and that is what is trained. Long
-sequences are scored in overlapping windows: each window scores its second
-half, with the first half as context, so every token is scored once and never
-without context that exists.
+sequences are scored in overlapping windows: each window has its first third as
+context and scores the rest, so every token is scored once and never without
+context that exists.
 """
 
 from __future__ import annotations
@@ -15,16 +15,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-NEW = 32
-SPAN = 2 * NEW
+CONTEXT, NEW = 32, 64
+SPAN = CONTEXT + NEW
 BATCH = 64
 # Tokens that each topic and each kind of token is taken to have had before any were counted.
 SMOOTHING = 50
 # How far one step of training goes at first.
 RATE = 5e-3
 # Attention looks back before every so many scored tokens, and at positions that are not later.
-STEP = 4
-VISIBLE = (np.arange(SPAN)[None, :] <= np.arange(NEW, SPAN, STEP)[:, None]).astype(np.float32)
+STEP = 8
+VISIBLE = (np.arange(SPAN)[None, :] <= np.arange(CONTEXT, SPAN, STEP)[:, None]).astype(np.float32)
 ONES = np.ones(SPAN, np.float32)
 # Exponents beyond this make numbers that are slow to work with.
 MOST = np.float32(15)
@@ -36,12 +36,11 @@ def cut_windows(ids: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
     `first` stands before the sequence.
     """
     blocks = -(-len(ids) // NEW)
-    given = np.full((blocks + 1) * NEW, -1, dtype=np.int32)
-    given[NEW:NEW + len(ids)] = np.concatenate(([first], ids[:-1]))
+    given = np.full(CONTEXT + blocks * NEW, -1, dtype=np.int32)
+    given[CONTEXT:CONTEXT + len(ids)] = np.concatenate(([first], ids[:-1]))
     wanted = np.full(blocks * NEW, -1, dtype=np.int32)
     wanted[:len(ids)] = ids
-    halves = given.reshape(-1, NEW)
-    return np.concatenate((halves[:-1], halves[1:]), axis=1), wanted.reshape(-1, NEW)
+    return np.lib.stride_tricks.sliding_window_view(given, SPAN)[::NEW], wanted.reshape(-1, NEW)
 
 
 @dataclass
@@ -87,7 +86,7 @@ class AttentionModel:
         # The last row of `signs` is empty, for where there is no token.
         signs = np.take(self.signs, given, axis=0)
         x = signs @ w["signs"] + w["places"]
-        late = x[:, NEW::STEP]
+        late = x[:, CONTEXT::STEP]
         # Keys and values are left to the few positions that look back, which comes to the same.
         q = late @ w["look"]
         seen = np.exp(np.clip(q @ x.transpose(0, 2, 1), -MOST, MOST)) * VISIBLE
@@ -102,7 +101,7 @@ class AttentionModel:
 
     def _chances(self, given: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """The chance of each wanted token after the one before in every topic: (windows, looks back, STEP, topics)."""
-        chances = np.take(self.follows, self.tokens.pairs(given[:, NEW:], wanted), axis=0)
+        chances = np.take(self.follows, self.tokens.pairs(given[:, CONTEXT:], wanted), axis=0)
         chances *= np.take(self.share, wanted, axis=0, mode="clip")
         return chances.reshape(len(wanted), -1, STEP, chances.shape[-1])
 
@@ -121,7 +120,7 @@ class AttentionModel:
             before, target = given[at:at + BATCH], wanted[at:at + BATCH]
             topics = told[at:at + BATCH] = self._forward(before)["topics"]
             chance = self._chances(before, target) @ topics[..., None]
-            start = starts[kind[before[:, NEW:]]].reshape(len(target), -1, STEP, topics.shape[-1]) @ topics[..., None]
+            start = starts[kind[before[:, CONTEXT:]]].reshape(len(target), -1, STEP, topics.shape[-1]) @ topics[..., None]
             found[at:at + BATCH] = np.log(chance).reshape(target.shape) * (target >= 0)
             starting[at:at + BATCH] = np.log(start).reshape(target.shape) * (target >= 0)
         return found, starting, told
@@ -145,9 +144,9 @@ class AttentionModel:
         d_seen = d_mixed @ f["x"].transpose(0, 2, 1)
         d_scores = f["seen"] * (d_seen - (f["mixed"] * d_mixed).sum(-1, keepdims=True))
         d_q = d_scores @ f["x"]
-        g["look"] = across(f["x"][:, NEW::STEP], d_q)
+        g["look"] = across(f["x"][:, CONTEXT::STEP], d_q)
         d_x = d_scores.transpose(0, 2, 1) @ f["q"] + f["seen"].transpose(0, 2, 1) @ d_mixed
-        d_x[:, NEW::STEP] += d_h + d_q @ w["look"].T
+        d_x[:, CONTEXT::STEP] += d_h + d_q @ w["look"].T
         return g | {"places": d_x.sum(0), "signs": across(f["signs"], d_x)}
 
 

@@ -182,21 +182,16 @@ def _train_round(part: DataFrame, shared: SharedModel, end: int, rate: float) ->
 
 
 def count_words(encoded: DataFrame, tokens: TokenCounts) -> DataFrame:
-    """How often each `word`, by its hash, stands in documents of each topic (`by_topic`), and in all (`c`). Checkpointed."""
+    """How often each `word`, by its hash, stands in all documents (`c`). Checkpointed."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sequences, _ in _blocks(batches):
             ids = np.concatenate(sequences)
-            first = np.flatnonzero(tokens.starts[ids])
-            words, topics = word_hashes(ids, first), _topics(tokens, sequences)[first]
-            order = np.lexsort((topics, words))
-            words, topics = words[order], topics[order]
-            new = np.flatnonzero(np.append(True, (words[1:] != words[:-1]) | (topics[1:] != topics[:-1])))
-            yield pa.RecordBatch.from_pydict({"word": words[new], "topic": topics[new], "n": np.diff(np.append(new, len(words)))})
+            words, n = np.unique(word_hashes(ids, np.flatnonzero(tokens.starts[ids])), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"word": words, "n": n})
 
-    found = encoded.select("ids").mapInArrow(counted, "word bigint, topic bigint, n bigint")
-    by_topic = F.array(*[F.sum(F.when(F.col("topic") == k, F.col("n")).otherwise(0)) for k in range(tokens.topics)])
-    return found.groupBy("word").agg(F.sum("n").alias("c"), by_topic.alias("by_topic")).checkpoint()
+    found = encoded.select("ids").mapInArrow(counted, "word bigint, n bigint")
+    return found.groupBy("word").agg(F.sum("n").alias("c")).checkpoint()
 
 
 class CommonWords:
@@ -206,20 +201,24 @@ class CommonWords:
     task can hold them. Other words must look up their counts in a join.
     """
 
-    def __init__(self, counts: DataFrame, topics: int, most: int = 200_000) -> None:
-        total, different, by_topic = counts.agg(
-            F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1)), F.array(*[F.sum(F.col("by_topic")[k]) for k in range(topics)])
-        ).first()
-        self.total, self.different = total, different
-        found = counts.where(F.col("c") * most >= total).orderBy("word").toArrow()
+    def __init__(self, encoded: DataFrame, counts: DataFrame, tokens: TokenCounts, most: int) -> None:
+        self.total, self.different = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
+        found = counts.where(F.col("c") * most >= self.total).orderBy("word").toArrow()
         # One more, never seen, is found for what comes after all others.
-        self.words = np.append(found["word"].to_numpy(), np.iinfo(np.int64).max)
+        self.words = known = np.append(found["word"].to_numpy(), np.iinfo(np.int64).max)
         self.counts = np.append(found["c"].to_numpy(), 0)
-        shares = np.array(found["by_topic"].combine_chunks().flatten(), dtype=float).reshape(-1, topics)
-        usual = self.counts[:-1, None] / max(total, 1)
-        self.per_topic = [n or 0 for n in by_topic]
-        shares = (shares + USUAL * usual) / (np.array(self.per_topic, dtype=float) + USUAL)
-        self.shares = np.append(shares, np.zeros((1, topics)), axis=0).astype(np.float32)
+
+        def places(sequences: list[np.ndarray]) -> np.ndarray:
+            ids = np.concatenate(sequences)
+            first = np.flatnonzero(tokens.starts[ids])
+            words = word_hashes(ids, first)
+            place = np.searchsorted(known[:-1], words)
+            # Rare words make up the last line, so that each topic's total is right.
+            return np.where(known[place] == words, place, len(known) - 1) * tokens.topics + _topics(tokens, sequences)[first]
+
+        in_topic = table_sums(encoded, len(known) * tokens.topics, places).reshape(-1, tokens.topics)
+        usual = self.counts[:, None] / max(self.total, 1)
+        self.shares = ((in_topic + USUAL * usual) / (in_topic.sum(0) + USUAL)).astype(np.float32)
 
 
 def base_probability(count: Column | np.ndarray, total: int, different: int):
@@ -227,22 +226,24 @@ def base_probability(count: Column | np.ndarray, total: int, different: int):
     return (count + 0.5) / max(total + 0.5 * (different + 1), 0.5)
 
 
-def with_scores(encoded: DataFrame, shared: SharedModel, counts: DataFrame, keep: list[str], most: int = 200_000) -> DataFrame:
+def with_scores(encoded: DataFrame, learned: DataFrame, shared: SharedModel, keep: list[str], most: int = 200_000) -> DataFrame:
     """The columns `keep` of each document with `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
 
+    Words are counted in the documents `learned`, on which the model was fitted.
     Scores are log10 probabilities of the whole text. `base_score` adds up
     `base_probability` of words and the end. For `score`, a word's probability is
     `BY_SHARE` parts its share of the corpus and for the rest that of its
     subwords, and of no more of them following, given the text before. So the
     probabilities of all texts add up to one at most. Shares are those of the
     topics that the model sees there. Only words rarer than 1 in `most` travel
-    to meet their `counts`, with the likeliest topic and its probability.
+    to meet their `counts`, and have the same share in all topics.
     """
-    common = CommonWords(counts, shared.tables.value.tokens.topics, most)
+    counts = count_words(learned, shared.tables.value.tokens)
+    common = CommonWords(learned, counts, shared.tables.value.tokens, most)
     total, different = common.total, common.different
 
     def of_words(model: AttentionModel, sequences: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-        """Of each word: its hash, whether it is rare, its count if not, its log probability by subwords and as a whole, its topic and how likely that is."""
+        """Of each word: its hash, whether it is rare, its count if not, its log probability by subwords, and as a whole."""
         ids, end = np.concatenate(sequences), len(model.tokens.starts) - 1
         given, wanted = map(np.concatenate, zip(*(cut_windows(s, end) for s in sequences)))
         found, starting, topics = model.log_probabilities(given, wanted)
@@ -258,12 +259,12 @@ def with_scores(encoded: DataFrame, shared: SharedModel, counts: DataFrame, keep
         topics = topics.reshape(-1, topics.shape[-1])[there[first] // STEP]
         share = np.einsum("wk,wk->w", topics, common.shares[place])
         mixed = np.log(BY_SHARE * np.where(rare, 1, share) + (1 - BY_SHARE) * np.exp(np.maximum(by_subwords, -700)))
-        return words, rare, common.counts[place], by_subwords, mixed, topics.argmax(-1).astype(np.int8), topics.max(-1)
+        return words, rare, common.counts[place], by_subwords, mixed
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.open()
         for sequences, rows in _blocks(batches):
-            words, rare, count, by_subwords, mixed, topic, trust = of_words(model, sequences)
+            words, rare, count, by_subwords, mixed = of_words(model, sequences)
             n = np.array([np.count_nonzero(model.tokens.starts[ids]) for ids in sequences])
             first = np.cumsum(n) - n
             base = np.log10(base_probability(count, total, different))
@@ -273,21 +274,13 @@ def with_scores(encoded: DataFrame, shared: SharedModel, counts: DataFrame, keep
                 "base": np.add.reduceat(np.where(rare, 0, base), first), "mixed": np.add.reduceat(np.where(rare, 0, mixed), first),
                 "words": pa.ListArray.from_arrays(ends, pa.array(words[rare])),
                 "by_subwords": pa.ListArray.from_arrays(ends, pa.array(by_subwords[rare])),
-                "topic": pa.ListArray.from_arrays(ends, pa.array(topic[rare])),
-                "trust": pa.ListArray.from_arrays(ends, pa.array(trust[rare])),
             })
 
     made = encoded.select("row", "ids").mapInArrow(
-        scored, "row bigint, n_tokens bigint, base double, mixed double, words array<bigint>, by_subwords array<double>, "
-                "topic array<tinyint>, trust array<float>"
+        scored, "row bigint, n_tokens bigint, base double, mixed double, words array<bigint>, by_subwords array<double>"
     ).checkpoint()
-    rare = made.select("row", F.explode(F.arrays_zip("words", "by_subwords", "topic", "trust")).alias("w")).selectExpr(
-        "row", "w.words AS word", "w.by_subwords", "w.topic", "w.trust"
-    )
-    overall = F.col("c") / max(total, 1)
-    in_topic = (F.col("by_topic")[F.col("topic")] + USUAL * overall) / (F.array(*map(F.lit, common.per_topic))[F.col("topic")] + USUAL)
-    share = F.col("trust") * in_topic + (1 - F.col("trust")) * overall
-    by_subwords, by_share = F.col("by_subwords") + math.log(1 - BY_SHARE), F.log(share * BY_SHARE)
+    rare = made.select("row", F.explode(F.arrays_zip("words", "by_subwords")).alias("w")).select("row", F.col("w.words").alias("word"), "w.by_subwords")
+    by_subwords, by_share = F.col("by_subwords") + math.log(1 - BY_SHARE), F.log(F.col("c") * (BY_SHARE / max(total, 1)))
     # The log of the sum of both, without leaving the range of numbers.
     both = F.greatest(by_subwords, by_share) + F.log1p(F.exp(-F.abs(by_subwords - by_share)))
     sums = rare.join(counts, "word", "left").groupBy("row").agg(
@@ -306,5 +299,4 @@ def score_documents(docs: DataFrame, training: Column, ranks_file: str) -> DataF
     """Per document: `doc_id`, whether it was `held_out` of training, and what `with_scores` tells."""
     encoded = encode_documents(docs.select("doc_id", "text", (~training).alias("held_out")), ["doc_id", "held_out"], ranks_file)
     learned = encoded.where("NOT held_out")
-    model = fit_model(learned, ranks_file)
-    return with_scores(encoded, model, count_words(learned, model.tables.value.tokens), ["doc_id", "held_out"])
+    return with_scores(encoded, learned, fit_model(learned, ranks_file), ["doc_id", "held_out"])

@@ -26,7 +26,7 @@ def small_model(ids: np.ndarray) -> attention.AttentionModel:
 def test_windows_score_each_token_once_and_gradients_hold():
     ids = np.random.default_rng(1).integers(0, 60, 100)
     given, wanted = attention.cut_windows(ids, 0)
-    assert wanted[wanted >= 0].tolist() == ids.tolist() and given[0, attention.NEW] == 0
+    assert wanted[wanted >= 0].tolist() == ids.tolist() and given[0, attention.CONTEXT] == 0
     model = small_model(ids)
     model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}
     gradients, n = model._gradients(given, wanted), (wanted >= 0).sum()
@@ -122,8 +122,7 @@ def test_rare_words_keep_their_share(spark):
     encoded = language_model.encode_documents(spark.createDataFrame(rows, "key long, text string"), ["key"], RANKS)
     learned = encoded.where("key < 4")
     model = language_model.fit_model(learned, RANKS)
-    counts = language_model.count_words(learned, model.open().tokens)
-    joined, held = ({r.key: r for r in language_model.with_scores(encoded, model, counts, ["key"], most=most).collect()} for most in (2, 10**9))
+    joined, held = ({r.key: r for r in language_model.with_scores(encoded, learned, model, ["key"], most=most).collect()} for most in (2, 10**9))
     assert joined.keys() == {1, 2, 3, 4}
     for key in joined:
         assert joined[key].n_known == held[key].n_known and math.isclose(joined[key].base_score, held[key].base_score, rel_tol=1e-9)
