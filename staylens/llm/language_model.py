@@ -226,7 +226,7 @@ def base_probability(count: Column | np.ndarray, total: int, different: int):
     return (count + 0.5) / max(total + 0.5 * (different + 1), 0.5)
 
 
-def with_scores(encoded: DataFrame, learned: DataFrame, shared: SharedModel, keep: list[str], most: int = 200_000) -> DataFrame:
+def with_scores(encoded: DataFrame, learned: DataFrame, shared: SharedModel, keep: list[str], most: int = 1_000_000) -> DataFrame:
     """The columns `keep` of each document with `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
 
     Words are counted in the documents `learned`, on which the model was fitted.
