@@ -118,13 +118,15 @@ def test_followers_are_counted_in_all_texts(spark):
 
 @needs_vocabulary
 def test_rare_words_keep_their_share(spark):
-    rows = [(1, "river " * 400_000), (2, "heron"), (3, "heron"), (4, "heronry")]
+    # One document to learn from, so that a word is as common in its topic as in all.
+    rivers = "river " * 200_000
+    rows = [(1, f"{rivers}heron heron {rivers}"), (2, "heron"), (3, "heron"), (4, "heronry")]
     encoded = language_model.encode_documents(spark.createDataFrame(rows, "key long, text string"), ["key"], RANKS)
-    learned = encoded.where("key < 4")
+    learned = encoded.where("key = 1")
     model = language_model.fit_model(learned, RANKS)
     joined, held = ({r.key: r for r in language_model.with_scores(encoded, learned, model, ["key"], most=most).collect()} for most in (2, 10**9))
     assert joined.keys() == {1, 2, 3, 4}
     for key in joined:
         assert joined[key].n_known == held[key].n_known and math.isclose(joined[key].base_score, held[key].base_score, rel_tol=1e-9)
-        assert abs(joined[key].score - held[key].score) < 0.3 + 1e-3 * abs(held[key].score)
+        assert math.isclose(joined[key].score, held[key].score, rel_tol=1e-4)
     assert joined[2].score == joined[3].score > joined[4].score
