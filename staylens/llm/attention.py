@@ -127,10 +127,12 @@ class AttentionModel:
 
     def _gradients(self, given: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
         w, f, chances = self.weights, self._forward(given), self._chances(given, wanted)
-        topics, there = f["topics"], wanted >= 0
-        # What each wanted token adds: one over its chance, and nothing where none is wanted.
-        weight = there.reshape(chances.shape[:3]) / (chances @ topics[..., None])[..., 0] / np.float32(max(1, there.sum()))
-        d = topics * (there.reshape(chances.shape[:3]).sum(-1, keepdims=True) / np.float32(max(1, there.sum())) - (weight[..., None, :] @ chances)[..., 0, :])
+        topics = f["topics"]
+        # Every wanted token counts alike, others not at all.
+        counted = (wanted >= 0).reshape(chances.shape[:3]).astype(np.float32)
+        counted /= max(1, np.count_nonzero(wanted >= 0))
+        weight = counted / (chances @ topics[..., None])[..., 0]
+        d = topics * (counted.sum(-1, keepdims=True) - (weight[..., None, :] @ chances)[..., 0, :])
 
         def across(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
