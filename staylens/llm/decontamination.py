@@ -85,14 +85,16 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", item_id
     )
     index = broadcast_if_small(index.unionByName(every).checkpoint())
     kept = [F.col(c) for c in keep or []]
+    # A word takes only its neighbours along, so that work grows with a text's length even if both sides are shuffled.
     looked_up = (
         docs.select(F.struct(F.monotonically_increasing_id(), *kept).alias("doc"), words(F.col(text)).alias("words"))
         .select("doc", "words", F.posexplode(F.concat("words", F.array(F.lit(END)))).alias("at", "word"))
+        .selectExpr("doc", "CAST(size(words) AS BIGINT) AS n_words", "at", "word",
+                    f"slice(words, greatest(at - {WINDOW - 1}, 0) + 1, {2 * WINDOW - 1}) AS near")
         .join(index, "word")
-        .where("at >= place AND at - place + size(window) <= size(words)")
-        .where("slice(words, at - place + 1, size(window)) = window")
-        .select("doc", F.size("words").cast("long").alias("n_words"), "items",
-                F.expr("struct(at - place AS start, size(window) AS length)").alias("passage"))
+        .where("at >= place AND at - place + size(window) <= n_words")
+        .where(f"slice(near, at - place - greatest(at - {WINDOW - 1}, 0) + 1, size(window)) = window")
+        .select("doc", "n_words", "items", F.expr("struct(at - place AS start, size(window) AS length)").alias("passage"))
     )
     return (
         looked_up.groupBy("doc", "n_words")
