@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import math
 import struct
 import uuid
 import zipfile
@@ -163,7 +164,7 @@ def read_records(archives: DataFrame, ranges_per_task: int = 20_000) -> DataFram
     """Every record of the `archive`s: `page_id`, `url`, size and digest of its payload, type, `refers_to`, `payload`.
 
     The indexes are read first; the records are then fetched by byte range in
-    tasks of their own. Revisits have a null payload, but state its size and
+    tasks of their own, up to about `ranges_per_task` each. Revisits have a null payload, but state its size and
     digest. No archives give no rows.
     """
 
@@ -178,7 +179,7 @@ def read_records(archives: DataFrame, ranges_per_task: int = 20_000) -> DataFram
                     lines = [json.loads(line) for line in file.read(length).decode().splitlines()]
                 start = members[RECORDS][0]
                 yield pa.RecordBatch.from_pydict({
-                    "archive": [path] * len(lines), "place": pa.array(range(len(lines)), pa.int64()),
+                    "archive": [path] * len(lines),
                     "start": [start + x["offset"] for x in lines], "length": [x["length"] for x in lines],
                 })
 
@@ -205,8 +206,10 @@ def read_records(archives: DataFrame, ranges_per_task: int = 20_000) -> DataFram
         if file:
             file.close()
 
-    places = archives.select("archive").mapInArrow(locate, "archive string, place bigint, start bigint, length bigint")
-    spread = places.repartition("archive", F.expr(f"place div {ranges_per_task}")).sortWithinPartitions("archive", "start")
+    places = archives.select("archive").mapInArrow(locate, "archive string, start bigint, length bigint").checkpoint()
+    # A stated number of tasks: these rows are so small that Spark would merge them all into one.
+    tasks = max(archives.sparkSession.sparkContext.defaultParallelism, math.ceil(places.count() / ranges_per_task))
+    spread = places.repartitionByRange(tasks, "archive", "start").sortWithinPartitions("archive", "start")
     return spread.mapInArrow(
         fetch, "page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string,"
         " refers_to bigint, payload binary"
