@@ -26,26 +26,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.llm.batches import map_texts
-from staylens.llm.tokens import load_tokenizer
+from staylens.llm.tokens import encode_with_special, load_tokenizer
 
 CAPACITY = 1024
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, keep: list[str], text: str = "text",
-                 capacity: int = CAPACITY, end_id: int = 2) -> DataFrame:
+                 capacity: int = CAPACITY, end_id: int = 2, special: dict[str, int] | None = None) -> DataFrame:
     """The columns `keep` of each document with `piece`, `start`, `length` and `ids` of its pieces.
 
     A document is its token ids and `end_id`, so a null or empty text is one
     piece of one token. `ids` holds little-endian unsigned 32-bit numbers.
+    Strings in `special` stand for the ids given there; without it they are
+    ordinary text.
     """
 
     def start():
-        encode = load_tokenizer(ranks_file).encode
+        tokenizer = load_tokenizer(ranks_file)
 
         def cut(texts: list[str | None]) -> tuple[list[int], list[pa.Array]]:
             rows = []
             for row, text in enumerate(texts):
-                ids = np.array([*encode(text), end_id], dtype="<u4")
+                ids = np.array([*encode_with_special(tokenizer, text, special or {}), end_id], dtype="<u4")
                 cuts = [0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)]
                 rows += [(row, piece, a, b - a, ids[a:b].tobytes()) for piece, (a, b) in enumerate(zip(cuts, cuts[1:]))]
             row, piece, begun, length, ids = zip(*rows) if rows else [[]] * 5

@@ -19,6 +19,10 @@ from staylens.llm.joins import broadcast_if_small
 from staylens.sources import read_table
 
 
+# The vocabulary's only control string.
+SPECIAL = {"<|endoftext|>": 50256}
+
+
 def _ranks_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
@@ -73,7 +77,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(docs: DataFrame) -> DataFrame:
     """Per piece of a document: its tokens' place in the text and in a training sequence of 1,024."""
-    pieces = packing.token_pieces(docs, _ranks_file(), ["doc_id"])
+    pieces = packing.token_pieces(docs, _ranks_file(), ["doc_id"], special=SPECIAL)
     return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 

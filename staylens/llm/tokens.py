@@ -33,6 +33,15 @@ class Tokenizer:
         return [i for part in LAST_OF_RUN.split(text) for i in encode(part)] if LAST_OF_RUN.search(text) else encode(text)
 
 
+def encode_with_special(tokenizer: Tokenizer, text: str | None, special: dict[str, int]) -> list[int]:
+    """As `Tokenizer.encode`, but each string of `special` becomes its id; the text around it is encoded apart."""
+    found = [name for name in special if text and name in text]
+    if not found:
+        return tokenizer.encode(text)
+    parts = re.split(f"({'|'.join(map(re.escape, sorted(found, key=len, reverse=True)))})", text)
+    return [i for part in parts for i in ([special[part]] if part in special else tokenizer.encode(part))]
+
+
 @cache
 def load_tokenizer(ranks_file: str) -> Tokenizer:
     """The tokenizer of a file, loaded once in each process."""
