@@ -12,22 +12,23 @@ context that exists.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 CONTEXT, NEW = 32, 64
 SPAN = CONTEXT + NEW
-BATCH = 64
+# Windows worked on at a time: what they look at has to fit into a processor's own memory.
+BATCH = 32
 # Tokens that each topic and each kind of token is taken to have had before any were counted.
 SMOOTHING = 50
 # How far one step of training goes at first.
 RATE = 5e-3
-# Attention looks back before every so many scored tokens, and at positions that are not later.
-STEP = 8
-VISIBLE = (np.arange(SPAN)[None, :] <= np.arange(CONTEXT, SPAN, STEP)[:, None]).astype(np.float32)
-ONES = np.ones(SPAN, np.float32)
+# Before every scored token attention looks back at all positions so far.
+VISIBLE = np.ascontiguousarray(np.tri(NEW, SPAN, CONTEXT, dtype=np.float32).T)
 # Exponents beyond this make numbers that are slow to work with.
-MOST = np.float32(15)
+MOST = np.float32(21)
+LN2 = np.float32(np.log(2))
 
 
 def cut_windows(ids: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,75 +82,125 @@ class AttentionModel:
     share: np.ndarray  # (tokens, topics): of each token among its kind
     follows: np.ndarray  # (pairs of kinds, topics): chance of the second kind after the first
 
-    def _forward(self, given: np.ndarray) -> dict[str, np.ndarray]:
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        """(kinds, topics): chance that a word starts after a token of each kind."""
+        kinds = self.tokens.kinds
+        starting = np.zeros(kinds, np.float32)
+        starting[self.tokens.kind[self.tokens.starts]] = 1
+        return np.einsum("abk,b->ak", self.follows.reshape(kinds, kinds, -1), starting)
+
+    def _forward(self, known: np.ndarray) -> dict[str, np.ndarray]:
+        """What every scored position makes of windows, whose tokens are `known` by (windows, SPAN, width) numbers.
+
+        Positions come last in what is made, so that each step runs along them.
+        """
         w = self.weights
-        # The last row of `signs` is empty, for where there is no token.
-        signs = np.take(self.signs, given, axis=0)
-        x = signs @ w["signs"] + w["places"]
-        late = x[:, CONTEXT::STEP]
-        # Keys and values are left to the few positions that look back, which comes to the same.
-        q = late @ w["look"]
-        seen = np.exp(np.clip(q @ x.transpose(0, 2, 1), -MOST, MOST)) * VISIBLE
-        seen /= (seen @ ONES)[..., None]
-        mixed = seen @ x
-        h = late + mixed @ w["value"]
-        hidden = np.maximum(h @ w["in"] + w["in_bias"], 0)
-        topics = hidden @ w["out"] + h @ w["direct"] + w["bias"]
-        topics = np.exp(np.maximum(topics - topics.max(-1, keepdims=True), -2 * MOST))
-        topics /= topics.sum(-1, keepdims=True)
-        return {"signs": signs, "x": x, "q": q, "seen": seen, "mixed": mixed, "h": h, "hidden": hidden, "topics": topics}
+        x = known + w["places"]
+        across = np.ascontiguousarray(x.transpose(0, 2, 1))
+        late = across[:, :, CONTEXT:]
+        # Keys and values are left to the positions that look back, which comes to the same.
+        q = w["look"].T @ late
+        seen = _powers(x @ q)
+        seen *= VISIBLE
+        # What is seen counts by its part of this sum.
+        whole = _sums(seen)
+        mixed = across @ seen
+        mixed /= whole
+        h = w["value"].T @ mixed
+        h += late
+        hidden = w["in"].T @ h
+        hidden += w["in_bias"][:, None]
+        np.maximum(hidden, 0, out=hidden)
+        topics = w["out"].T @ hidden
+        topics += w["direct"].T @ h
+        topics += w["bias"][:, None]
+        topics = _powers(topics)
+        topics /= _sums(topics)
+        return {"x": x, "across": across, "q": q, "seen": seen, "whole": whole, "mixed": mixed, "h": h, "hidden": hidden, "topics": topics}
 
     def _chances(self, given: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """The chance of each wanted token after the one before in every topic: (windows, looks back, STEP, topics)."""
+        """The chance of each wanted token after the one before in every topic: (windows, NEW, topics)."""
         chances = np.take(self.follows, self.tokens.pairs(given[:, CONTEXT:], wanted), axis=0)
         chances *= np.take(self.share, wanted, axis=0, mode="clip")
-        return chances.reshape(len(wanted), -1, STEP, chances.shape[-1])
+        return chances
 
     def log_probabilities(self, given: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Natural log probabilities of each wanted token, and of any token there that starts a word; and the topics' shares.
 
-        Both are 0 where none is wanted. Topics are told for every `STEP` tokens.
+        Both are 0 where none is wanted.
         """
         found, starting = np.zeros(wanted.shape), np.zeros(wanted.shape)
-        told = np.zeros((len(wanted), NEW // STEP, self.share.shape[1]), np.float32)
-        kinds, kind = self.tokens.kinds, self.tokens.kind
-        starts = np.zeros(kinds, np.float32)
-        starts[kind[self.tokens.starts]] = 1
-        starts = np.einsum("abk,b->ak", self.follows.reshape(kinds, kinds, -1), starts)
+        told = np.zeros((*wanted.shape, self.share.shape[1]), np.float32)
+        known = self.signs @ self.weights["signs"]
         for at in range(0, len(given), BATCH):
             before, target = given[at:at + BATCH], wanted[at:at + BATCH]
-            topics = told[at:at + BATCH] = self._forward(before)["topics"]
-            chance = self._chances(before, target) @ topics[..., None]
-            start = starts[kind[before[:, CONTEXT:]]].reshape(len(target), -1, STEP, topics.shape[-1]) @ topics[..., None]
-            found[at:at + BATCH] = np.log(chance).reshape(target.shape) * (target >= 0)
-            starting[at:at + BATCH] = np.log(start).reshape(target.shape) * (target >= 0)
+            told[at:at + BATCH] = self._forward(np.take(known, before, axis=0))["topics"].transpose(0, 2, 1)
+            topics = told[at:at + BATCH]
+            start = np.take(self._starts, self.tokens.kind[before[:, CONTEXT:]], axis=0)
+            for chances, to in ((self._chances(before, target), found), (start, starting)):
+                chances *= topics
+                to[at:at + BATCH] = np.log(chances @ np.ones(topics.shape[-1], np.float32)) * (target >= 0)
         return found, starting, told
 
     def _gradients(self, given: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
-        w, f, chances = self.weights, self._forward(given), self._chances(given, wanted)
-        topics = f["topics"]
+        """Of the mean loss of all wanted tokens, for each of the weights."""
+        total, n = {name: np.zeros_like(values) for name, values in self.weights.items()}, max(1, np.count_nonzero(wanted >= 0))
+        for at in range(0, len(given), BATCH):
+            for name, part in self._summed_gradients(given[at:at + BATCH], wanted[at:at + BATCH]).items():
+                total[name] += part / np.float32(n)
+        return total
+
+    def _summed_gradients(self, given: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
+        w, signs = self.weights, np.take(self.signs, given, axis=0)
+        f = self._forward(signs @ w["signs"])
+        x, across, h, hidden, topics = (f[name] for name in ("x", "across", "h", "hidden", "topics"))
+        chances = np.ascontiguousarray(self._chances(given, wanted).transpose(0, 2, 1))
         # Every wanted token counts alike, others not at all.
-        counted = (wanted >= 0).reshape(chances.shape[:3]).astype(np.float32)
-        counted /= max(1, np.count_nonzero(wanted >= 0))
-        weight = counted / (chances @ topics[..., None])[..., 0]
-        d = topics * (counted.sum(-1, keepdims=True) - (weight[..., None, :] @ chances)[..., 0, :])
-
-        def across(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
-
-        g = {"out": across(f["hidden"], d), "direct": across(f["h"], d), "bias": d.sum((0, 1))}
-        d_hidden = (d @ w["out"].T) * (f["hidden"] > 0)
-        g |= {"in": across(f["h"], d_hidden), "in_bias": d_hidden.sum((0, 1))}
-        d_h = d @ w["direct"].T + d_hidden @ w["in"].T
-        g["value"] = across(f["mixed"], d_h)
-        d_mixed = d_h @ w["value"].T
-        d_seen = d_mixed @ f["x"].transpose(0, 2, 1)
-        d_scores = f["seen"] * (d_seen - (f["mixed"] * d_mixed).sum(-1, keepdims=True))
-        d_q = d_scores @ f["x"]
-        g["look"] = across(f["x"][:, CONTEXT::STEP], d_q)
-        d_x = d_scores.transpose(0, 2, 1) @ f["q"] + f["seen"].transpose(0, 2, 1) @ d_mixed
-        d_x[:, CONTEXT::STEP] += d_h + d_q @ w["look"].T
-        return g | {"places": d_x.sum(0), "signs": across(f["signs"], d_x)}
+        counted = LN2 * (wanted >= 0)[:, None]
+        chances *= counted / _sums(chances * topics)
+        d = counted - chances
+        d *= topics
+
+        def along(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            return (a @ b.transpose(0, 2, 1)).sum(0)
+
+        g = {"out": along(hidden, d), "direct": along(h, d), "bias": d.sum((0, 2))}
+        d_hidden = w["out"] @ d
+        d_hidden *= hidden > 0
+        g |= {"in": along(h, d_hidden), "in_bias": d_hidden.sum((0, 2))}
+        d_h = w["direct"] @ d
+        d_h += w["in"] @ d_hidden
+        g["value"] = along(f["mixed"], d_h)
+        d_mixed = w["value"] @ d_h
+        # What all that is seen has in common is taken off where positions come together, not from each pair.
+        common = _sums(f["mixed"] * d_mixed)
+        d_mixed /= f["whole"]
+        d_scores = x @ d_mixed
+        d_scores *= f["seen"]
+        d_q = across @ d_scores
+        d_q -= common * f["mixed"]
+        d_q *= LN2
+        g["look"] = along(across[:, :, CONTEXT:], d_q)
+        q = f["q"] * LN2
+        d_x = d_scores @ np.ascontiguousarray(q.transpose(0, 2, 1))
+        q *= common / f["whole"]
+        d_x += f["seen"] @ np.ascontiguousarray((d_mixed - q).transpose(0, 2, 1))
+        d_h += w["look"] @ d_q
+        d_x[:, CONTEXT:] += d_h.transpose(0, 2, 1)
+        return g | {"places": d_x.sum(0), "signs": signs.reshape(-1, signs.shape[-1]).T @ d_x.reshape(-1, d_x.shape[-1])}
+
+
+def _powers(exponents: np.ndarray) -> np.ndarray:
+    """2 to the `exponents`, in their place; those beyond `MOST` count as that."""
+    if exponents.max() > MOST or exponents.min() < -MOST:
+        np.clip(exponents, -MOST, MOST, out=exponents)
+    return np.exp2(exponents, out=exponents)
+
+
+def _sums(numbers: np.ndarray) -> np.ndarray:
+    """Sums for each position, which come last."""
+    return np.ones((1, numbers.shape[1]), numbers.dtype) @ numbers
 
 
 def untrained(tokens: TokenCounts, company: np.ndarray, followers: np.ndarray, width: int = 16, seed: int = 7) -> AttentionModel:

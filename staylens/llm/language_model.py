@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.attention import NEW, RATE, STEP, Adam, AttentionModel, TokenCounts, cut_windows, untrained
+from staylens.llm.attention import NEW, RATE, Adam, AttentionModel, TokenCounts, cut_windows, untrained
 from staylens.llm.batches import map_texts
 from staylens.llm.tokens import load_tokenizer
 
@@ -256,7 +256,7 @@ def with_scores(encoded: DataFrame, learned: DataFrame, shared: SharedModel, kee
         words = word_hashes(ids, first)
         place = np.searchsorted(common.words[:-1], words)
         rare = common.words[place] != words
-        topics = topics.reshape(-1, topics.shape[-1])[there[first] // STEP]
+        topics = topics.reshape(-1, topics.shape[-1])[there[first]]
         share = np.einsum("wk,wk->w", topics, common.shares[place])
         mixed = np.log(BY_SHARE * np.where(rare, 1, share) + (1 - BY_SHARE) * np.exp(np.maximum(by_subwords, -700)))
         return words, rare, common.counts[place], by_subwords, mixed

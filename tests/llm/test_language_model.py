@@ -59,6 +59,19 @@ def test_later_tokens_do_not_change_earlier_scores():
     assert np.allclose(first, second)
 
 
+def test_attention_looks_back_before_every_token():
+    ids = np.random.default_rng(5).integers(0, 60, 64)
+    model = small_model(ids)
+    told = model.log_probabilities(*attention.cut_windows(ids, 0))[2][0]
+    assert len(told) == len(ids)
+    for at in range(len(ids) - 1):
+        other = ids.copy()
+        other[at] = (ids[at] + 1) % 60
+        changed = (model.log_probabilities(*attention.cut_windows(other, 0))[2][0] != told).any(1)
+        # The next position knows of it, and so do all later ones.
+        assert not changed[:at + 1].any() and changed[at + 1:].all()
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     texts = [None, "", " \n\t", PROSE, PROSE, PROSE + " again", "word " * 3000, "É ß 日本 a b " + PROSE.upper(), "a", "x" * 100_000]
