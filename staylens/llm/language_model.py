@@ -16,6 +16,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,11 +34,42 @@ BLOCK = 1 << 18
 ROUNDS = 8
 
 
+def _word_ids(words: pa.Array, ranks_file: str, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words, each after a space, and how many each word has."""
+    if not len(words):
+        return np.empty(0, np.uint16), np.empty(0, np.int64)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar(" ", words.type))[0].as_py()
+    ids = np.array(load_tokenizer(ranks_file).encode(" " + joined), np.uint16)
+    first = np.flatnonzero(starts[ids])
+    if len(first) < len(words) > 1:
+        # White space beyond ASCII at the end of a word has taken in the space before the next one.
+        half = len(words) // 2
+        return tuple(map(np.concatenate, zip(*(_word_ids(some, ranks_file, starts) for some in (words[:half], words[half:])))))
+    return ids, np.diff(np.append(first, len(ids)))
+
+
+def encode_texts(texts: list[str | None], ranks_file: str, starts: np.ndarray) -> pa.Array:
+    """For each text the ids of its words and then the first free id as their end, 16 bits each.
+
+    Words that are the same in several places are turned into ids once.
+    """
+    lowered = pa.array([(text or "").encode("utf-8", "replace").lower() for text in texts], pa.large_string())
+    words = pc.ascii_split_whitespace(lowered)
+    different = words.values.dictionary_encode()
+    # Before the first and after the last white space there may be an empty word.
+    filled = pc.greater(pc.binary_length(different.dictionary), 0)
+    ids, sizes = _word_ids(different.dictionary.filter(filled), ranks_file, starts)
+    ends = np.zeros(len(filled) + 1, np.int64)
+    ends[1:][filled.to_numpy(zero_copy_only=False)] = 2 * sizes
+    of_words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(filled), [None, pa.py_buffer(np.cumsum(ends)), pa.py_buffer(ids)])
+    end, nothing = (pa.scalar(value, pa.large_binary()) for value in (np.uint16(len(starts) - 1).tobytes(), b""))
+    joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, of_words.take(different.indices)), nothing)
+    return pc.binary_join_element_wise(joined, end, nothing).cast(pa.binary())
+
+
 def subword_ids(text: str | None, ranks_file: str) -> np.ndarray:
-    """Ids of the text's words, each after a space, and then the first free id as their end."""
-    tokenizer = load_tokenizer(ranks_file)
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    return np.array([*tokenizer.encode((b" " + b" ".join(words)).decode() if words else ""), tokenizer.size], np.uint16)
+    """The ids of one text."""
+    return np.frombuffer(encode_texts([text], ranks_file, word_starts(ranks_file))[0].as_py(), np.uint16)
 
 
 def word_starts(ranks_file: str) -> np.ndarray:
@@ -60,7 +92,8 @@ def encode_documents(docs: DataFrame, keep: list[str], ranks_file: str, text: st
     """The columns `keep` of each document, its `ids` as 16-bit numbers, and a number `row` of its own. Checkpointed."""
 
     def start():
-        return lambda texts: (None, [pa.array([subword_ids(t, ranks_file).tobytes() for t in texts], pa.binary())])
+        starts = word_starts(ranks_file)
+        return lambda texts: (None, [encode_texts(texts, ranks_file, starts)])
 
     return map_texts(docs, keep, text, "ids binary", start).withColumn("row", F.monotonically_increasing_id()).checkpoint()
 
@@ -81,8 +114,7 @@ def table_sums(encoded: DataFrame, size: int, places: Callable[[list[np.ndarray]
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size, dtype=np.int64)
         for sequences, _ in _blocks(batches):
-            found, n = np.unique(places(sequences), return_counts=True)
-            totals[found] += n
+            np.add.at(totals, places(sequences), 1)
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_pydict({"place": seen, "n": totals[seen]})
 

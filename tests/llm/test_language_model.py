@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.llm import attention, language_model
+from staylens.llm.tokens import load_tokenizer
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
 needs_vocabulary = pytest.mark.skipif(not os.path.exists(RANKS), reason="no vocabulary file")
@@ -79,6 +80,26 @@ def docs(spark):
     return spark.createDataFrame([*rows, rows[3], (None, PROSE, "r", 1)], "doc_id long, text string, ids string, n_tokens int")
 
 
+@needs_vocabulary
+def test_equal_words_are_turned_into_ids_once(monkeypatch):
+    tokenizer, seen = load_tokenizer(RANKS), []
+
+    class Watched:
+        size, spaced = tokenizer.size, tokenizer.spaced
+
+        def encode(self, text):
+            seen.append(text)
+            return tokenizer.encode(text)
+
+    monkeypatch.setattr(language_model, "load_tokenizer", lambda ranks_file: Watched())
+    texts = [None, "", " \n", PROSE, f" {PROSE}\t{PROSE.upper()} ", "É's 日本 's", "a\u3000 b", "a\xa0\u3000 \u3000b \u3000 c"]
+    found = language_model.encode_texts(texts, RANKS, language_model.word_starts(RANKS)).to_pylist()
+    assert " ".join(seen).split(" ").count("river") == 1
+    for text, ids in zip(texts, found):
+        whole = " ".join(word.decode() for word in (text or "").encode().lower().split())
+        assert np.frombuffer(ids, np.uint16).tolist() == [*tokenizer.encode(f" {whole}" if whole else ""), tokenizer.size]
+
+
 @needs_vocabulary
 @pytest.mark.parametrize("partitions", [1, 4, 8])
 def test_every_row_is_scored(spark, docs, partitions):
